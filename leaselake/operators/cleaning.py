@@ -107,14 +107,14 @@ def convert_column(c: Column, source_type, target_type) -> Column:
     if isinstance(target_type, TimestampType):
         if isinstance(source_type, (TimestampNTZType, DateType)):
             return c.cast("timestamp")
-        return F.try_cast(F.trim(c), "timestamp")
+        return F.trim(c.cast("string")).try_cast("timestamp")
     if isinstance(target_type, LongType):
         if isinstance(source_type, IntegralType):
             return c.cast("bigint")
-        return F.try_cast(F.trim(c.cast("string")), "bigint")
+        return F.trim(c.cast("string")).try_cast("bigint")
     if isinstance(target_type, StringType):
         return c.cast("string")
-    return F.try_cast(c, target_type.simpleString())
+    return c.try_cast(target_type)
 
 
 def apply_contract(df: DataFrame, spec: TableSpec, keep_extra: bool = False) -> DataFrame:
