@@ -49,8 +49,9 @@ def drop_null_typed(df: DataFrame) -> DataFrame:
 
 
 def filter_positive(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep rows whose columns are all ``> 0``; NULL fails."""
-    cond = _all(F.coalesce(F.col(c) > 0, F.lit(False)) for c in columns)
+    """Keep rows whose columns are all ``> 0``; NULL fails (a NULL comparison
+    is not true), and the plain comparison is pushed down to the scan."""
+    cond = _all(F.col(c) > 0 for c in columns)
     return df if cond is None else df.where(cond)
 
 
