@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from leaselake.context import RunContext
 from leaselake.contracts import CONTRACTS
+from leaselake.operators import cleaning
 from leaselake.plans import bronze as bronze_plans
 from leaselake.plans import silver as silver_plans
 from leaselake.plans import star
@@ -76,9 +77,19 @@ class Layers:
             self.bronze("rent_lease"), self.bronze("rent_property"), self.bronze("rent_person"), self.ctx
         )
 
+    @cached_property
+    def silver_location_rows(self) -> DataFrame:
+        """Silver location rows without the city lookup (same rows)."""
+        return cleaning.filter_postal_code(self.bronze("rent_location"))
+
     @cached_property
     def dim_location(self) -> DataFrame:
-        return star.dim_location(self.silver_location, self.silver_city, self.silver_state)
+        """The location dimension from lean inputs: silver locations without
+        their city lookup (one-to-one, unused by the dimension) and bronze
+        cities and states (silver reference tables are their distinct rows,
+        and bronze rows are distinct already), so no extra join or distinct
+        runs."""
+        return star.dim_location(self.silver_location_rows, self.bronze("rent_city"), self.bronze("rent_state"))
 
     @cached_property
     def dim_person(self) -> DataFrame:
