@@ -4,6 +4,13 @@ Both helpers join a foreign key to a primary key and bring over only the
 columns asked for, renamed, so the result never holds two columns of one
 name and the right-hand scan reads only what it needs.
 
+NULL keys never match, but in a shuffle join they all hash to one
+partition; if a third of the rows had a NULL key, one task would receive
+them all. Left lookups therefore join on the key *or*, when it is NULL, a
+hash of the row (spreading those rows over every partition), with
+``key IS NOT NULL`` as part of the join condition so a salted row can never
+match.
+
 Broadcasting is opt-in and checked: ``bounded_broadcast`` counts at most
 ``max_rows + 1`` rows of the small side and falls back to an ordinary
 (shuffle) join when the bound is exceeded. Without it Spark decides from its
@@ -55,7 +62,14 @@ def enrich(
     picked, tmp_key = _pick(right, right_key, columns)
     if broadcast_max_rows is not None:
         picked = bounded_broadcast(picked, broadcast_max_rows)
-    return left.join(picked, left[left_key] == picked[tmp_key], how).drop(tmp_key)
+    if how != "left":
+        return left.join(picked, left[left_key] == picked[tmp_key], how).drop(tmp_key)
+    salted = "__salted_" + left_key
+    key_type = left.schema[left_key].dataType
+    spread = F.coalesce(F.col(left_key), F.xxhash64(*[F.col(c) for c in left.columns]).cast(key_type))
+    keyed = left.withColumn(salted, spread)
+    cond = (keyed[salted] == picked[tmp_key]) & keyed[left_key].isNotNull()
+    return keyed.join(picked, cond, "left").drop(tmp_key, salted)
 
 
 def lookup(
