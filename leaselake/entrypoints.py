@@ -159,7 +159,8 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _bronze(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     lake = _lake(spark, f"bronze-{name}")
-    jobs.bronze_one(lake, CONTRACTS[name], RunContext(), raw=read_table(spark, tables_dir, name))
+    count = jobs.bronze_one(lake, CONTRACTS[name], RunContext(), raw=read_table(spark, tables_dir, name))
+    jobs.record_loads(lake, [count])
     return lake.read(BRONZE, name)
 
 
@@ -208,8 +209,8 @@ def lake_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _lake(spark, "lake-overwrite")
     raw = read_table(spark, tables_dir, "rent_lease")
     ctx = RunContext()
-    jobs.bronze_one(lake, CONTRACTS["rent_lease"], ctx, raw=raw)
-    jobs.bronze_one(lake, CONTRACTS["rent_lease"], ctx, raw=raw)
+    jobs.record_loads(lake, [jobs.bronze_one(lake, CONTRACTS["rent_lease"], ctx, raw=raw)])
+    jobs.record_loads(lake, [jobs.bronze_one(lake, CONTRACTS["rent_lease"], ctx, raw=raw)])
     return lake.read(BRONZE, "rent_lease")
 
 

@@ -13,6 +13,7 @@ computed once per write, not once for the write and again for each count.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -94,17 +95,29 @@ def _error_text(exc: BaseException) -> str:
     return text.splitlines()[0][:1000] if text else type(exc).__name__
 
 
-def _try_tables(steps: Sequence[tuple[str, Callable[[], int | None]]]) -> list[Outcome]:
-    """Run each ``(table_name, step)``; a step returns rows written, or
-    ``None`` to mark the table skipped. Failures are recorded, not raised."""
-    outcomes = []
-    for name, step in steps:
-        try:
-            rows = step()
-            outcomes.append(Outcome(name, "skipped") if rows is None else Outcome(name, "ok", rows))
-        except Exception as exc:
-            outcomes.append(Outcome(name, "failed", None, _error_text(exc)))
-    return outcomes
+#: Tables of one layer written at the same time (independent Spark jobs
+#: submitted from a thread pool; the scheduler fills idle cores with them).
+DEFAULT_PARALLELISM = 4
+
+
+def _try_one(name: str, step: Callable[[], int | None]) -> Outcome:
+    try:
+        rows = step()
+    except Exception as exc:
+        return Outcome(name, "failed", None, _error_text(exc))
+    return Outcome(name, "skipped") if rows is None else Outcome(name, "ok", rows)
+
+
+def _try_tables(
+    steps: Sequence[tuple[str, Callable[[], int | None]]], parallelism: int = DEFAULT_PARALLELISM
+) -> list[Outcome]:
+    """Run each ``(table_name, step)``, up to ``parallelism`` at a time; a
+    step returns rows written, or ``None`` to mark the table skipped.
+    Failures are recorded, not raised; outcomes keep the order of ``steps``."""
+    if parallelism <= 1 or len(steps) <= 1:
+        return [_try_one(name, step) for name, step in steps]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(steps))) as pool:
+        return list(pool.map(lambda item: _try_one(*item), steps))
 
 
 def _status(spark: SparkSession, job: str, outcomes: Sequence[Outcome], raise_on_failure: bool) -> DataFrame:
@@ -118,17 +131,29 @@ def _run_tables(
     job: str,
     steps: Sequence[tuple[str, Callable[[], int | None]]],
     raise_on_failure: bool,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
-    return _status(spark, job, _try_tables(steps), raise_on_failure)
+    return _status(spark, job, _try_tables(steps, parallelism), raise_on_failure)
 
 
 # -- audit --------------------------------------------------------------------
 
 
-def record_load(lake: Lake, batch_id: str, layer: str, table_name: str, rows_in: int, rows_out: int) -> None:
-    """Append one audit record; the audit table is never overwritten."""
-    row = lake.spark.createDataFrame([(batch_id, layer, table_name, rows_in, rows_out)], AUDIT_SCHEMA)
-    lake.append(row.coalesce(1), AUDIT, LOAD_AUDIT_TABLE)
+@dataclass(frozen=True)
+class LoadCount:
+    batch_id: str
+    layer: str
+    table_name: str
+    rows_in: int
+    rows_out: int
+
+
+def record_loads(lake: Lake, counts: Sequence[LoadCount]) -> None:
+    """Append audit records, one per table written, in a single write (one
+    small file per run); the audit table is never overwritten."""
+    if counts:
+        rows = [(c.batch_id, c.layer, c.table_name, c.rows_in, c.rows_out) for c in counts]
+        lake.append(lake.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1), AUDIT, LOAD_AUDIT_TABLE)
 
 
 def load_audit(lake: Lake) -> DataFrame:
@@ -153,15 +178,14 @@ def bronze_one(
     ctx: RunContext,
     raw: DataFrame | None = None,
     ascii_only: bool = False,
-) -> int:
-    """Write one bronze table from its landing table (or ``raw``), record
-    rows read and written in the audit table, and return rows written."""
+) -> LoadCount:
+    """Write one bronze table from its landing table (or ``raw``) and return
+    rows read and written, both counted during the write."""
     raw = lake.read(LANDING, spec.name) if raw is None else raw
     read_obs = Observation(f"read_{spec.name}")
     counted = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     rows_out = lake.overwrite(bronze_table(counted, spec, ctx, ascii_only), BRONZE, spec.name)
-    record_load(lake, ctx.batch_id, BRONZE, spec.name, int(read_obs.get["rows"]), rows_out)
-    return rows_out
+    return LoadCount(ctx.batch_id, BRONZE, spec.name, int(read_obs.get["rows"]), rows_out)
 
 
 def bronze_layer(
@@ -171,18 +195,22 @@ def bronze_layer(
     sources: Mapping[str, DataFrame] | None = None,
     ascii_only: bool = False,
     raise_on_failure: bool = True,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
-    """Landing to bronze for ``tables``. ``sources`` replaces landing reads
-    (table name -> frame) when the raw tables live elsewhere."""
+    """Landing to bronze for ``tables``, then one audit record per table
+    written. ``sources`` replaces landing reads (table name -> frame) when
+    the raw tables live elsewhere."""
     ctx = ctx or RunContext()
-    steps = [
-        (
-            spec.name,
-            lambda spec=spec: bronze_one(lake, spec, ctx, None if sources is None else sources[spec.name], ascii_only),
-        )
-        for spec in tables
-    ]
-    return _run_tables(lake.spark, "bronze_layer", steps, raise_on_failure)
+    counts: dict[str, LoadCount] = {}
+
+    def step(spec: TableSpec) -> int:
+        count = bronze_one(lake, spec, ctx, None if sources is None else sources[spec.name], ascii_only)
+        counts[spec.name] = count
+        return count.rows_out
+
+    outcomes = _try_tables([(spec.name, lambda spec=spec: step(spec)) for spec in tables], parallelism)
+    record_loads(lake, [counts[o.table_name] for o in outcomes if o.table_name in counts])
+    return _status(lake.spark, "bronze_layer", outcomes, raise_on_failure)
 
 
 # -- silver -------------------------------------------------------------------
@@ -210,6 +238,7 @@ def silver_layer(
     ctx: RunContext | None = None,
     tables: Sequence[str] = SILVER_ORDER,
     raise_on_failure: bool = True,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """Bronze to silver for ``tables``; the optional log is skipped when
     its bronze table does not exist."""
@@ -220,7 +249,8 @@ def silver_layer(
             return None
         return lake.overwrite(silver_frame(lake, name, ctx), SILVER, name)
 
-    return _run_tables(lake.spark, "silver_layer", [(n, lambda n=n: step(n)) for n in tables], raise_on_failure)
+    steps = [(n, lambda n=n: step(n)) for n in tables]
+    return _run_tables(lake.spark, "silver_layer", steps, raise_on_failure, parallelism)
 
 
 # -- gold ---------------------------------------------------------------------
@@ -254,19 +284,25 @@ def report_frames(lake: Lake, ctx: RunContext) -> dict[str, DataFrame]:
     }
 
 
-def gold_layer(lake: Lake, ctx: RunContext | None = None, raise_on_failure: bool = True) -> DataFrame:
+def gold_layer(
+    lake: Lake,
+    ctx: RunContext | None = None,
+    raise_on_failure: bool = True,
+    parallelism: int = DEFAULT_PARALLELISM,
+) -> DataFrame:
     """Write the star schema, then every report from the written star
     tables (never from the plans that wrote them, so no plan reads and
     writes one path). Every table is overwritten, so a rerun -- after a
     failure or not -- replaces all of them."""
     ctx = ctx or RunContext()
     stars = star_frames(lake)
-    outcomes = _try_tables([(n, lambda n=n: lake.overwrite(stars[n], GOLD, n)) for n in STAR_TABLES])
+    outcomes = _try_tables([(n, lambda n=n: lake.overwrite(stars[n], GOLD, n)) for n in STAR_TABLES], parallelism)
     if any(o.status == "failed" for o in outcomes):
         outcomes += [Outcome(n, "failed", None, "star schema not written") for n in GOLD_REPORTS]
     else:
         frames = report_frames(lake, ctx)
-        outcomes += _try_tables([(n, lambda n=n: lake.overwrite(frames[n], GOLD, n)) for n in GOLD_REPORTS])
+        steps = [(n, lambda n=n: lake.overwrite(frames[n], GOLD, n)) for n in GOLD_REPORTS]
+        outcomes += _try_tables(steps, parallelism)
     return _status(lake.spark, "gold_layer", outcomes, raise_on_failure)
 
 

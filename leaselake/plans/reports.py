@@ -32,8 +32,9 @@ GEO_COLUMNS = ["location_id", "city_name", "state_name", "state_code"]
 #: lgConfigK of the HLL sketches behind approximate distinct counts
 #: (relative standard error about 1.04 / sqrt(2**14) = 0.8 %).
 HLL_LG_CONFIG_K = 14
-#: Accuracy of percentile_approx: rank error at most n / 10000.
-PERCENTILE_ACCURACY = 10_000
+#: Accuracy of percentile_approx: rank error at most n / 1000, within the 1 %
+#: bound of the median report, with a summary of bounded size per group.
+PERCENTILE_ACCURACY = 1_000
 
 
 def _year_month(date_col: str = "term_date") -> list[Column]:
