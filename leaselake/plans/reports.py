@@ -260,18 +260,19 @@ def expiring_leases(fact: DataFrame, as_of: dt.date, horizon_days: int | None =
     return fact.agg(F.count_if(cond).alias("lease_count"))
 
 
-def occupancy_overall(fact: DataFrame, silver_property: DataFrame) -> DataFrame:
+def occupancy_overall(fact: DataFrame, silver_property: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct silver properties with at least one fact lease, distinct
-    silver properties, and the first as a percentage of the second."""
-    registered = silver_property.select("property_id").distinct()
+    silver properties, and the first as a percentage of the second; one row,
+    or one row per value of the silver property columns ``by``."""
+    registered = silver_property.select("property_id", *by).distinct()
     leased = fact.select(F.col("property_id").alias("_leased_id")).distinct()
     marked = registered.join(leased, registered["property_id"] == leased["_leased_id"], "left")
-    counts = marked.agg(
+    counts = marked.groupBy(*by).agg(
         F.count("_leased_id").alias("leased"),
         F.count(F.lit(1)).alias("registered"),
     )
     pct = F.try_divide(F.col("leased").cast("double"), F.col("registered").cast("double")) * 100
-    return counts.select("leased", "registered", pct.alias("occupancy_pct"))
+    return counts.select(*by, "leased", "registered", pct.alias("occupancy_pct"))
 
 
 def price_to_rent(silver_property: DataFrame) -> DataFrame:

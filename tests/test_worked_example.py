@@ -82,6 +82,8 @@ def test_fact_reports(layers):
     assert rows(reports.expiring_leases(f, AS_OF)) == {(3,)}
     assert rows(reports.expiring_leases(f, AS_OF, horizon_days=10)) == {(2,)}
     assert rows(reports.occupancy_overall(f, layers.silver_property_rows)) == {(4, 5, 80.0)}
+    by_location = reports.occupancy_overall(f, layers.silver_property_rows, by=["location_id"])
+    assert rows(by_location) == {(100, 1, 1, 100.0), (101, 1, 2, 50.0), (102, 1, 1, 100.0), (103, 1, 1, 100.0)}
     assert rows(reports.price_to_rent(layers.silver_property_rows)) == {(125.0,)}
     assert rows(reports.monthly_change_overall(f)) == {
         (2024, 1, 2000.0, None),
