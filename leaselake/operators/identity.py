@@ -10,9 +10,14 @@ shared by many records costs one edge per record, never one per pair.
 Labels then spread by alternating minimum steps until nothing changes:
 
 1. each identifier takes the smallest label of its persons;
-2. each person takes the smallest label of its identifiers (or keeps its own).
+2. each person takes the smallest label of its identifiers (or keeps its own);
+3. each person jumps to the previous round's label of its new label (a
+   label is always the id of a person in the same component), which
+   shortcuts chains of labels, so long chains of linked records settle in
+   far fewer rounds than their length. The jump reads the checkpointed
+   labels of the previous round, so no round computes its plan twice.
 
-Both steps are aggregates with map-side partial steps, so an identifier
+Steps 1 and 2 are aggregates with map-side partial steps, so an identifier
 held by a third of the rows is reduced per task before the shuffle, and the
 joins feeding them are split by adaptive execution when skewed. The loop
 runs until no label changes (no iteration cap), and the label table is
@@ -65,18 +70,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("person_id")
             .agg(F.min("id_label").alias("reached"))
         )
+        propagated = labels.join(reached, "person_id", "left").select(
+            "person_id",
+            F.col("label").alias("old_label"),
+            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
+        )
+        of_label = labels.select(F.col("person_id").alias("_pid"), F.col("label").alias("_label_of_label"))
         updated = (
-            labels.join(reached, "person_id", "left")
+            propagated.join(of_label, propagated["label"] == of_label["_pid"], "left")
             .select(
                 "person_id",
-                F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
-                (F.col("reached") < F.col("label")).alias("changed"),
+                "old_label",
+                F.least(F.col("label"), F.coalesce(F.col("_label_of_label"), F.col("label"))).alias("label"),
             )
             .checkpoint(eager=True)
         )
-        if updated.where(F.col("changed")).limit(1).count() == 0:
+        if updated.where(F.col("label") < F.col("old_label")).limit(1).count() == 0:
             return updated.select("person_id", F.col("label").alias("cluster_id"))
-        labels = updated.drop("changed")
+        labels = updated.drop("old_label")
 
 
 def identity_clusters(people: DataFrame) -> DataFrame:

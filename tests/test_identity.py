@@ -67,3 +67,13 @@ def test_matches_union_find(spark, sf_small):
     got = {r.person_id: r.cluster_id for r in identity_clusters(people).collect()}
     assert got == expected
     assert any(p != c for p, c in got.items())
+
+
+def test_long_chain_settles(spark):
+    n = 300
+    rows = [(i, f"{i:011d}", f"{i + 1:011d}") for i in range(n, 0, -1)]
+    chained = [(pid, tax if pid % 2 else f"{pid - 1:011d}", phone) for pid, tax, phone in rows]
+    people = frame(spark, "rent_person", [(pid, "x", tax, "", "", phone, "M") for pid, tax, phone in chained])
+    got = {r.person_id: r.cluster_id for r in identity_clusters(people).collect()}
+    assert got == brute_force(chained)
+    assert len(set(got.values())) < n
