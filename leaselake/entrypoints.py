@@ -28,7 +28,8 @@ from leaselake.operators import cleaning, quality
 from leaselake.operators.estimate import estimate_rent
 from leaselake.operators.identity import identity_clusters
 from leaselake.operators.joins import enrich
-from leaselake.plans import jobs, reports
+from leaselake.plans import jobs, lease_quality, reports
+from leaselake.plans import silver as silver_plans
 from leaselake.plans.layers import Layers
 from leaselake.session import work_folder
 from leaselake.sources.lake import BRONZE, GOLD, SILVER, Lake
@@ -445,6 +446,28 @@ def approx_median_amount_by_city(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.approx_median_amount_by_city(L.fact_lease, L.dim_location)
 
 
+def owner_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties, purchase price, listed rent and leases per owner."""
+    L = _layers(spark, tables_dir)
+    return reports.owner_portfolio(L.fact_lease, L.silver_property_rows, L.dim_person)
+
+
+def lease_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lease ids with more than one distinct bronze version."""
+    return lease_quality.lease_corrections(_layers(spark, tables_dir).bronze("rent_lease"))
+
+
+def orphan_leases_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver leases counted by why they leave the fact or geographic reports."""
+    L = _layers(spark, tables_dir)
+    return lease_quality.orphan_leases_by_reason(
+        silver_plans.silver_lease_rows(L.bronze("rent_lease")),
+        L.bronze("rent_property"),
+        L.silver_property_rows,
+        L.dim_location,
+    )
+
+
 # -- entity resolution and estimation ------------------------------------------------------
 
 

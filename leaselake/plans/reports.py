@@ -283,6 +283,27 @@ def price_to_rent(silver_property: DataFrame) -> DataFrame:
     return agg.select(F.try_divide(F.col("_price").cast("double"), F.col("_rent").cast("double")).alias("price_to_rent"))
 
 
+def owner_portfolio(fact: DataFrame, silver_property: DataFrame, dim_person: DataFrame) -> DataFrame:
+    """Per owner who is a known person: silver properties owned, their
+    total purchase price and listed monthly rent, and the fact leases on
+    them. Leases are counted per property first, so the join to properties
+    sees one row per leased property."""
+    leases = fact.groupBy("property_id").agg(F.count(F.lit(1)).alias("_leases"))
+    props = silver_property.select("property_id", "owner_id", "purchase_price", "monthly_rent")
+    per_property = props.join(leases, "property_id", "left")
+    per_owner = per_property.groupBy("owner_id").agg(
+        F.count(F.lit(1)).alias("properties"),
+        F.sum("purchase_price").alias("total_purchase_price"),
+        F.sum("monthly_rent").alias("total_monthly_rent"),
+        F.coalesce(F.sum("_leases"), F.lit(0)).alias("leases"),
+    )
+    names = dim_person.select(F.col("person_id").alias("_pid"), "person_name")
+    named = per_owner.join(names, per_owner["owner_id"] == names["_pid"], "inner")
+    return named.select(
+        "owner_id", "person_name", "properties", "total_purchase_price", "total_monthly_rent", "leases"
+    )
+
+
 def broker_ranking(fact: DataFrame, dim_person: DataFrame) -> DataFrame:
     """Every broker that is a known person, with lease count, total amount
     and the dense rank by descending lease count.

@@ -146,3 +146,17 @@ PRICE_TO_RENT_SQL = with_layers(
     "SELECT CAST(sum(purchase_price) AS DOUBLE) / NULLIF(CAST(sum(monthly_rent) AS DOUBLE), 0) AS price_to_rent "
     "FROM silver_property"
 )
+
+OWNER_PORTFOLIO_SQL = with_layers(
+    """
+SELECT p.owner_id, d.person_name, count(*) AS properties,
+       CAST(sum(p.purchase_price) AS BIGINT) AS total_purchase_price,
+       CAST(sum(p.monthly_rent) AS BIGINT) AS total_monthly_rent,
+       CAST(coalesce(sum(l.leases), 0) AS BIGINT) AS leases
+FROM silver_property p
+JOIN dim_person d ON p.owner_id = d.person_id
+LEFT JOIN (SELECT property_id, count(*) AS leases FROM fact_lease GROUP BY property_id) l
+  ON p.property_id = l.property_id
+GROUP BY p.owner_id, d.person_name
+"""
+)

@@ -15,6 +15,7 @@ from leaselake.operators import cleaning_sql as C
 from leaselake.operators import quality_sql as Q
 from leaselake.plans import jobs_sql as J
 from leaselake.plans import layers_sql as L
+from leaselake.plans import lease_quality_sql as LQ
 from leaselake.plans import reports_sql as R
 from leaselake.streaming.log_daily import STREAMING_LOG_DAILY_SQL
 
@@ -77,6 +78,9 @@ CASES = {
     "occupancy_overall": (q.occupancy_overall, R.OCCUPANCY_OVERALL_SQL),
     "expiring_leases": (q.expiring_leases, R.EXPIRING_LEASES_SQL),
     "price_to_rent": (q.price_to_rent, R.PRICE_TO_RENT_SQL),
+    "owner_portfolio": (q.owner_portfolio, R.OWNER_PORTFOLIO_SQL),
+    "lease_corrections": (q.lease_corrections, LQ.LEASE_CORRECTIONS_SQL),
+    "orphan_leases_by_reason": (q.orphan_leases_by_reason, LQ.ORPHAN_LEASES_BY_REASON_SQL),
 }
 
 
@@ -109,6 +113,9 @@ ODD_CASES = [
     "monthly_change_by_city",
     "rent_per_m2_by_city",
     "occupancy_overall",
+    "owner_portfolio",
+    "lease_corrections",
+    "orphan_leases_by_reason",
 ]
 
 
