@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql.types import (
     DataType,
@@ -29,6 +30,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+if TYPE_CHECKING:
+    from pyspark.sql import DataFrame
+
 BIGINT = LongType()
 STRING = StringType()
 DATE = DateType()
@@ -204,6 +208,53 @@ ALL_TABLES: tuple[TableSpec, ...] = SOURCE_TABLES + (LOG,)
 CONTRACTS: Mapping[str, TableSpec] = {t.name: t for t in ALL_TABLES}
 
 
+#: Table and column names of the Portuguese-language source schema, in each
+#: contract's column order; files and database tables exported with these
+#: names load unchanged (``rename_source_columns``).
+SOURCE_NAMES: Mapping[str, tuple[str, tuple[str, ...]]] = {
+    "rent_state": ("estado", ("idestado", "nome_estado", "sigla_estado")),
+    "rent_city": ("cidade", ("idcidade", "nome", "estado")),
+    "rent_category": ("categoria", ("idcategoria", "nome", "descricao", "data_criacao", "data_atualizacao")),
+    "rent_person": (
+        "pessoas",
+        ("idpessoas", "nome", "cpf", "data_nascimento", "endereco", "telefone", "sexo"),
+    ),
+    "rent_location": (
+        "localizacao",
+        ("idlocalizacao", "cep", "numero_imovel", "complemento", "referencia", "cidade", "categoria"),
+    ),
+    "rent_property": (
+        "imovel",
+        ("idimovel", "localizacao", "proprietario", "preco_compra", "preco_aluguel", "area"),
+    ),
+    "rent_lease": (
+        "locacao",
+        ("idlocacao", "inquilino", "valor_contrato", "vigencia", "localizacao", "corretor", "imovel"),
+    ),
+    "rent_log": ("log", ("idlog", "titulo", "descricao", "data")),
+}
+
+
+def rename_source_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rename source-schema column names to the contract's; frames that
+    already use the contract's names pass unchanged."""
+    _, source_columns = SOURCE_NAMES[spec.name]
+    renames = {
+        src: dst
+        for src, dst in zip(source_columns, spec.column_names)
+        if src in df.columns and dst not in df.columns
+    }
+    return df.withColumnsRenamed(renames) if renames else df
+
+
+def contract_for_source_table(source_table: str) -> TableSpec:
+    """The contract of a table given by its source-schema name (``pessoas``...)."""
+    for name, (source, _) in SOURCE_NAMES.items():
+        if source == source_table:
+            return CONTRACTS[name]
+    raise KeyError(f"no contract for source table {source_table!r}")
+
+
 def contract(name: str) -> TableSpec:
     try:
         return CONTRACTS[name]

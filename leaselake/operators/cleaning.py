@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from leaselake.contracts import TableSpec
+from leaselake.contracts import SOURCE_NAMES, TableSpec, rename_source_columns
 from leaselake.functions.dates import parse_date_text
 from leaselake.functions.text import clean_text, digits_only
 
@@ -126,8 +126,11 @@ def apply_contract(df: DataFrame, spec: TableSpec, keep_extra: bool = False) ->
     ``functions.dates``. A missing optional column is added as NULL; a
     missing required one raises ``ValueError``. Columns outside the contract
     are dropped unless ``keep_extra`` (``operators.quality.schema_drift``
-    reports them).
+    reports them). Columns named as in the Portuguese-language source schema
+    are renamed first (``contracts.rename_source_columns``).
     """
+    if spec.name in SOURCE_NAMES:
+        df = rename_source_columns(df, spec)
     types = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for spec_col in spec.columns:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from leaselake.context import RunContext
-from leaselake.contracts import TableSpec
+from leaselake.contracts import TableSpec, rename_source_columns
 from leaselake.functions.lineage import add_bronze_lineage
 from leaselake.operators import cleaning
 
@@ -35,7 +35,7 @@ def bronze_rows(
     ``drop_null_typed`` also drops rows with a NULL in any non-text column;
     it is off by default because the contracts allow those NULLs.
     """
-    df = cleaning.require_fields(raw, spec.required)
+    df = cleaning.require_fields(rename_source_columns(raw, spec), spec.required)
     df = cleaning.apply_contract(df, spec)
     if drop_null_typed:
         df = cleaning.drop_null_typed(df)

@@ -151,3 +151,18 @@ def test_apply_contract_casts_and_keeps_rows(spark):
     ]
     no_area = frame(spark, "rent_property", [(1, 1, 1, 1, 1, 1)]).drop("area_m2")
     assert cleaning.apply_contract(no_area, PROPERTY).columns[-1] == "area_m2"
+
+
+def test_source_schema_names_load_unchanged(spark):
+    from leaselake.contracts import contract_for_source_table
+    from leaselake.plans.bronze import bronze_rows
+
+    exported = spark.createDataFrame(
+        [("7", "8", "1200", "2024-05-01", "9", "10", "11")],
+        "idlocacao string, inquilino string, valor_contrato string, vigencia string, localizacao string, "
+        "corretor string, imovel string",
+    )
+    spec = contract_for_source_table("locacao")
+    assert spec is LEASE
+    got = bronze_rows(exported, spec).collect()
+    assert [tuple(r) for r in got] == [(7, 8, 1200, dt.date(2024, 5, 1), 9, 10, 11)]
