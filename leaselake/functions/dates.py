@@ -57,3 +57,18 @@ def run_timestamp(run_ts: dt.datetime) -> Column:
         F.lit(run_ts.second + run_ts.microsecond / 1e6).cast("decimal(16,6)"),
         F.lit("UTC"),
     )
+
+
+def utc_timestamp(wall_clock: str | Column) -> Column:
+    """A zone-less timestamp (``timestamp_ntz``) read as UTC wall-clock time,
+    whatever the session time zone."""
+    c = _col(wall_clock)
+    return F.make_timestamp(
+        F.year(c),
+        F.month(c),
+        F.dayofmonth(c),
+        F.hour(c),
+        F.minute(c),
+        F.date_part(F.lit("SECOND"), c),
+        F.lit("UTC"),
+    )

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from leaselake.contracts import SOURCE_NAMES, TableSpec, rename_source_columns
-from leaselake.functions.dates import parse_date_text
+from leaselake.functions.dates import parse_date_text, utc_timestamp
 from leaselake.functions.text import clean_text, digits_only
 
 
@@ -106,7 +106,9 @@ def convert_column(c: Column, source_type, target_type) -> Column:
             return parse_date_text(c)
         return c.cast("date")
     if isinstance(target_type, TimestampType):
-        if isinstance(source_type, (TimestampNTZType, DateType)):
+        if isinstance(source_type, TimestampNTZType):
+            return utc_timestamp(c)
+        if isinstance(source_type, DateType):
             return c.cast("timestamp")
         return F.trim(c.cast("string")).try_cast("timestamp")
     if isinstance(target_type, LongType):

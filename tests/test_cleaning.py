@@ -166,3 +166,18 @@ def test_source_schema_names_load_unchanged(spark):
     assert spec is LEASE
     got = bronze_rows(exported, spec).collect()
     assert [tuple(r) for r in got] == [(7, 8, 1200, dt.date(2024, 5, 1), 9, 10, 11)]
+
+
+def test_zone_less_timestamps_read_as_utc(spark):
+    from leaselake.contracts import CATEGORY
+
+    wall = dt.datetime(2024, 3, 10, 23, 30, 15, 250000)
+    raw = frame(spark, "rent_category", [(1, "alugado", "x", wall, None)])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        typed = cleaning.apply_contract(raw, CATEGORY)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert typed.select("created_at").first()[0] == wall
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
