@@ -12,6 +12,7 @@ computed once per write, not once for the write and again for each count.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -182,7 +183,7 @@ def bronze_one(
     """Write one bronze table from its landing table (or ``raw``) and return
     rows read and written, both counted during the write."""
     raw = lake.read(LANDING, spec.name) if raw is None else raw
-    read_obs = Observation(f"read_{spec.name}")
+    read_obs = Observation(f"read_{spec.name}_{uuid.uuid4().hex[:8]}")
     counted = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     rows_out = lake.overwrite(bronze_table(counted, spec, ctx, ascii_only), BRONZE, spec.name)
     return LoadCount(ctx.batch_id, BRONZE, spec.name, int(read_obs.get["rows"]), rows_out)
@@ -332,7 +333,7 @@ def load_csv_to_database(
 
     def step(spec: TableSpec) -> int:
         df = read_csv(spark, csv_paths[spec.name], spec.string_schema, multi_line, null_value)
-        obs = Observation(f"loaded_{spec.name}")
+        obs = Observation(f"loaded_{spec.name}_{uuid.uuid4().hex[:8]}")
         write_jdbc_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), target, spec.name, mode="overwrite")
         return int(obs.get["rows"])
 

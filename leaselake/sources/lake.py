@@ -9,6 +9,7 @@ refuses to). Audit records are the one append-only table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -58,7 +59,7 @@ class Lake:
         ``rebalance`` adds a rebalance hint so adaptive execution writes
         evenly sized files instead of many small ones.
         """
-        observation = Observation(f"written_{layer}_{table}")
+        observation = Observation(f"written_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         out = df.hint("rebalance") if rebalance else df
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = out.write.format(self.fmt).mode("overwrite").options(**self.options)

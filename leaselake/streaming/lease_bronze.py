@@ -29,7 +29,8 @@ from leaselake.plans.bronze import bronze_rows
 
 
 def bronze_stream(raw: DataFrame, spec: TableSpec = LEASE, ascii_only: bool = False) -> DataFrame:
-    """The bronze rows of a streaming source, lineage stamped per micro-batch."""
+    """The bronze rows of a streaming source, lineage stamped per micro-batch
+    (the batch id is the micro-batch time as UTC ``yyyyMMdd_HHmmss``)."""
     rows = bronze_rows(raw, spec, ascii_only)
     now = F.current_timestamp()
     return rows.withColumns(
@@ -37,7 +38,7 @@ def bronze_stream(raw: DataFrame, spec: TableSpec = LEASE, ascii_only: bool = Fa
             "processing_date": now,
             "source_layer": F.lit("landing"),
             "source_file": F.lit(spec.name),
-            "batch_id": F.date_format(now, "yyyyMMdd_HHmmss"),
+            "batch_id": F.date_format(F.to_utc_timestamp(now, F.current_timezone()), "yyyyMMdd_HHmmss"),
         }
     )
 

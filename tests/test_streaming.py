@@ -40,6 +40,8 @@ def test_lease_stream_equals_batch_bronze(spark, scratch):
     batch = bronze_rows(frame(spark, "rent_lease", first + second + third), LEASE)
     assert streamed == sorted(tuple(r) for r in batch.select(*DATA).collect())
     assert len(streamed) == 6
+    stamps = spark.read.parquet(sink).select("processing_date", "batch_id").distinct().collect()
+    assert all(r.batch_id == r.processing_date.strftime("%Y%m%d_%H%M%S") for r in stamps)
 
 
 def test_log_daily_counts_late_entries(spark, scratch):
