@@ -119,3 +119,19 @@ def test_load_extract_refresh_from_csv(spark, scratch):
     lake = Lake(spark, f"{scratch}/lake")
     counts = {r.table_name: r.row_count for r in jobs.end_to_end_refresh(spark, paths, derby(), lake, CTX, "\\N").collect()}
     assert counts["fact_lease"] == 6 and counts["avg_rent_by_region"] == 3 and counts["dim_person"] == 3
+
+
+def test_command_line_runs_the_layers(spark, scratch, capsys):
+    from leaselake.__main__ import main
+
+    lake = Lake(spark, scratch)
+    for name, df in worked_example(spark).items():
+        lake.overwrite(df, LANDING, name)
+    assert main(["bronze", "--lake", scratch, "--run-ts", "2024-02-29T12:00:00"], spark) == 0
+    assert main(["silver", "--lake", scratch, "--run-ts", "2024-02-29T12:00:00"], spark) == 0
+    assert main(["gold", "--lake", scratch, "--run-ts", "2024-02-29T12:00:00"], spark) == 0
+    printed = capsys.readouterr().out
+    assert "fact_lease\tok\t6" in printed and "rent_log\tskipped" in printed
+    lake.overwrite(worked_example(spark)["rent_city"].drop("city_name"), LANDING, "rent_city")
+    assert main(["bronze", "--lake", scratch], spark) == 1
+    assert main(["bronze", "--lake", scratch, "--keep-going"], spark) == 0
