@@ -39,7 +39,7 @@ def python_date(text: str | None) -> dt.date | None:
         return None
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.text(ALPHABET, max_size=12), min_size=1, max_size=30))
 def test_text_rules_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -64,7 +64,7 @@ DATE_PIECES = st.one_of(
 )
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(DATE_PIECES, min_size=1, max_size=30))
 def test_date_rule_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
