@@ -257,32 +257,52 @@ def silver_layer(
 # -- gold ---------------------------------------------------------------------
 
 
+def star_frame(lake: Lake, name: str) -> DataFrame:
+    """One star table, planned from the silver layer."""
+
+    def s(table: str) -> DataFrame:
+        return lake.read(SILVER, table)
+
+    if name == "dim_location":
+        return star.dim_location(s("rent_location"), s("rent_city"), s("rent_state"))
+    if name == "dim_person":
+        return star.dim_person(s("rent_person"))
+    if name == "fact_lease":
+        return star.fact_lease(s("rent_lease"), s("rent_property"))
+    raise KeyError(f"no star table {name!r}")
+
+
 def star_frames(lake: Lake) -> dict[str, DataFrame]:
     """The three star tables, planned from the silver layer."""
-    s = {n: lake.read(SILVER, n) for n in ("rent_location", "rent_city", "rent_state", "rent_person", "rent_lease", "rent_property")}
-    return {
-        "dim_location": star.dim_location(s["rent_location"], s["rent_city"], s["rent_state"]),
-        "dim_person": star.dim_person(s["rent_person"]),
-        "fact_lease": star.fact_lease(s["rent_lease"], s["rent_property"]),
+    return {name: star_frame(lake, name) for name in STAR_TABLES}
+
+
+def report_frame(lake: Lake, name: str, ctx: RunContext) -> DataFrame:
+    """One gold report, planned from the *written* star tables."""
+
+    def g(table: str) -> DataFrame:
+        return lake.read(GOLD, table)
+
+    builders = {
+        "avg_rent_by_region": lambda: reports.avg_rent_by_region(g("fact_lease"), g("dim_location")),
+        "broker_ranking": lambda: reports.broker_ranking(g("fact_lease"), g("dim_person")),
+        "revenue_by_month": lambda: reports.revenue_by_month(g("fact_lease")),
+        "leases_by_city": lambda: reports.leases_by_city(g("fact_lease"), g("dim_location")),
+        "occupancy_by_city": lambda: reports.occupancy_by_city(
+            g("fact_lease"), g("dim_location"), lake.read(SILVER, "rent_property")
+        ),
+        "term_months_by_month": lambda: reports.term_months_by_month(g("fact_lease"), ctx.as_of),
+        "rent_per_m2_by_city": lambda: reports.rent_per_m2_by_city(
+            g("fact_lease"), g("dim_location"), lake.read(SILVER, "rent_property")
+        ),
+        "monthly_change_by_city": lambda: reports.monthly_change_by_city(g("fact_lease"), g("dim_location")),
     }
+    return builders[name]()
 
 
 def report_frames(lake: Lake, ctx: RunContext) -> dict[str, DataFrame]:
     """The eight gold reports, planned from the *written* star tables."""
-    fact = lake.read(GOLD, "fact_lease")
-    dim_loc = lake.read(GOLD, "dim_location")
-    dim_per = lake.read(GOLD, "dim_person")
-    props = lake.read(SILVER, "rent_property")
-    return {
-        "avg_rent_by_region": reports.avg_rent_by_region(fact, dim_loc),
-        "broker_ranking": reports.broker_ranking(fact, dim_per),
-        "revenue_by_month": reports.revenue_by_month(fact),
-        "leases_by_city": reports.leases_by_city(fact, dim_loc),
-        "occupancy_by_city": reports.occupancy_by_city(fact, dim_loc, props),
-        "term_months_by_month": reports.term_months_by_month(fact, ctx.as_of),
-        "rent_per_m2_by_city": reports.rent_per_m2_by_city(fact, dim_loc, props),
-        "monthly_change_by_city": reports.monthly_change_by_city(fact, dim_loc),
-    }
+    return {name: report_frame(lake, name, ctx) for name in GOLD_REPORTS}
 
 
 def gold_layer(
@@ -294,15 +314,15 @@ def gold_layer(
     """Write the star schema, then every report from the written star
     tables (never from the plans that wrote them, so no plan reads and
     writes one path). Every table is overwritten, so a rerun -- after a
-    failure or not -- replaces all of them."""
+    failure or not -- replaces all of them. Each table is planned inside its
+    own step, so a missing input fails that table only."""
     ctx = ctx or RunContext()
-    stars = star_frames(lake)
-    outcomes = _try_tables([(n, lambda n=n: lake.overwrite(stars[n], GOLD, n)) for n in STAR_TABLES], parallelism)
+    steps = [(n, lambda n=n: lake.overwrite(star_frame(lake, n), GOLD, n)) for n in STAR_TABLES]
+    outcomes = _try_tables(steps, parallelism)
     if any(o.status == "failed" for o in outcomes):
         outcomes += [Outcome(n, "failed", None, "star schema not written") for n in GOLD_REPORTS]
     else:
-        frames = report_frames(lake, ctx)
-        steps = [(n, lambda n=n: lake.overwrite(frames[n], GOLD, n)) for n in GOLD_REPORTS]
+        steps = [(n, lambda n=n: lake.overwrite(report_frame(lake, n, ctx), GOLD, n)) for n in GOLD_REPORTS]
         outcomes += _try_tables(steps, parallelism)
     return _status(lake.spark, "gold_layer", outcomes, raise_on_failure)
 

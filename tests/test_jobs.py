@@ -135,3 +135,12 @@ def test_command_line_runs_the_layers(spark, scratch, capsys):
     lake.overwrite(worked_example(spark)["rent_city"].drop("city_name"), LANDING, "rent_city")
     assert main(["bronze", "--lake", scratch], spark) == 1
     assert main(["bronze", "--lake", scratch, "--keep-going"], spark) == 0
+
+
+def test_gold_reports_missing_silver_per_table(spark, scratch):
+    lake = Lake(spark, scratch)
+    jobs.bronze_layer(lake, CTX, sources=worked_example(spark))
+    jobs.silver_layer(lake, CTX, tables=["rent_person", "rent_state", "rent_city", "rent_location"])
+    status = {r.table_name: r.status for r in jobs.gold_layer(lake, CTX, raise_on_failure=False).collect()}
+    assert status["dim_location"] == "ok" and status["dim_person"] == "ok"
+    assert status["fact_lease"] == "failed" and status["avg_rent_by_region"] == "failed"
