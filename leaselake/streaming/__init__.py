@@ -1 +1,20 @@
-"""Structured Streaming jobs: incremental bronze ingestion and live counts."""
+"""Structured Streaming jobs: incremental bronze ingestion and live counts.
+
+Both jobs keep exact de-duplication state with no watermark (a repeat or a
+late entry may arrive at any time). For large state, call
+``use_rocksdb_state_store(spark)`` before a query's *first* start: the state
+then lives in RocksDB on each executor's local disk, with its changes saved
+to the checkpoint location, instead of in executor memory. A checkpoint
+keeps the provider it was created with.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB for queries started from now on."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -62,3 +62,17 @@ def test_log_daily_counts_late_entries(spark, scratch):
     assert got == {dt.date(2024, 1, 10): 2, dt.date(2024, 1, 11): 2, dt.date(2024, 1, 2): 1, dt.date(2024, 1, 1): 1}
     every = spark.createDataFrame([row for chunk in chunks for row in chunk], schema)
     assert {r.day: r.entries for r in daily_entries(every).collect()} == got
+
+
+def test_rocksdb_state_store(spark, scratch):
+    from leaselake.streaming import use_rocksdb_state_store
+
+    schema = spark.createDataFrame([], RAW_SCHEMAS["rent_log"]).schema
+    rows = [(1, "a", "x", dt.datetime(2024, 1, 1, 1)), (1, "a", "x", dt.datetime(2024, 1, 1, 1))]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in")
+    try:
+        use_rocksdb_state_store(spark)
+        run_log_daily_available(spark, f"{scratch}/in", f"{scratch}/daily", f"{scratch}/cp", schema)
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/daily").collect()] == [(dt.date(2024, 1, 1), 1)]
