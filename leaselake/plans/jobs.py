@@ -285,7 +285,7 @@ def report_frame(lake: Lake, name: str, ctx: RunContext) -> DataFrame:
 
     builders = {
         "avg_rent_by_region": lambda: reports.avg_rent_by_region(g("fact_lease"), g("dim_location")),
-        "broker_ranking": lambda: reports.broker_ranking(g("fact_lease"), g("dim_person")),
+        "broker_ranking": lambda: reports.broker_ranking(g("fact_lease"), g("dim_person"), materialize=True),
         "revenue_by_month": lambda: reports.revenue_by_month(g("fact_lease")),
         "leases_by_city": lambda: reports.leases_by_city(g("fact_lease"), g("dim_location")),
         "occupancy_by_city": lambda: reports.occupancy_by_city(

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from leaselake.functions.dates import months_to
 from leaselake.operators.ranking import dense_rank_desc
+from leaselake.session import checkpoint_dir
 
 GEO_COLUMNS = ["location_id", "city_name", "state_name", "state_code"]
 
@@ -304,18 +305,28 @@ def owner_portfolio(fact: DataFrame, silver_property: DataFrame, dim_person: Dat
     )
 
 
-def broker_ranking(fact: DataFrame, dim_person: DataFrame) -> DataFrame:
+def broker_ranking(fact: DataFrame, dim_person: DataFrame, materialize: bool = False) -> DataFrame:
     """Every broker that is a known person, with lease count, total amount
     and the dense rank by descending lease count.
 
     Leases are aggregated per broker before the names are joined, so the
-    join sees one row per broker however many leases a broker holds."""
+    join sees one row per broker however many leases a broker holds. The
+    rank reads the per-broker table twice (its distinct counts, then the
+    rows); with ``materialize`` that table -- one row per broker -- is
+    checkpointed to the session's checkpoint folder first, so the fact is
+    scanned once instead of twice (used by the gold job, which runs the plan
+    right away anyway)."""
     per_broker = fact.groupBy("broker_id").agg(
         F.count(F.lit(1)).alias("lease_count"), F.sum("amount").alias("total_amount")
     )
     names = dim_person.select(F.col("person_id").alias("_pid"), "person_name")
-    named = per_broker.join(names, per_broker["broker_id"] == names["_pid"], "inner")
-    ranked = dense_rank_desc(named.select("broker_id", "person_name", "lease_count", "total_amount"), "lease_count")
+    named = per_broker.join(names, per_broker["broker_id"] == names["_pid"], "inner").select(
+        "broker_id", "person_name", "lease_count", "total_amount"
+    )
+    if materialize:
+        checkpoint_dir(named.sparkSession)
+        named = named.checkpoint(eager=True)
+    ranked = dense_rank_desc(named, "lease_count")
     return ranked.select("broker_id", "person_name", "lease_count", "total_amount", F.col("ranking").cast("int"))
 
 
