@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """Lazy readers for ``names`` (default: every rental table, the log included)."""
+class TableFolder(Mapping[str, DataFrame]):
+    """Tables of a folder by name, each resolved on first use (resolving a
+    Parquet table reads its footers, so a job touching three tables does
+    not pay for eight)."""
+
+    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str]):
+        self.spark = spark
+        self.folder = folder
+        self._names = list(names)
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.folder, name)
+        return self._frames[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_tables(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> TableFolder:
+    """The tables ``names`` of a folder (default: every rental table, the log
+    included), read lazily by name."""
     names = [t.name for t in ALL_TABLES] if names is None else list(names)
-    return {n: read_table(spark, folder, n) for n in names}
+    return TableFolder(spark, folder, names)
