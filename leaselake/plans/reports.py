@@ -151,7 +151,11 @@ def _with_area(fact: DataFrame, silver_property: DataFrame) -> DataFrame:
 _AREA_PARTS = ("_amount_sum", "_amount_n", "_area_amount_sum", "_area_amount_n", "_area_rows", "_area_sum")
 
 
-def _rent_per_m2(fact: DataFrame, dim_location: DataFrame, silver_property: DataFrame, keys: Sequence[str]):
+def rent_per_m2_by(
+    fact: DataFrame, dim_location: DataFrame, silver_property: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Mean amount over mean area of geo leases with a known area (NULL when
+    none), and the mean amount over all geo leases, per dimension ``keys``."""
     pre = _with_area(fact, silver_property).groupBy("location_id").agg(
         *[F.sum(c).alias(c) for c in _AREA_PARTS]
     )
@@ -166,12 +170,12 @@ def _rent_per_m2(fact: DataFrame, dim_location: DataFrame, silver_property: Data
 def rent_per_m2_by_city(fact: DataFrame, dim_location: DataFrame, silver_property: DataFrame) -> DataFrame:
     """Mean amount / mean area over a city's geo leases with a known area
     (NULL when none), and the mean amount over all its geo leases."""
-    return _rent_per_m2(fact, dim_location, silver_property, ["city_name", "state_name"])
+    return rent_per_m2_by(fact, dim_location, silver_property, ["city_name", "state_name"])
 
 
 def rent_per_m2_by_state(fact: DataFrame, dim_location: DataFrame, silver_property: DataFrame) -> DataFrame:
     """``rent_per_m2_by_city`` per state code."""
-    return _rent_per_m2(fact, dim_location, silver_property, ["state_code"])
+    return rent_per_m2_by(fact, dim_location, silver_property, ["state_code"])
 
 
 def _change_pct(value: str, window: Window) -> Column:
