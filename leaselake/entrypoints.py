@@ -452,6 +452,12 @@ def owner_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.owner_portfolio(L.fact_lease, L.silver_property_rows, L.dim_person)
 
 
+def broker_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and lease count per broker and month of the term date."""
+    L = _layers(spark, tables_dir)
+    return reports.broker_monthly_revenue(L.fact_lease, L.dim_person)
+
+
 def lease_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lease ids with more than one distinct bronze version."""
     return lease_quality.lease_corrections(_layers(spark, tables_dir).bronze("rent_lease"))

@@ -334,6 +334,18 @@ def broker_ranking(fact: DataFrame, dim_person: DataFrame, materialize: bool = F
     return ranked.select("broker_id", "person_name", "lease_count", "total_amount", F.col("ranking").cast("int"))
 
 
+def broker_monthly_revenue(fact: DataFrame, dim_person: DataFrame) -> DataFrame:
+    """Revenue and lease count per broker (a known person) and month of the
+    term date; NULL dates form one month with NULL year and month. Leases
+    are aggregated per broker and month before the names are joined."""
+    per_month = fact.groupBy("broker_id", *_year_month()).agg(
+        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lease_count")
+    )
+    names = dim_person.select(F.col("person_id").alias("_pid"), "person_name")
+    named = per_month.join(names, per_month["broker_id"] == names["_pid"], "inner")
+    return named.select("broker_id", "person_name", "year", "month", "revenue", "lease_count")
+
+
 def broker_top_k(fact: DataFrame, dim_person: DataFrame, k: int = 10) -> DataFrame:
     """Brokers whose dense rank is at most ``k``; ties at rank k all stay."""
     if k < 1:

@@ -160,3 +160,13 @@ LEFT JOIN (SELECT property_id, count(*) AS leases FROM fact_lease GROUP BY prope
 GROUP BY p.owner_id, d.person_name
 """
 )
+
+BROKER_MONTHLY_REVENUE_SQL = with_layers(
+    """
+SELECT f.broker_id, d.person_name, CAST(year(f.term_date) AS INTEGER) AS year,
+       CAST(month(f.term_date) AS INTEGER) AS month, CAST(sum(f.amount) AS BIGINT) AS revenue,
+       count(*) AS lease_count
+FROM fact_lease f JOIN dim_person d ON f.broker_id = d.person_id
+GROUP BY 1, 2, 3, 4
+"""
+)

@@ -79,6 +79,7 @@ CASES = {
     "expiring_leases": (q.expiring_leases, R.EXPIRING_LEASES_SQL),
     "price_to_rent": (q.price_to_rent, R.PRICE_TO_RENT_SQL),
     "owner_portfolio": (q.owner_portfolio, R.OWNER_PORTFOLIO_SQL),
+    "broker_monthly_revenue": (q.broker_monthly_revenue, R.BROKER_MONTHLY_REVENUE_SQL),
     "lease_corrections": (q.lease_corrections, LQ.LEASE_CORRECTIONS_SQL),
     "orphan_leases_by_reason": (q.orphan_leases_by_reason, LQ.ORPHAN_LEASES_BY_REASON_SQL),
 }
