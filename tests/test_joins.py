@@ -42,3 +42,17 @@ def test_dense_rank_on_distinct_values(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (3, 2), (4, 9), (5, None)], "id long, n long")
     got = {r.id: r.ranking for r in dense_rank_desc(df, "n").collect()}
     assert got == {4: 1, 1: 2, 2: 2, 3: 3, 5: 4}
+
+
+def test_dense_rank_matches_python_across_ranges(spark):
+    import random
+
+    rng = random.Random(7)
+    values = [rng.choice([None, *range(0, 60)]) for _ in range(3000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, n long")
+    order = sorted({v for v in values if v is not None}, reverse=True)
+    expected = {v: i + 1 for i, v in enumerate(order)}
+    null_rank = len(order) + 1
+    for partitions in (1, 3, 16):
+        got = {r.id: r.ranking for r in dense_rank_desc(df, "n", partitions=partitions).collect()}
+        assert got == {i: (null_rank if v is None else expected[v]) for i, v in enumerate(values)}

@@ -37,8 +37,9 @@ def test_filters_and_pruning_reach_the_scan(spark, sf_small):
     assert "ReadSchema: struct<person_id:bigint,tax_id:string>" in names
 
 
-def test_ranking_window_sees_distinct_counts(spark, sf_small):
+def test_ranking_has_no_window_over_rows(spark, sf_small):
     df = q.broker_ranking(spark, sf_small)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    window_part = plan[plan.index("Window [dense_rank") :]
-    assert "Aggregate [lease_count" in window_part
+    assert "RepartitionByExpression [lease_count" in plan
+    assert "Aggregate [_range" in plan
+    assert "dense_rank" not in plan
