@@ -347,14 +347,24 @@ def load_csv_to_database(
     null_value: str | None = None,
     multi_line: bool = True,
     raise_on_failure: bool = True,
+    write_partitions: int | None = None,
 ) -> DataFrame:
     """Read each table's CSV (header, every column as text) and replace the
-    database table of the same name."""
+    database table of the same name.
+
+    A CSV file with values across lines cannot be split, so one large file
+    is read by one task; ``write_partitions`` spreads its rows round-robin
+    over that many tasks (and database connections) before the insert."""
 
     def step(spec: TableSpec) -> int:
         df = read_csv(spark, csv_paths[spec.name], spec.string_schema, multi_line, null_value)
+        if write_partitions:
+            df = df.repartition(write_partitions)
         obs = Observation(f"loaded_{spec.name}_{uuid.uuid4().hex[:8]}")
-        write_jdbc_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), target, spec.name, mode="overwrite")
+        write_jdbc_table(
+            df.observe(obs, F.count(F.lit(1)).alias("rows")), target, spec.name, mode="overwrite",
+            num_partitions=write_partitions,
+        )
         return int(obs.get["rows"])
 
     return _run_tables(spark, "load_csv_to_database", [(s.name, lambda s=s: step(s)) for s in tables], raise_on_failure)

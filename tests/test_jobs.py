@@ -144,3 +144,16 @@ def test_gold_reports_missing_silver_per_table(spark, scratch):
     status = {r.table_name: r.status for r in jobs.gold_layer(lake, CTX, raise_on_failure=False).collect()}
     assert status["dim_location"] == "ok" and status["dim_person"] == "ok"
     assert status["fact_lease"] == "failed" and status["avg_rent_by_region"] == "failed"
+
+
+def test_load_csv_spreads_rows_before_insert(spark, scratch):
+    target = derby()
+    rows = [(i, i, 100 + i, "2024-01-01", 1, 1, 1) for i in range(50)]
+    write_csv(frame(spark, "rent_lease", rows).coalesce(1), f"{scratch}/rent_lease", "\\N")
+    from leaselake.contracts import LEASE
+
+    status = jobs.load_csv_to_database(
+        spark, {"rent_lease": f"{scratch}/rent_lease"}, target, tables=[LEASE], null_value="\\N", write_partitions=4
+    ).collect()
+    assert [(r.table_name, r.rows_out) for r in status] == [("rent_lease", 50)]
+    assert read_jdbc(spark, target, "rent_lease").count() == 50
