@@ -357,14 +357,12 @@ def load_csv_to_database(
     over that many tasks (and database connections) before the insert."""
 
     def step(spec: TableSpec) -> int:
+        obs = Observation(f"loaded_{spec.name}_{uuid.uuid4().hex[:8]}")
         df = read_csv(spark, csv_paths[spec.name], spec.string_schema, multi_line, null_value)
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if write_partitions:
             df = df.repartition(write_partitions)
-        obs = Observation(f"loaded_{spec.name}_{uuid.uuid4().hex[:8]}")
-        write_jdbc_table(
-            df.observe(obs, F.count(F.lit(1)).alias("rows")), target, spec.name, mode="overwrite",
-            num_partitions=write_partitions,
-        )
+        write_jdbc_table(df, target, spec.name, mode="overwrite", num_partitions=write_partitions)
         return int(obs.get["rows"])
 
     return _run_tables(spark, "load_csv_to_database", [(s.name, lambda s=s: step(s)) for s in tables], raise_on_failure)

@@ -60,8 +60,8 @@ class Lake:
         evenly sized files instead of many small ones.
         """
         observation = Observation(f"written_{layer}_{table}_{uuid.uuid4().hex[:8]}")
-        out = df.hint("rebalance") if rebalance else df
-        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
+        out = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        out = out.hint("rebalance") if rebalance else out
         writer = out.write.format(self.fmt).mode("overwrite").options(**self.options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

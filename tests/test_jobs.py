@@ -157,3 +157,11 @@ def test_load_csv_spreads_rows_before_insert(spark, scratch):
     ).collect()
     assert [(r.table_name, r.rows_out) for r in status] == [("rent_lease", 50)]
     assert read_jdbc(spark, target, "rent_lease").count() == 50
+
+
+def test_overwrite_counts_with_rebalance_and_partitions(spark, scratch):
+    lake = Lake(spark, scratch)
+    props = frame(spark, "rent_property", [(i, i % 3, 1, 10, 1, 5) for i in range(30)])
+    assert lake.overwrite(props, SILVER, "rent_property", partition_by=["location_id"], rebalance=True) == 30
+    back = lake.read(SILVER, "rent_property")
+    assert back.count() == 30 and back.where("location_id = 2").count() == 10
