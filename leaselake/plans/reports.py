@@ -225,7 +225,8 @@ def avg_monthly_rent_by_city(fact: DataFrame, dim_location: DataFrame) -> DataFr
 
 def monthly_change_overall(fact: DataFrame) -> DataFrame:
     """Mean amount per month over every fact row, with the change from the
-    previous observed month. The window sees one row per month."""
+    previous observed month. The window has no partition (Spark logs a
+    warning) but sees one row per month, never lease rows."""
     means = fact.groupBy(*_year_month()).agg(F.avg("amount").alias("avg_amount"))
     w = Window.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
     return means.select("year", "month", "avg_amount", _change_pct("avg_amount", w).alias("change_pct"))
