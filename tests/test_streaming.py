@@ -76,3 +76,15 @@ def test_rocksdb_state_store(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/daily").collect()] == [(dt.date(2024, 1, 1), 1)]
+
+
+def test_bronze_stream_serves_any_table(spark, scratch):
+    from leaselake.contracts import PERSON
+    from leaselake.streaming.lease_bronze import start_bronze_stream
+
+    rows = [(1, " Ana ", "111.111.111-11", "1990-01-01", "Rua A", "1", "F"), (1, " Ana ", "111.111.111-11", "1990-01-01", "Rua A", "1", "F")]
+    frame(spark, "rent_person", rows).write.parquet(f"{scratch}/in")
+    query = start_bronze_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp", spec=PERSON, available_now=True)
+    query.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    assert [(r.person_id, r.person_name, r.birth_date, r.source_file) for r in got] == [(1, "Ana", dt.date(1990, 1, 1), "rent_person")]
