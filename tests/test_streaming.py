@@ -82,7 +82,8 @@ def test_bronze_stream_serves_any_table(spark, scratch):
     from leaselake.contracts import PERSON
     from leaselake.streaming.lease_bronze import start_bronze_stream
 
-    rows = [(1, " Ana ", "111.111.111-11", "1990-01-01", "Rua A", "1", "F"), (1, " Ana ", "111.111.111-11", "1990-01-01", "Rua A", "1", "F")]
+    # A made-up person, delivered twice.
+    rows = [(1, " Ana ", "111.111.111-11", "1990-01-01", "Rua A", "1", "F")] * 2
     frame(spark, "rent_person", rows).write.parquet(f"{scratch}/in")
     query = start_bronze_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp", spec=PERSON, available_now=True)
     query.awaitTermination()
