@@ -98,7 +98,7 @@ def _error_text(exc: BaseException) -> str:
 
 #: Tables of one layer written at the same time (independent Spark jobs
 #: submitted from a thread pool; the scheduler fills idle cores with them).
-DEFAULT_PARALLELISM = 4
+DEFAULT_PARALLELISM = 8
 
 
 def _try_one(name: str, step: Callable[[], int | None]) -> Outcome:
