@@ -165,3 +165,19 @@ def test_overwrite_counts_with_rebalance_and_partitions(spark, scratch):
     assert lake.overwrite(props, SILVER, "rent_property", partition_by=["location_id"], rebalance=True) == 30
     back = lake.read(SILVER, "rent_property")
     assert back.count() == 30 and back.where("location_id = 2").count() == 10
+
+
+def test_rerun_gives_identical_tables(spark, scratch):
+    from compare import rows_differ
+
+    lake = Lake(spark, scratch)
+    sources = worked_example(spark)
+    snapshots = []
+    for _ in range(2):
+        jobs.bronze_layer(lake, CTX, tables=ALL_TABLES, sources=sources)
+        jobs.silver_layer(lake, CTX)
+        jobs.gold_layer(lake, CTX)
+        snapshots.append({t: lake.read(GOLD, t).collect() for t in jobs.GOLD_TABLES})
+        snapshots[-1]["silver_lease"] = lake.read(SILVER, "rent_lease").collect()
+    for table in snapshots[0]:
+        assert rows_differ(snapshots[0][table], snapshots[1][table]) is None, table
