@@ -452,6 +452,12 @@ def owner_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.owner_portfolio(L.fact_lease, L.silver_property_rows, L.dim_person)
 
 
+def rent_gap_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed monthly rent against lease amount per city and state."""
+    L = _layers(spark, tables_dir)
+    return reports.rent_gap_by_city(L.fact_lease, L.dim_location)
+
+
 def broker_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and lease count per broker and month of the term date."""
     L = _layers(spark, tables_dir)

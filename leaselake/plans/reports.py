@@ -104,6 +104,28 @@ def leases_by_city_label(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     return agg.select(label.alias("city_label"), "lease_count")
 
 
+def rent_gap_by_city(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Per (city_name, state_name) of geo leases: mean listed monthly rent of
+    the leased properties (one value per lease), mean lease amount, and the
+    amount as a multiple of the listed rent (NULL when the mean rent is 0)."""
+    pre = [
+        F.sum("monthly_rent").alias("_rent_sum"),
+        F.count("monthly_rent").alias("_rent_n"),
+        F.sum("amount").alias("_amount_sum"),
+        F.count("amount").alias("_amount_n"),
+    ]
+    final = [F.sum(c).alias(c) for c in ("_rent_sum", "_rent_n", "_amount_sum", "_amount_n")]
+    agg = _geo_rollup(fact, dim_location, ["city_name", "state_name"], (), pre, final)
+    rent, amount = _mean("_rent_sum", "_rent_n"), _mean("_amount_sum", "_amount_n")
+    return agg.select(
+        "city_name",
+        "state_name",
+        rent.alias("avg_listed_rent"),
+        amount.alias("avg_amount"),
+        F.try_divide(amount, rent).alias("amount_to_rent"),
+    )
+
+
 def property_count(silver_property: DataFrame) -> Column:
     """The number of silver property rows, as a scalar subquery column."""
     return silver_property.select(F.count(F.lit(1))).scalar()

@@ -170,3 +170,11 @@ FROM fact_lease f JOIN dim_person d ON f.broker_id = d.person_id
 GROUP BY 1, 2, 3, 4
 """
 )
+
+RENT_GAP_BY_CITY_SQL = with_layers(
+    """
+SELECT city_name, state_name, avg(monthly_rent) AS avg_listed_rent, avg(amount) AS avg_amount,
+       avg(amount) / NULLIF(avg(monthly_rent), 0) AS amount_to_rent
+FROM geo GROUP BY city_name, state_name
+"""
+)
