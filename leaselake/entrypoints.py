@@ -458,6 +458,12 @@ def rent_gap_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rent_gap_by_city(L.fact_lease, L.dim_location)
 
 
+def vacancy_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties without a lease per city and state of their location."""
+    L = _layers(spark, tables_dir)
+    return reports.vacancy_by_city(L.fact_lease, L.silver_property_rows, L.dim_location)
+
+
 def broker_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and lease count per broker and month of the term date."""
     L = _layers(spark, tables_dir)

@@ -303,6 +303,24 @@ def occupancy_overall(fact: DataFrame, silver_property: DataFrame, by: Sequence[
     return counts.select(*by, "leased", "registered", pct.alias("occupancy_pct"))
 
 
+def vacancy_by_city(fact: DataFrame, silver_property: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Per (city_name, state_name) of the property's own location: distinct
+    silver properties, how many have no lease in the fact, and that share
+    in percent. Properties whose location is not in the dimension are left
+    out. Leased ids are made distinct before the join, so a much-leased
+    property costs one row."""
+    props = silver_property.select("property_id", "location_id").distinct()
+    located = props.join(dim_location.select("location_id", "city_name", "state_name"), "location_id", "inner")
+    leased = fact.select(F.col("property_id").alias("_leased_id")).distinct()
+    marked = located.join(leased, located["property_id"] == leased["_leased_id"], "left")
+    counts = marked.groupBy("city_name", "state_name").agg(
+        F.count(F.lit(1)).alias("properties"),
+        F.count_if(F.col("_leased_id").isNull()).alias("vacant"),
+    )
+    pct = F.try_divide(F.col("vacant").cast("double"), F.col("properties").cast("double")) * 100
+    return counts.select("city_name", "state_name", "properties", "vacant", pct.alias("vacancy_pct"))
+
+
 def price_to_rent(silver_property: DataFrame) -> DataFrame:
     """Total purchase price over total monthly rent, as one row."""
     agg = silver_property.agg(

@@ -178,3 +178,15 @@ SELECT city_name, state_name, avg(monthly_rent) AS avg_listed_rent, avg(amount)
 FROM geo GROUP BY city_name, state_name
 """
 )
+
+VACANCY_BY_CITY_SQL = with_layers(
+    """
+SELECT d.city_name, d.state_name, count(*) AS properties,
+       count(*) FILTER (WHERE p.property_id NOT IN (SELECT property_id FROM fact_lease)) AS vacant,
+       count(*) FILTER (WHERE p.property_id NOT IN (SELECT property_id FROM fact_lease)) / count(*) * 100
+         AS vacancy_pct
+FROM (SELECT DISTINCT property_id, location_id FROM silver_property) p
+JOIN dim_location d ON p.location_id = d.location_id
+GROUP BY d.city_name, d.state_name
+"""
+)

@@ -71,6 +71,11 @@ def test_geo_reports(layers):
         ("Barros", 2024, 2, 1500.0, None),
     }
     assert rows(reports.avg_monthly_rent_by_city(f, d)) == {("Santos", 2250.0), ("Barros", 1500.0)}
+    assert rows(reports.vacancy_by_city(f, layers.silver_property_rows, d)) == {
+        ("Santos", "São Paulo", 1, 0, 0.0),
+        ("Barros", "São Paulo", 2, 1, 50.0),
+        ("Barros", "Acre", 1, 0, 0.0),
+    }
     assert rows(reports.rent_gap_by_city(f, d)) == {
         ("Santos", "São Paulo", 1000.0, 2166.6667, 2.1667),
         ("Barros", "São Paulo", 2000.0, 2000.0, 1.0),
