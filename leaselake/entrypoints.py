@@ -464,6 +464,12 @@ def vacancy_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vacancy_by_city(L.fact_lease, L.silver_property_rows, L.dim_location)
 
 
+def tenant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leases, first and last term date and total amount per tenant."""
+    L = _layers(spark, tables_dir)
+    return reports.tenant_history(L.fact_lease, L.dim_person)
+
+
 def broker_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and lease count per broker and month of the term date."""
     L = _layers(spark, tables_dir)

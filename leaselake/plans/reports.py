@@ -387,6 +387,21 @@ def broker_monthly_revenue(fact: DataFrame, dim_person: DataFrame) -> DataFrame:
     return named.select("broker_id", "person_name", "year", "month", "revenue", "lease_count")
 
 
+def tenant_history(fact: DataFrame, dim_person: DataFrame) -> DataFrame:
+    """Per tenant who is a known person: fact leases, first and last term
+    date (NULL dates ignored) and total amount. Leases are aggregated per
+    tenant before the names are joined."""
+    per_tenant = fact.groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("leases"),
+        F.min("term_date").alias("first_term_date"),
+        F.max("term_date").alias("last_term_date"),
+        F.sum("amount").alias("total_amount"),
+    )
+    names = dim_person.select(F.col("person_id").alias("_pid"), "person_name")
+    named = per_tenant.join(names, per_tenant["tenant_id"] == names["_pid"], "inner")
+    return named.select("tenant_id", "person_name", "leases", "first_term_date", "last_term_date", "total_amount")
+
+
 def broker_top_k(fact: DataFrame, dim_person: DataFrame, k: int = 10) -> DataFrame:
     """Brokers whose dense rank is at most ``k``; ties at rank k all stay."""
     if k < 1:

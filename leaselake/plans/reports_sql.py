@@ -190,3 +190,12 @@ JOIN dim_location d ON p.location_id = d.location_id
 GROUP BY d.city_name, d.state_name
 """
 )
+
+TENANT_HISTORY_SQL = with_layers(
+    """
+SELECT f.tenant_id, d.person_name, count(*) AS leases, min(f.term_date) AS first_term_date,
+       max(f.term_date) AS last_term_date, CAST(sum(f.amount) AS BIGINT) AS total_amount
+FROM fact_lease f JOIN dim_person d ON f.tenant_id = d.person_id
+GROUP BY f.tenant_id, d.person_name
+"""
+)

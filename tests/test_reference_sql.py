@@ -82,6 +82,7 @@ CASES = {
     "broker_monthly_revenue": (q.broker_monthly_revenue, R.BROKER_MONTHLY_REVENUE_SQL),
     "rent_gap_by_city": (q.rent_gap_by_city, R.RENT_GAP_BY_CITY_SQL),
     "vacancy_by_city": (q.vacancy_by_city, R.VACANCY_BY_CITY_SQL),
+    "tenant_history": (q.tenant_history, R.TENANT_HISTORY_SQL),
     "lease_corrections": (q.lease_corrections, LQ.LEASE_CORRECTIONS_SQL),
     "orphan_leases_by_reason": (q.orphan_leases_by_reason, LQ.ORPHAN_LEASES_BY_REASON_SQL),
 }

@@ -102,6 +102,14 @@ def test_fact_reports(layers):
     }
 
 
+def test_tenant_history(layers):
+    got = rows(reports.tenant_history(layers.fact_lease, layers.dim_person))
+    assert got == {
+        (4, "CAIO", 4, dt.date(2024, 1, 15), dt.date(2024, 3, 31), 8500),
+        (1, "ANA", 2, dt.date(2024, 2, 10), dt.date(2024, 3, 10), 2500),
+    }
+
+
 def test_broker_ranking_and_top_k(layers):
     ranking = reports.broker_ranking(layers.fact_lease, layers.dim_person)
     assert rows(ranking) == {(1, "ANA", 2, 3500, 1), (2, "BIA", 2, 5000, 1), (4, "CAIO", 1, 1500, 2)}
