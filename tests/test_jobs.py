@@ -181,3 +181,19 @@ def test_rerun_gives_identical_tables(spark, scratch):
         snapshots[-1]["silver_lease"] = lake.read(SILVER, "rent_lease").collect()
     for table in snapshots[0]:
         assert rows_differ(snapshots[0][table], snapshots[1][table]) is None, table
+
+
+def test_command_line_refresh_from_csv(spark, scratch, capsys):
+    from leaselake.__main__ import main
+
+    sources = worked_example(spark)
+    for spec in SOURCE_TABLES:
+        write_csv(sources[spec.name], f"{scratch}/csv/{spec.name}", "\\N")
+    target = derby()
+    args = ["--jdbc-url", target.url, "--jdbc-driver", "org.apache.derby.jdbc.EmbeddedDriver", "--csv-null", "\\N"]
+    assert main(["refresh", "--csv-dir", f"{scratch}/csv", "--lake", f"{scratch}/lake", *args], spark) == 0
+    printed = capsys.readouterr().out
+    assert "fact_lease\t6" in printed and "broker_ranking\t3" in printed
+    assert main(["load-csv", "--csv-dir", f"{scratch}/csv", *args], spark) == 0
+    assert main(["extract", "--lake", f"{scratch}/lake2", *args], spark) == 0
+    assert "rent_lease\tok\t8" in capsys.readouterr().out
