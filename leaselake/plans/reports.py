@@ -11,7 +11,8 @@ fact per location (and per month or property where needed) *before* the
 join: the partial aggregate collapses a hot location map-side, the join sees
 at most one row per location and key, and the final aggregate per city is
 tiny. Means are carried as sums and counts, which add up exactly across
-the two steps; distinct counts are carried as mergeable HLL sketches.
+the two steps; distinct counts and quantiles are carried as mergeable HLL
+and KLL sketches.
 Windows are partitioned by city or run over one row per month, never over
 raw leases, and the broker ranking ranks distinct counts, not brokers.
 """
@@ -33,9 +34,10 @@ GEO_COLUMNS = ["location_id", "city_name", "state_name", "state_code"]
 #: lgConfigK of the HLL sketches behind approximate distinct counts
 #: (relative standard error about 1.04 / sqrt(2**14) = 0.8 %).
 HLL_LG_CONFIG_K = 14
-#: Accuracy of percentile_approx: rank error at most n / 1000, within the 1 %
-#: bound of the median report, with a summary of bounded size per group.
-PERCENTILE_ACCURACY = 1_000
+#: k of the KLL quantile sketches behind the approximate median: normalized
+#: rank error about 0.3 %, within the 1 % bound of the median report, with a
+#: sketch of bounded size per group (a few thousand retained items at most).
+KLL_K = 1_000
 
 
 def _year_month(date_col: str = "term_date") -> list[Column]:
@@ -429,11 +431,17 @@ def geo_leases(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
 
 
 def approx_median_amount_by_city(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Approximate median amount (an actual amount of the group) and exact
-    lease count per (city_name, state_name); the quantile summary has a
-    map-side partial step and bounded memory per group."""
-    geo = geo_leases(fact.select("location_id", "amount"), dim_location)
-    return geo.groupBy("city_name", "state_name").agg(
-        F.percentile_approx("amount", 0.5, PERCENTILE_ACCURACY).cast("bigint").alias("median_amount"),
-        F.count(F.lit(1)).alias("lease_count"),
+    """Approximate median amount (an amount of one of the group's leases)
+    and exact lease count per (city_name, state_name). A KLL quantile
+    sketch is built per location, joined to the geography and merged per
+    city, so the join sees one row per location, not one per lease."""
+    agg = _geo_rollup(
+        fact,
+        dim_location,
+        ["city_name", "state_name"],
+        (),
+        [F.kll_sketch_agg_bigint("amount", KLL_K).alias("_sketch"), F.count(F.lit(1)).alias("_rows")],
+        [F.kll_merge_agg_bigint("_sketch", KLL_K).alias("_sketch"), F.sum("_rows").alias("lease_count")],
     )
+    median = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(0.5))
+    return agg.select("city_name", "state_name", median.alias("median_amount"), "lease_count")
