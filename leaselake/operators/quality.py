@@ -72,21 +72,25 @@ FOREIGN_KEY_SCHEMA = StructType(
 def audit_foreign_key(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
     """Child rows whose non-NULL foreign key names no parent row:
     one row per distinct ``(relation, child_key, fk_value)``, where relation
-    is ``'child_table.column'``. A NULL foreign key is not a violation."""
+    is ``'child_table.column'``. A NULL foreign key is not a violation.
+
+    Orphan key *values* are found first, among the distinct foreign-key
+    values (far fewer than child rows, and reduced map-side), and only then
+    are the child rows carrying them picked out with a semi-join; when the
+    orphan values are few, adaptive execution broadcasts them and the child
+    table is never shuffled for the check."""
     frames = []
     for spec in specs:
         child = tables[spec.name]
         for fk in spec.foreign_keys:
-            parent = tables[fk.parent_table].select(F.col(fk.parent_column).alias("__pk"))
-            orphans = (
-                child.where(F.col(fk.column).isNotNull())
-                .select(
-                    F.col(spec.key).cast("bigint").alias("child_key"),
-                    F.col(fk.column).cast("bigint").alias("fk_value"),
-                )
-                .join(parent, F.col("fk_value") == F.col("__pk"), "left_anti")
-                .distinct()
+            parent = tables[fk.parent_table].select(F.col(fk.parent_column).cast("bigint").alias("__pk"))
+            pairs = child.where(F.col(fk.column).isNotNull()).select(
+                F.col(spec.key).cast("bigint").alias("child_key"),
+                F.col(fk.column).cast("bigint").alias("fk_value"),
             )
+            values = pairs.select("fk_value").distinct()
+            orphan_values = values.join(parent, values["fk_value"] == parent["__pk"], "left_anti")
+            orphans = pairs.join(orphan_values, "fk_value", "left_semi").distinct()
             frames.append(
                 orphans.select(F.lit(f"{spec.name}.{fk.column}").alias("relation"), "child_key", "fk_value")
             )
