@@ -49,15 +49,19 @@ def orphan_leases_by_reason(
     location dimension; or ``geo`` (in the fact and in geographic reports).
     Output: ``reason, lease_count, amount`` (sum of amounts).
 
-    Each check is a left lookup of a marker column on a primary key; NULL
-    keys are spread across partitions by the lookup, and nothing is
-    aggregated until the final, map-side combined count per reason."""
+    A lease's reason depends only on its property and location, so leases
+    are first aggregated per (property_id, location_id) -- map-side, so a
+    hot property collapses before the shuffle -- and the three checks, left
+    lookups of a marker column on a primary key, run on those pairs; NULL
+    keys are spread across partitions by the lookups."""
     mark = F.lit(True)
-    leases = silver_lease_rows.select("lease_id", "amount", "property_id", "location_id")
+    pairs = silver_lease_rows.groupBy("property_id", "location_id").agg(
+        F.count(F.lit(1)).alias("_leases"), F.sum("amount").alias("_amount")
+    )
     known = bronze_property.select("property_id", mark.alias("_known")).distinct()
     kept = silver_property_rows.select("property_id", mark.alias("_kept")).distinct()
     located = dim_location.select("location_id", mark.alias("_located"))
-    flagged = enrich(leases, known, "property_id", "property_id", ["_known"])
+    flagged = enrich(pairs, known, "property_id", "property_id", ["_known"])
     flagged = enrich(flagged, kept, "property_id", "property_id", ["_kept"])
     flagged = enrich(flagged, located, "location_id", "location_id", ["_located"])
     reason = (
@@ -68,7 +72,6 @@ def orphan_leases_by_reason(
         .when(F.col("_located").isNull(), F.lit("location_outside_dimension"))
         .otherwise(F.lit("geo"))
     )
-    return (
-        flagged.groupBy(reason.alias("reason"))
-        .agg(F.count(F.lit(1)).alias("lease_count"), F.sum("amount").alias("amount"))
+    return flagged.groupBy(reason.alias("reason")).agg(
+        F.sum("_leases").alias("lease_count"), F.sum("_amount").alias("amount")
     )
