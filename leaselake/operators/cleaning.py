@@ -98,7 +98,9 @@ def dedup_by_key(
 
 def convert_column(c: Column, source_type, target_type) -> Column:
     """Convert a column from ``source_type`` to ``target_type``; values that
-    do not convert become NULL (dates follow ``functions.dates``)."""
+    do not convert become NULL (dates follow ``functions.dates``). Zone-less
+    timestamps, typed or text, are read as UTC wall-clock time; text with an
+    explicit zone keeps its instant."""
     if source_type == target_type:
         return c
     if isinstance(target_type, DateType):
@@ -110,7 +112,9 @@ def convert_column(c: Column, source_type, target_type) -> Column:
             return utc_timestamp(c)
         if isinstance(source_type, DateType):
             return c.cast("timestamp")
-        return F.trim(c.cast("string")).try_cast("timestamp")
+        text = F.trim(c.cast("string"))
+        zoned = text.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+        return F.when(zoned, text.try_cast("timestamp")).otherwise(utc_timestamp(text.try_cast("timestamp_ntz")))
     if isinstance(target_type, LongType):
         if isinstance(source_type, IntegralType):
             return c.cast("bigint")

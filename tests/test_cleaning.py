@@ -181,3 +181,21 @@ def test_zone_less_timestamps_read_as_utc(spark):
         assert typed.select("created_at").first()[0] == wall
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_timestamp_text_read_as_utc_unless_zoned(spark):
+    from leaselake.contracts import LOG
+
+    text = spark.createDataFrame(
+        [("1", "t", "d", "2024-01-01 10:00:00.5"), ("2", "t", "d", "2024-01-01T10:00:00+03:00"), ("3", "t", "d", "x")],
+        "log_id string, title string, description string, logged_at string",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        typed = cleaning.apply_contract(text, LOG)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        got = [r.logged_at for r in typed.orderBy("log_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.datetime(2024, 1, 1, 10, 0, 0, 500000), dt.datetime(2024, 1, 1, 7, 0), None]
