@@ -43,3 +43,14 @@ def test_ranking_has_no_window_over_rows(spark, sf_small):
     assert "RepartitionByExpression [lease_count" in plan
     assert "Aggregate [_range" in plan
     assert "dense_rank" not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["avg_rent_by_region", "monthly_change_by_city", "approx_distinct_tenants_by_city", "approx_median_amount_by_city"]
+)
+def test_geo_reports_aggregate_before_the_location_join(spark, sf_small, name):
+    plan = getattr(q, name)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    join_at = next(i for i, line in enumerate(lines) if "Join Inner" in line and "location_id" in line)
+    below = "\n".join(lines[join_at:])
+    assert "Aggregate [location_id" in below
