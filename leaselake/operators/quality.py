@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DataType,
     IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from leaselake.contracts import TableSpec
@@ -159,12 +162,20 @@ DRIFT_SCHEMA = StructType(
 )
 
 
+def _same_type(found: DataType, expected: DataType) -> bool:
+    """Types match; a zone-less timestamp counts as the contract's timestamp,
+    since source timestamps carry no zone and are read as UTC."""
+    if isinstance(found, TimestampNTZType) and isinstance(expected, TimestampType):
+        return True
+    return found == expected
+
+
 def schema_drift(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
     """Differences between each table and its contract.
 
     One row per difference: ``missing`` (a contract column, not optional,
     is absent), ``extra`` (a column outside the contract) or ``type`` (the
-    types differ). For ``type`` rows, ``bad_values`` counts non-NULL values
+    types differ; a zone-less timestamp matches ``timestamp``). For ``type`` rows, ``bad_values`` counts non-NULL values
     that do not convert to the contract type, by the same rules as
     ``apply_contract``; all type rows of a table share one scan.
     """
@@ -180,7 +191,7 @@ def schema_drift(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) ->
         for name, t in found.items():
             if name not in expected:
                 static_rows.append((spec.name, name, "extra", t.simpleString(), None, None))
-        typed = [(n, found[n], expected[n].dtype) for n in expected if n in found and found[n] != expected[n].dtype]
+        typed = [(n, found[n], expected[n].dtype) for n in expected if n in found and not _same_type(found[n], expected[n].dtype)]
         if typed:
             aggs, rows = [], []
             for i, (name, src, dst) in enumerate(typed):

@@ -12,13 +12,7 @@ from leaselake.operators import quality
 
 def test_schema_drift_on_raw_tables(spark, sf_small):
     drift = {(r.table_name, r.column_name): r for r in q.schema_drift(spark, sf_small).collect()}
-    assert set(drift) == {
-        ("rent_person", "birth_date"),
-        ("rent_lease", "term_date"),
-        ("rent_category", "created_at"),
-        ("rent_category", "updated_at"),
-        ("rent_log", "logged_at"),
-    }
+    assert set(drift) == {("rent_person", "birth_date"), ("rent_lease", "term_date")}
     assert all(r.issue == "type" for r in drift.values())
     con = duckdb_connection(sf_small)
     for table, column in [("rent_person", "birth_date"), ("rent_lease", "term_date")]:
@@ -30,7 +24,6 @@ def test_schema_drift_on_raw_tables(spark, sf_small):
         row = drift[(table, column)]
         assert (row.found_type, row.expected_type, row.bad_values) == ("string", "date", bad)
         assert bad > 0
-    assert drift[("rent_log", "logged_at")].bad_values == 0
 
 
 def test_schema_drift_missing_and_extra(spark):
@@ -57,3 +50,15 @@ def test_foreign_key_audit_ignores_null(spark):
     }
     got = {tuple(r) for r in quality.audit_foreign_key(tables, [PROPERTY]).collect()}
     assert got == {("rent_property.location_id", 2, 99)}
+
+
+def test_schema_drift_reports_other_type_changes(spark):
+    from leaselake.contracts import CATEGORY
+
+    text_times = spark.createDataFrame(
+        [(1, "a", "b", "2024-01-01 10:00:00", "not a time")],
+        "category_id long, category_name string, description string, created_at string, updated_at string",
+    )
+    tables = {"rent_category": text_times}
+    got = {(r.column_name, r.found_type, r.expected_type, r.bad_values) for r in quality.schema_drift(tables, [CATEGORY]).collect()}
+    assert got == {("created_at", "string", "timestamp", 0), ("updated_at", "string", "timestamp", 1)}
