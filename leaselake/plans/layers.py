@@ -3,8 +3,11 @@
 ``Layers`` builds each layer from the one below on first use and keeps it,
 so one report's plan contains exactly the scans, filters and joins it needs
 and Catalyst optimises across layer boundaries (pruning columns no report
-reads, pushing filters to the raw scans). The layer jobs in ``plans.jobs``
-compute the same tables but write each layer and read it back.
+reads, pushing filters to the raw scans). Where a silver lookup is
+one-to-one on a primary key and its columns are not needed (the fact, the
+location dimension), the lean ``*_rows`` frames give the same rows with
+fewer joins. The layer jobs in ``plans.jobs`` compute the same tables but
+write each layer and read it back.
 """
 
 from __future__ import annotations
