@@ -89,3 +89,18 @@ def test_bronze_stream_serves_any_table(spark, scratch):
     query.awaitTermination()
     got = spark.read.parquet(f"{scratch}/out").collect()
     assert [(r.person_id, r.person_name, r.birth_date, r.source_file) for r in got] == [(1, "Ana", dt.date(1990, 1, 1), "rent_person")]
+
+
+def test_log_stream_keeps_running_until_stopped(spark, scratch):
+    from leaselake.streaming.log_daily import start_log_daily_stream
+
+    schema = spark.createDataFrame([], RAW_SCHEMAS["rent_log"]).schema
+    spark.createDataFrame([(1, "a", "x", dt.datetime(2024, 1, 5, 9))], schema).write.parquet(f"{scratch}/in")
+    query = start_log_daily_stream(spark, f"{scratch}/in", f"{scratch}/daily", f"{scratch}/cp", schema, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([(2, "b", "y", dt.datetime(2024, 1, 5, 8))], schema).write.mode("append").parquet(f"{scratch}/in")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/daily").collect()] == [(dt.date(2024, 1, 5), 2)]
