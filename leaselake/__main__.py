@@ -2,7 +2,8 @@
 
     python -m leaselake bronze  --lake ROOT
     python -m leaselake silver  --lake ROOT
-    python -m leaselake gold    --lake ROOT
+    python -m leaselake gold    --lake ROOT [--all-reports]
+    python -m leaselake report  --lake ROOT --name REPORT [--name REPORT ...]
     python -m leaselake extract --lake ROOT --jdbc-url URL [--jdbc-user U --jdbc-password P --jdbc-driver D]
     python -m leaselake load-csv --csv-dir DIR --jdbc-url URL [...]
     python -m leaselake refresh --csv-dir DIR --jdbc-url URL --lake ROOT [...]
@@ -30,7 +31,7 @@ from leaselake.sources.lake import Lake
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leaselake", description="Run a layer job of the rental lakehouse.")
-    parser.add_argument("stage", choices=["bronze", "silver", "gold", "extract", "load-csv", "refresh"])
+    parser.add_argument("stage", choices=["bronze", "silver", "gold", "report", "extract", "load-csv", "refresh"])
     parser.add_argument("--lake", help="root folder of the lake (landing, bronze, silver, gold, audit)")
     parser.add_argument("--format", default="parquet", help="table format of the lake")
     parser.add_argument("--csv-dir", help="folder with one CSV file or folder per source table")
@@ -43,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--ascii-only", action="store_true", help="bronze text keeps ASCII characters only")
     parser.add_argument("--parallelism", type=int, default=jobs.DEFAULT_PARALLELISM)
     parser.add_argument("--keep-going", action="store_true", help="exit 0 even when a table failed")
+    parser.add_argument("--all-reports", action="store_true", help="gold also writes every optional report")
+    parser.add_argument("--name", action="append", default=[], choices=jobs.ALL_REPORTS, help="report to write")
     return parser
 
 
@@ -77,7 +80,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             elif args.stage == "silver":
                 status = jobs.silver_layer(lake, ctx, raise_on_failure=raise_on_failure, parallelism=args.parallelism)
             elif args.stage == "gold":
-                status = jobs.gold_layer(lake, ctx, raise_on_failure=raise_on_failure, parallelism=args.parallelism)
+                extra = jobs.ALL_REPORTS if args.all_reports else ()
+                status = jobs.gold_layer(
+                    lake, ctx, raise_on_failure=raise_on_failure, parallelism=args.parallelism, extra_reports=extra
+                )
+            elif args.stage == "report":
+                if not args.name:
+                    raise SystemExit("--name is required for this stage")
+                status = jobs.write_reports(lake, args.name, ctx, raise_on_failure, args.parallelism)
             elif args.stage == "extract":
                 status = jobs.extract_to_landing(spark, _target(args), lake, raise_on_failure=raise_on_failure)
             else:

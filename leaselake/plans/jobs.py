@@ -277,26 +277,78 @@ def star_frames(lake: Lake) -> dict[str, DataFrame]:
     return {name: star_frame(lake, name) for name in STAR_TABLES}
 
 
-def report_frame(lake: Lake, name: str, ctx: RunContext) -> DataFrame:
-    """One gold report, planned from the *written* star tables."""
-
+def _report_builders(lake: Lake, ctx: RunContext) -> dict[str, Callable[[], DataFrame]]:
     def g(table: str) -> DataFrame:
         return lake.read(GOLD, table)
 
-    builders = {
+    def props() -> DataFrame:
+        return lake.read(SILVER, "rent_property")
+
+    return {
         "avg_rent_by_region": lambda: reports.avg_rent_by_region(g("fact_lease"), g("dim_location")),
         "broker_ranking": lambda: reports.broker_ranking(g("fact_lease"), g("dim_person"), materialize=True),
         "revenue_by_month": lambda: reports.revenue_by_month(g("fact_lease")),
         "leases_by_city": lambda: reports.leases_by_city(g("fact_lease"), g("dim_location")),
-        "occupancy_by_city": lambda: reports.occupancy_by_city(
-            g("fact_lease"), g("dim_location"), lake.read(SILVER, "rent_property")
-        ),
+        "occupancy_by_city": lambda: reports.occupancy_by_city(g("fact_lease"), g("dim_location"), props()),
         "term_months_by_month": lambda: reports.term_months_by_month(g("fact_lease"), ctx.as_of),
-        "rent_per_m2_by_city": lambda: reports.rent_per_m2_by_city(
-            g("fact_lease"), g("dim_location"), lake.read(SILVER, "rent_property")
-        ),
+        "rent_per_m2_by_city": lambda: reports.rent_per_m2_by_city(g("fact_lease"), g("dim_location"), props()),
         "monthly_change_by_city": lambda: reports.monthly_change_by_city(g("fact_lease"), g("dim_location")),
+        "broker_top_k": lambda: reports.broker_top_k(g("fact_lease"), g("dim_person")),
+        "leases_by_city_label": lambda: reports.leases_by_city_label(g("fact_lease"), g("dim_location")),
+        "rent_per_m2_by_state": lambda: reports.rent_per_m2_by_state(g("fact_lease"), g("dim_location"), props()),
+        "monthly_change_by_city_state": lambda: reports.monthly_change_by_city_state(
+            g("fact_lease"), g("dim_location")
+        ),
+        "monthly_change_overall": lambda: reports.monthly_change_overall(g("fact_lease")),
+        "avg_monthly_rent_by_city": lambda: reports.avg_monthly_rent_by_city(g("fact_lease"), g("dim_location")),
+        "total_revenue": lambda: reports.total_revenue(g("fact_lease")),
+        "term_months_overall": lambda: reports.term_months_overall(g("fact_lease"), ctx.as_of),
+        "expiring_leases": lambda: reports.expiring_leases(g("fact_lease"), ctx.as_of),
+        "occupancy_overall": lambda: reports.occupancy_overall(g("fact_lease"), props()),
+        "price_to_rent": lambda: reports.price_to_rent(props()),
+        "approx_distinct_tenants_by_city": lambda: reports.approx_distinct_tenants_by_city(
+            g("fact_lease"), g("dim_location")
+        ),
+        "approx_median_amount_by_city": lambda: reports.approx_median_amount_by_city(
+            g("fact_lease"), g("dim_location")
+        ),
+        "owner_portfolio": lambda: reports.owner_portfolio(g("fact_lease"), props(), g("dim_person")),
+        "broker_monthly_revenue": lambda: reports.broker_monthly_revenue(g("fact_lease"), g("dim_person")),
+        "rent_gap_by_city": lambda: reports.rent_gap_by_city(g("fact_lease"), g("dim_location")),
+        "vacancy_by_city": lambda: reports.vacancy_by_city(g("fact_lease"), props(), g("dim_location")),
+        "tenant_history": lambda: reports.tenant_history(g("fact_lease"), g("dim_person")),
     }
+
+
+#: Every report the gold layer can write from the star tables.
+ALL_REPORTS = GOLD_REPORTS + (
+    "broker_top_k",
+    "leases_by_city_label",
+    "rent_per_m2_by_state",
+    "monthly_change_by_city_state",
+    "monthly_change_overall",
+    "avg_monthly_rent_by_city",
+    "total_revenue",
+    "term_months_overall",
+    "expiring_leases",
+    "occupancy_overall",
+    "price_to_rent",
+    "approx_distinct_tenants_by_city",
+    "approx_median_amount_by_city",
+    "owner_portfolio",
+    "broker_monthly_revenue",
+    "rent_gap_by_city",
+    "vacancy_by_city",
+    "tenant_history",
+)
+
+
+def report_frame(lake: Lake, name: str, ctx: RunContext) -> DataFrame:
+    """One gold report, planned from the *written* star tables (and the
+    silver properties where a report needs them)."""
+    builders = _report_builders(lake, ctx)
+    if name not in builders:
+        raise KeyError(f"no report {name!r}")
     return builders[name]()
 
 
@@ -310,23 +362,41 @@ def gold_layer(
     ctx: RunContext | None = None,
     raise_on_failure: bool = True,
     parallelism: int = DEFAULT_PARALLELISM,
+    extra_reports: Sequence[str] = (),
 ) -> DataFrame:
     """Write the star schema, then every report from the written star
     tables (never from the plans that wrote them, so no plan reads and
-    writes one path). Every table is overwritten, so a rerun -- after a
-    failure or not -- replaces all of them. Each table is planned inside its
-    own step, so a missing input fails that table only."""
+    writes one path). ``extra_reports`` (names from ``ALL_REPORTS``) are
+    written too. Every table is overwritten, so a rerun -- after a failure
+    or not -- replaces all of them. Each table is planned inside its own
+    step, so a missing input fails that table only."""
     ctx = ctx or RunContext()
+    names = list(GOLD_REPORTS) + [n for n in extra_reports if n not in GOLD_REPORTS]
     steps = [(n, lambda n=n: lake.overwrite(star_frame(lake, n), GOLD, n)) for n in STAR_TABLES]
     outcomes = _try_tables(steps, parallelism)
     if any(o.status == "failed" for o in outcomes):
-        outcomes += [Outcome(n, "failed", None, "star schema not written") for n in GOLD_REPORTS]
+        outcomes += [Outcome(n, "failed", None, "star schema not written") for n in names]
     else:
-        steps = [(n, lambda n=n: lake.overwrite(report_frame(lake, n, ctx), GOLD, n)) for n in GOLD_REPORTS]
-        outcomes += _try_tables(steps, parallelism)
+        outcomes += _try_tables(_report_steps(lake, names, ctx), parallelism)
     return _status(lake.spark, "gold_layer", outcomes, raise_on_failure)
 
 
+def _report_steps(lake: Lake, names: Sequence[str], ctx: RunContext) -> list[tuple[str, Callable[[], int | None]]]:
+    return [(n, lambda n=n: lake.overwrite(report_frame(lake, n, ctx), GOLD, n)) for n in names]
+
+
+def write_reports(
+    lake: Lake,
+    names: Sequence[str],
+    ctx: RunContext | None = None,
+    raise_on_failure: bool = True,
+    parallelism: int = DEFAULT_PARALLELISM,
+) -> DataFrame:
+    """Write the named reports from the star tables already in the lake."""
+    ctx = ctx or RunContext()
+    return _run_tables(lake.spark, "write_reports", _report_steps(lake, names, ctx), raise_on_failure, parallelism)
+
+
 def table_counts(lake: Lake, layer: str, names: Sequence[str]) -> DataFrame:
     """``(table_name, row_count)`` of each named table of a layer."""
     frames = [

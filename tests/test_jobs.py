@@ -197,3 +197,40 @@ def test_command_line_refresh_from_csv(spark, scratch, capsys):
     assert main(["load-csv", "--csv-dir", f"{scratch}/csv", *args], spark) == 0
     assert main(["extract", "--lake", f"{scratch}/lake2", *args], spark) == 0
     assert "rent_lease\tok\t8" in capsys.readouterr().out
+
+
+def test_gold_writes_every_report_equal_to_the_lazy_one(spark, scratch):
+    from compare import rows_differ
+
+    from leaselake.plans import reports as R
+    from leaselake.plans.layers import Layers
+
+    lake = Lake(spark, scratch)
+    raw = worked_example(spark)
+    jobs.bronze_layer(lake, CTX, tables=ALL_TABLES, sources=raw)
+    jobs.silver_layer(lake, CTX)
+    status = {r.table_name: r.status for r in jobs.gold_layer(lake, CTX, extra_reports=jobs.ALL_REPORTS).collect()}
+    assert len(status) == 3 + len(jobs.ALL_REPORTS) and set(status.values()) == {"ok"}
+    layers = Layers(raw, CTX)
+    lazy = {
+        "vacancy_by_city": R.vacancy_by_city(layers.fact_lease, layers.silver_property_rows, layers.dim_location),
+        "rent_per_m2_by_state": R.rent_per_m2_by_state(layers.fact_lease, layers.dim_location, layers.silver_property_rows),
+        "tenant_history": R.tenant_history(layers.fact_lease, layers.dim_person),
+        "expiring_leases": R.expiring_leases(layers.fact_lease, CTX.as_of),
+        "broker_top_k": R.broker_top_k(layers.fact_lease, layers.dim_person),
+    }
+    for name, df in lazy.items():
+        assert rows_differ(lake.read(GOLD, name).collect(), df.collect()) is None, name
+
+
+def test_command_line_writes_named_reports(spark, scratch, capsys):
+    from leaselake.__main__ import main
+
+    lake = Lake(spark, scratch)
+    for name, df in worked_example(spark).items():
+        lake.overwrite(df, LANDING, name)
+    for stage in ("bronze", "silver", "gold"):
+        assert main([stage, "--lake", scratch], spark) == 0
+    assert main(["report", "--lake", scratch, "--name", "vacancy_by_city", "--name", "price_to_rent"], spark) == 0
+    printed = capsys.readouterr().out
+    assert "vacancy_by_city\tok\t3" in printed and "price_to_rent\tok\t1" in printed
