@@ -51,6 +51,9 @@ AUDIT_SCHEMA = StructType(
 LOAD_AUDIT_TABLE = "load_audit"
 
 STAR_TABLES = ("dim_location", "dim_person", "fact_lease")
+#: Columns each star table's files are sorted by, so date-filtered reads of
+#: the fact skip row groups through their min/max statistics.
+STAR_SORT = {"fact_lease": ("term_date",)}
 GOLD_REPORTS = (
     "avg_rent_by_region",
     "broker_ranking",
@@ -372,7 +375,10 @@ def gold_layer(
     step, so a missing input fails that table only."""
     ctx = ctx or RunContext()
     names = list(GOLD_REPORTS) + [n for n in extra_reports if n not in GOLD_REPORTS]
-    steps = [(n, lambda n=n: lake.overwrite(star_frame(lake, n), GOLD, n)) for n in STAR_TABLES]
+    steps = [
+        (n, lambda n=n: lake.overwrite(star_frame(lake, n), GOLD, n, sort_within=STAR_SORT.get(n, ())))
+        for n in STAR_TABLES
+    ]
     outcomes = _try_tables(steps, parallelism)
     if any(o.status == "failed" for o in outcomes):
         outcomes += [Outcome(n, "failed", None, "star schema not written") for n in names]

@@ -51,17 +51,21 @@ class Lake:
         table: str,
         partition_by: Sequence[str] = (),
         rebalance: bool = False,
+        sort_within: Sequence[str] = (),
     ) -> int:
         """Replace ``layer/table`` with ``df`` -- data and schema -- and
         return the number of rows written, counted during the write itself
         (``observe``), so the plan runs once.
 
         ``rebalance`` adds a rebalance hint so adaptive execution writes
-        evenly sized files instead of many small ones.
+        evenly sized files instead of many small ones. ``sort_within`` sorts
+        each output partition (no shuffle), so Parquet row-group statistics
+        on those columns let filtered reads skip row groups.
         """
         observation = Observation(f"written_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         out = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         out = out.hint("rebalance") if rebalance else out
+        out = out.sortWithinPartitions(*sort_within) if sort_within else out
         writer = out.write.format(self.fmt).mode("overwrite").options(**self.options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -234,3 +234,19 @@ def test_command_line_writes_named_reports(spark, scratch, capsys):
     assert main(["report", "--lake", scratch, "--name", "vacancy_by_city", "--name", "price_to_rent"], spark) == 0
     printed = capsys.readouterr().out
     assert "vacancy_by_city\tok\t3" in printed and "price_to_rent\tok\t1" in printed
+
+
+def test_fact_files_are_sorted_by_term_date(spark, scratch):
+    from pyspark.sql import functions as F
+
+    lake = Lake(spark, scratch)
+    jobs.bronze_layer(lake, CTX, tables=ALL_TABLES, sources=worked_example(spark))
+    jobs.silver_layer(lake, CTX)
+    jobs.gold_layer(lake, CTX)
+    fact = lake.read(GOLD, "fact_lease").withColumn("_file", F.input_file_name())
+    for f in {r._file for r in fact.select("_file").distinct().collect()}:
+        dates = [r.term_date for r in fact.where(F.col("_file") == f).collect()]
+        present = [d for d in dates if d is not None]
+        assert present == sorted(present)
+    plan = lake.read(GOLD, "fact_lease").where(F.col("term_date") >= F.lit(CTX.as_of))._jdf.queryExecution()
+    assert "GreaterThanOrEqual(term_date" in plan.executedPlan().toString()
