@@ -96,3 +96,34 @@ def test_reports_reconcile(spark, sf_small):
     reasons = {r.reason: r.lease_count for r in q.orphan_leases_by_reason(spark, sf_small).collect()}
     assert reasons["geo"] == sum(r.lease_count for r in by_city)
     assert reasons["geo"] + reasons.get("location_missing", 0) + reasons.get("location_outside_dimension", 0) == total.lease_count
+
+
+ROWS = st.lists(
+    st.tuples(
+        st.integers(1, 6),
+        st.sampled_from([None, "A", "B", "b", ""]),
+        st.sampled_from([None, "t1", "t2", "t3"]),
+        st.sampled_from([None, "x", "y"]),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ROWS)
+def test_dedup_by_key_matches_python(spark, rows):
+    from leaselake.operators.cleaning import dedup_by_key
+
+    df = spark.createDataFrame(rows, "person_id long, person_name string, tax_id string, phone string")
+    got = sorted((tuple(r) for r in dedup_by_key(df, ["tax_id"], ["person_id"]).collect()), key=lambda r: r[2])
+
+    def order(row):
+        person_id, name, _tax, phone = row
+        return (person_id, name is not None, name or "", phone is not None, phone or "")
+
+    best = {}
+    for row in rows:
+        if row[2] is not None and (row[2] not in best or order(row) < order(best[row[2]])):
+            best[row[2]] = row
+    assert got == sorted(best.values(), key=lambda r: r[2])
