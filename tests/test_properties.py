@@ -127,3 +127,19 @@ def test_dedup_by_key_matches_python(spark, rows):
         if row[2] is not None and (row[2] not in best or order(row) < order(best[row[2]])):
             best[row[2]] = row
     assert got == sorted(best.values(), key=lambda r: r[2])
+
+
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.one_of(st.none(), st.integers(-3, 6)), min_size=1, max_size=40),
+    st.dictionaries(st.integers(-3, 6), st.text("ab", min_size=1, max_size=3), max_size=8),
+)
+def test_left_lookup_matches_dict(spark, keys, table):
+    from leaselake.operators.joins import enrich
+
+    left = spark.createDataFrame(list(enumerate(keys)), "row long, k long")
+    right = spark.createDataFrame(sorted(table.items()) or [(99, "z")], "key long, value string")
+    if not table:
+        right = right.where("key < 0 AND key > 0")
+    got = {r.row: r.value for r in enrich(left, right, "k", "key", ["value"]).collect()}
+    assert got == {i: (None if k is None else table.get(k)) for i, k in enumerate(keys)}
