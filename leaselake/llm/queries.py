@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselake.llm import decontaminate, mixing, quality, token_counts, token_files, url_rules, warc
+from leaselake.llm import decontaminate, mixing, near_duplicates, quality, token_counts, token_files, url_rules, warc
 from leaselake.session import work_folder
 from leaselake.sources.tables import read_table
 
@@ -64,3 +64,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's slot in a mix where small sources weigh more than their size."""
     return mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "source"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), work_folder(spark, "near-duplicates"))
