@@ -10,9 +10,11 @@ Only groups are asked for, so groups of copies are never expanded to pairs:
 
 1. equal sets form a class, and only some documents of it go on;
 2. each document is compared with the leader it shares most of its prefix
-   with, which joins most near copies at once;
-3. documents of different groups that share enough of their prefixes are
-   compared pair by pair, so no link between groups is lost.
+   with; where they link, it belongs to that leader;
+3. leaders of groups that share enough prefix shingles are compared. How much
+   each has in common with the other, and with its followers, bounds what two
+   followers can have in common, which rules out most links between them; the
+   remaining pairs are compared one by one, so no link is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -83,7 +85,7 @@ def choose_prefix(frequencies: np.ndarray, least: int) -> tuple[int, int]:
     n = len(frequencies)
     matches = np.arange(1, min(least, 16 + n // 16) + 1)
     sizes = n - least + matches
-    costs = sizes + n * np.cumsum(frequencies)[sizes - 1] / 2.0 ** (matches - 1)
+    costs = sizes + n * np.cumsum(frequencies)[sizes - 1] * np.exp2(1.0 - matches)
     best = int(np.argmin(costs))
     return int(sizes[best]), int(matches[best])
 
@@ -130,9 +132,8 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_arrow(docs.select(F.col(id_col).cast("long").alias("doc"), text_col), run, schema)
 
 
-def similar(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+def read_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc`` and its ``shingles`` for the documents in ``ids``."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).join(ids, "doc", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,11 +141,40 @@ def similar(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> Da
             sets = [s.view(np.int64) for _, _, data, offsets in groups(*utf8(batch.column(1))) for s in shingle_sets(data, offsets)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc", "shingles"])
 
-    sets = map_arrow(texts, run, "doc long, shingles array<long>")
-    both = pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    return both.where(shared * 100 >= union * SIMILARITY).select("a", "b")
+    return map_arrow(texts, run, "doc long, shingles array<long>")
+
+
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the sizes of their sets (``na``, ``nb``),
+    the number of shingles in ``both``, and whether they are ``linked``."""
+    found = pairs.select("a", "b").join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
+    found = found.select("a", "b", F.size("of_a").alias("na"), F.size("of_b").alias("nb"), F.size(F.array_intersect("of_a", "of_b")).alias("both"))
+    return found.withColumn("linked", enough(F.col("both"), F.col("na"), F.col("nb")))
+
+
+def enough(both: Column, na: Column, nb: Column) -> Column:
+    """Whether sets of these sizes link with so many shingles in both."""
+    return both * 100 >= (na + nb - both) * SIMILARITY
+
+
+def most_in_both(na: Column, a_in_x: Column, nb: Column, b_in_y: Column, ny: Column, x_in_y: Column) -> Column:
+    """The most that ``a`` and ``b`` can have in common, given what ``a`` has
+    in common with its leader ``x``, ``b`` with its leader ``y``, and these
+    with each other: what both have in ``x``, and what both have outside."""
+    most_in_x = F.least(nb, x_in_y + nb - b_in_y)
+    least_in_x = F.greatest(F.lit(0), b_in_y + x_in_y - ny)
+    return F.least(a_in_x, most_in_x) + F.least(na - a_in_x, nb - least_in_x)
+
+
+def able_to_link(shared: DataFrame, signed: DataFrame) -> DataFrame:
+    """Ids of documents that share as many prefix shingles as a link to some
+    document of a fitting size takes at least."""
+    size = F.floor(F.log("n") / F.log(F.lit(100 / SIMILARITY))).cast("int")
+    least = signed.where("matches > 0").groupBy(size.alias("size")).agg(F.min("matches").alias("least"))
+    near = F.explode(F.transform(F.sequence(F.lit(-2), F.lit(2)), lambda k: F.col("size") + k))
+    least = least.select(near.alias("size"), "least").groupBy("size").agg(F.min("least").alias("least"))
+    counted = shared.groupBy("doc", "n").count().withColumn("size", size)
+    return counted.join(least, "size").where("count >= least").select("doc").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,11 +206,15 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
     columns = ["shingle", "me.*", "leader"]
     shared = kept(rare.select(*columns).unionByName(common.join(leaders, "shingle").select(*columns)), "shared")
 
+    able = kept(able_to_link(shared, named), "able")
+    sets = kept(read_sets(docs, able, id_col, text_col), "sets")
+    shared = shared.join(able, "doc", "left_semi")
+
     fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
     led = shared.where((F.col("doc") > F.col("leader.doc")) & fits(F.col("n"), F.col("leader.n")))
     led = led.groupBy("doc", "leader", "matches").count().where(F.col("count") >= F.least("matches", "leader.matches"))
     best = led.groupBy("doc").agg(F.max_by("leader.doc", "count").alias("a")).select("a", F.col("doc").alias("b"))
-    first_links = kept(similar(kept(best, "led"), docs, id_col, text_col), "first_links")
+    followers = kept(compare(best, sets).where("linked"), "followers")
 
     classes = named.where("n > 0").select(F.col("doc").alias("person_id"), F.concat_ws(":", "key", "key2", "n").alias("identifier"))
 
@@ -191,21 +225,39 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
         edges = edges.join(holders, "identifier")
         return connected_components(edges.select("person_id"), edges).toDF("doc", "component")
 
-    # Groups that share enough prefix shingles are opened up and compared by document.
-    placed = shared.join(components(first_links), "doc", "left")
-    placed = placed.select("shingle", "doc", "n", "matches", F.coalesce("component", "doc").alias("group"))
-    several = placed.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
+    # Leaders of different components are compared where their groups share enough.
+    homes = followers.groupBy(F.col("b").alias("doc")).agg(F.max(F.struct("both", "a")).alias("home"))
+    placed = shared.select("shingle", "doc", "n", "matches").join(homes, "doc", "left").join(components(followers), "doc", "left")
+    placed = placed.select(
+        "shingle", "doc", "n", "matches", F.coalesce("home.a", "doc").alias("home"),
+        F.coalesce("home.both", "n").alias("in_home"), F.coalesce("component", "doc").alias("component"),
+    )
+    several = placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     placed = kept(placed.join(several.select("shingle"), "shingle", "left_semi"), "placed")
-    by_group = placed.groupBy("shingle", "group").agg(F.min("matches").alias("matches"))
-    x, y = by_group.toDF("shingle", "x", "mx"), by_group.toDF("shingle", "y", "my")
-    meeting = x.join(y, "shingle").where("x < y").groupBy("x", "y").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("mx", "my")).alias("least"))
-    meeting = kept(meeting.where("met >= least").select("x", "y"), "meeting")
-    x, y = placed.toDF("shingle", "a", "na", "ma", "x"), placed.toDF("shingle", "b", "nb", "mb", "y")
-    pairs = x.join(meeting, "x").join(y, ["shingle", "y"]).where(fits(F.col("na"), F.col("nb")))
-    pairs = pairs.groupBy("a", "b", F.least("ma", "mb").alias("least")).count().where("count >= least").select("a", "b").distinct()
-    last_links = similar(kept(pairs, "pairs"), docs, id_col, text_col)
-
-    grouped = components(first_links.unionByName(last_links))
+    by_home = placed.groupBy("shingle", "home", "component").agg(F.min("matches").alias("matches"))
+    x, y = by_home.toDF("shingle", "a", "ca", "ma"), by_home.toDF("shingle", "b", "cb", "mb")
+    meeting = x.join(y, "shingle").where("a < b AND ca != cb").groupBy("a", "b")
+    meeting = meeting.agg(F.count(F.lit(1)).alias("met"), F.min(F.least("ma", "mb")).alias("least")).where("met >= least")
+    leaders_met = kept(compare(kept(meeting, "meeting"), sets), "leaders_met")
+
+    # Pairs of followers, or of one leader and a follower of the other, that could still link.
+    members = placed.select(F.col("home").alias("x"), "doc", "n", "in_home").distinct()
+    sizes = members.groupBy("x").agg(F.count(F.lit(1)).alias("members"))
+    apart = leaders_met.where("NOT linked").select(F.col("a").alias("x"), F.col("b").alias("y"), F.col("na").alias("nx"), F.col("nb").alias("ny"), "both")
+    either = apart.unionByName(apart.toDF("y", "x", "ny", "nx", "both"))
+    either = either.join(sizes, "x").join(sizes.toDF("y", "members_y"), "y").where("members > 1 AND (members_y = 1 OR x < y)")
+    a, b = members.toDF("x", "a", "na", "a_in_x"), members.toDF("y", "b", "nb", "b_in_y")
+    to_y = most_in_both(F.col("na"), F.col("a_in_x"), F.col("ny"), F.col("ny"), F.col("ny"), F.col("both"))
+    near_y = either.join(a, (either["x"] == a["x"]) & ((F.col("members_y") > 1) | enough(to_y, F.col("na"), F.col("ny")))).drop(a["x"])
+    at_most = F.least(
+        most_in_both(F.col("na"), F.col("a_in_x"), F.col("nb"), F.col("b_in_y"), F.col("ny"), F.col("both")),
+        most_in_both(F.col("nb"), F.col("b_in_y"), F.col("na"), F.col("a_in_x"), F.col("nx"), F.col("both")),
+    )
+    pairs = near_y.join(b, (near_y["y"] == b["y"]) & enough(at_most, F.col("na"), F.col("nb"))).select("a", "b").distinct()
+    last = compare(kept(pairs, "pairs"), sets)
+
+    links = [df.where("linked").select("a", "b") for df in (followers, leaders_met, last)]
+    grouped = components(links[0].unionByName(links[1]).unionByName(links[2]))
     found = rows.select("doc", F.col("n").alias("n_shingles")).join(grouped, "doc", "left")
     return found.select(F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
 
