@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselake.llm import decontaminate, mixing, near_duplicates, quality, token_counts, token_files, url_rules, warc
+from leaselake.llm import decontaminate, katz, mixing, near_duplicates, quality, token_counts, token_files, url_rules, warc
 from leaselake.session import work_folder
 from leaselake.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), work_folder(spark, "near-duplicates"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model of four fifths of them."""
+    return katz.score_documents(read_table(spark, folder, "documents"), work_folder(spark, "language-model"))
