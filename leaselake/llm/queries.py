@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselake.llm import decontaminate, katz, mixing, near_duplicates, quality, token_counts, token_files, url_rules, warc
+from leaselake.llm import decontaminate, katz, mixing, near_duplicates, quality, repeats, token_counts, token_files, url_rules, warc
 from leaselake.session import work_folder
 from leaselake.sources.tables import read_table
 
@@ -74,3 +74,8 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model of four fifths of them."""
     return katz.score_documents(read_table(spark, folder, "documents"), work_folder(spark, "language-model"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when text of earlier documents is cut from it."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), work_folder(spark, "repeats")).drop("kept")
