@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leaselake.context import RunContext
-from leaselake.contracts import ALL_TABLES, CONTRACTS, SOURCE_TABLES
+from leaselake.contracts import ALL_TABLES, CONTRACTS, LOG, SOURCE_TABLES
 from leaselake.functions.dates import validate_date_text
 from leaselake.functions.lineage import add_bronze_lineage, add_silver_lineage
 from leaselake.functions.text import digits_only, normalize_name
@@ -40,6 +41,15 @@ def _layers(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None)
     return Layers(read_tables(spark, tables_dir), ctx)
 
 
+def _has_log(spark: SparkSession, tables_dir: str) -> bool:
+    """Whether the optional operations log is among the tables."""
+    try:
+        read_table(spark, tables_dir, LOG.name)
+    except AnalysisException:
+        return False
+    return True
+
+
 def _lake(spark: SparkSession, purpose: str) -> Lake:
     return Lake(spark, work_folder(spark, purpose))
 
@@ -274,20 +284,23 @@ def silver_lease(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver reference tables (state, city, category, log) written by the
-    pass-through rule; the cities are returned."""
+    pass-through rule, the log if there is one; the cities are returned."""
     layers = _layers(spark, tables_dir)
     lake = _lake(spark, "silver-reference")
     lake.overwrite(layers.silver_state, SILVER, "rent_state")
     lake.overwrite(layers.silver_category, SILVER, "rent_category")
-    lake.overwrite(layers.silver_log, SILVER, "rent_log")
+    if _has_log(spark, tables_dir):
+        lake.overwrite(layers.silver_log, SILVER, "rent_log")
     return _written(lake, layers.silver_city, SILVER, "rent_city")
 
 
 def silver_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of a silver run, after a bronze run of all eight tables."""
+    """Status of a silver run, after a bronze run of the seven source tables
+    and, if there is one, the log."""
     lake = _lake(spark, "silver-layer")
     ctx = RunContext()
-    jobs.bronze_layer(lake, ctx, tables=ALL_TABLES, sources=read_tables(spark, tables_dir))
+    tables = ALL_TABLES if _has_log(spark, tables_dir) else SOURCE_TABLES
+    jobs.bronze_layer(lake, ctx, tables=tables, sources=read_tables(spark, tables_dir))
     return jobs.silver_layer(lake, ctx)
 
 
@@ -313,10 +326,10 @@ def fact_lease(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of a gold run, after bronze and silver runs."""
+    """Status of a gold run, after bronze and silver runs of the seven source tables."""
     lake = _lake(spark, "gold-layer")
     ctx = RunContext()
-    jobs.bronze_layer(lake, ctx, tables=ALL_TABLES, sources=read_tables(spark, tables_dir))
+    jobs.bronze_layer(lake, ctx, tables=SOURCE_TABLES, sources=read_tables(spark, tables_dir))
     jobs.silver_layer(lake, ctx)
     return jobs.gold_layer(lake, ctx)
 
@@ -411,22 +424,25 @@ def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.total_revenue(_layers(spark, tables_dir).fact_lease)
 
 
-def term_months_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean months from today to the term date, per month of that date."""
-    L = _layers(spark, tables_dir)
+def term_months_by_month(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Mean months from ``as_of`` (default: today) to the term date, per month of that date."""
+    L = _layers(spark, tables_dir, RunContext(as_of=as_of))
     return reports.term_months_by_month(L.fact_lease, L.ctx.as_of)
 
 
-def term_months_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean months from today to the term date over all dated leases."""
-    L = _layers(spark, tables_dir)
+def term_months_overall(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Mean months from ``as_of`` (default: today) to the term date over all dated leases."""
+    L = _layers(spark, tables_dir, RunContext(as_of=as_of))
     return reports.term_months_overall(L.fact_lease, L.ctx.as_of)
 
 
-def expiring_leases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Leases whose term date is today or later."""
-    L = _layers(spark, tables_dir)
-    return reports.expiring_leases(L.fact_lease, L.ctx.as_of)
+def expiring_leases(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, horizon_days: int | None = None
+) -> DataFrame:
+    """Leases whose term date is ``as_of`` (default: today) or later, and at
+    most ``horizon_days`` after it if given."""
+    L = _layers(spark, tables_dir, RunContext(as_of=as_of))
+    return reports.expiring_leases(L.fact_lease, L.ctx.as_of, horizon_days)
 
 
 def price_to_rent(spark: SparkSession, tables_dir: str) -> DataFrame:

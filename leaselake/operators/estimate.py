@@ -61,7 +61,7 @@ def fit_rent_model(training: DataFrame, reg_param: float = 0.01) -> PipelineMode
             StringIndexer(inputCol="city_key", outputCol="city_index", handleInvalid="keep"),
             OneHotEncoder(inputCols=["city_index"], outputCols=["city_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=["log_price_f", "log_area_f", "city_vec"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="log_rent", regParam=reg_param, elasticNetParam=0.0),
+            LinearRegression(featuresCol="features", labelCol="log_rent", solver="l-bfgs", regParam=reg_param, elasticNetParam=0.0),
         ]
     )
     return pipeline.fit(_features(rows, "log_rent"))

@@ -11,10 +11,7 @@ hash of the row (spreading those rows over every partition), with
 ``key IS NOT NULL`` as part of the join condition so a salted row can never
 match.
 
-Broadcasting is opt-in and checked: ``bounded_broadcast`` counts at most
-``max_rows + 1`` rows of the small side and falls back to an ordinary
-(shuffle) join when the bound is exceeded. Without it Spark decides from its
-own size estimates, and adaptive execution revises the choice with the real
+Nothing is broadcast by hand: Spark decides from its own size estimates, and adaptive execution revises the choice with the real
 shuffle sizes and splits skewed partitions.
 """
 
@@ -26,16 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check runs one small job that stops reading after ``max_rows + 1``
-    rows per partition.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _pick(right: DataFrame, right_key: str, columns: Mapping[str, str] | Sequence[str]):
     mapping = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
     tmp_key = f"__key_{right_key}"
@@ -50,7 +37,6 @@ def enrich(
     right_key: str,
     columns: Mapping[str, str] | Sequence[str],
     how: str = "left",
-    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Join ``left.left_key == right.right_key`` and add ``columns`` of the
     right side (a list, or a mapping ``right name -> output name``).
@@ -60,8 +46,6 @@ def enrich(
     as a primary key is; each left row then appears at most once.
     """
     picked, tmp_key = _pick(right, right_key, columns)
-    if broadcast_max_rows is not None:
-        picked = bounded_broadcast(picked, broadcast_max_rows)
     if how != "left":
         return left.join(picked, left[left_key] == picked[tmp_key], how).drop(tmp_key)
     salted = "__salted_" + left_key
@@ -78,7 +62,6 @@ def lookup(
     left_key: str,
     right_key: str,
     columns: Mapping[str, str] | Sequence[str],
-    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Inner ``enrich``: rows without a match drop out."""
-    return enrich(left, right, left_key, right_key, columns, "inner", broadcast_max_rows)
+    return enrich(left, right, left_key, right_key, columns, "inner")

@@ -95,8 +95,7 @@ class LayerJobError(RuntimeError):
 
 
 def _error_text(exc: BaseException) -> str:
-    text = f"{type(exc).__name__}: {exc}"
-    return text.splitlines()[0][:1000] if text else type(exc).__name__
+    return f"{type(exc).__name__}: {exc}"
 
 
 #: Tables of one layer written at the same time (independent Spark jobs
@@ -184,12 +183,12 @@ def bronze_one(
     ascii_only: bool = False,
 ) -> LoadCount:
     """Write one bronze table from its landing table (or ``raw``) and return
-    rows read and written, both counted during the write."""
+    rows read and written. The input is counted on its own: a count taken
+    during the write is missing when no row survives, and too high when a
+    task runs twice."""
     raw = lake.read(LANDING, spec.name) if raw is None else raw
-    read_obs = Observation(f"read_{spec.name}_{uuid.uuid4().hex[:8]}")
-    counted = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    rows_out = lake.overwrite(bronze_table(counted, spec, ctx, ascii_only), BRONZE, spec.name)
-    return LoadCount(ctx.batch_id, BRONZE, spec.name, int(read_obs.get["rows"]), rows_out)
+    rows_out = lake.overwrite(bronze_table(raw, spec, ctx, ascii_only), BRONZE, spec.name)
+    return LoadCount(ctx.batch_id, BRONZE, spec.name, raw.count(), rows_out)
 
 
 def bronze_layer(
@@ -439,7 +438,7 @@ def load_csv_to_database(
         if write_partitions:
             df = df.repartition(write_partitions)
         write_jdbc_table(df, target, spec.name, mode="overwrite", num_partitions=write_partitions)
-        return int(obs.get["rows"])
+        return int(obs.get.get("rows", 0))  # an empty table has no count
 
     return _run_tables(spark, "load_csv_to_database", [(s.name, lambda s=s: step(s)) for s in tables], raise_on_failure)
 

@@ -425,11 +425,6 @@ def approx_distinct_tenants_by_city(fact: DataFrame, dim_location: DataFrame) ->
     return agg.select("city_name", "state_name", F.hll_sketch_estimate("_sketch").alias("tenants"))
 
 
-def geo_leases(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Fact rows with a location in the dimension, plus its geography."""
-    return fact.join(dim_location.select(*GEO_COLUMNS), "location_id", "inner")
-
-
 def approx_median_amount_by_city(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Approximate median amount (an amount of one of the group's leases)
     and exact lease count per (city_name, state_name). A KLL quantile

@@ -9,13 +9,11 @@ refuses to). Audit records are the one append-only table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 LANDING, BRONZE, SILVER, GOLD, AUDIT = "landing", "bronze", "silver", "gold", "audit"
 
@@ -54,23 +52,21 @@ class Lake:
         sort_within: Sequence[str] = (),
     ) -> int:
         """Replace ``layer/table`` with ``df`` -- data and schema -- and
-        return the number of rows written, counted during the write itself
-        (``observe``), so the plan runs once.
+        return the number of rows written, counted in the new files (for
+        Parquet, from their footers), so the plan runs once.
 
         ``rebalance`` adds a rebalance hint so adaptive execution writes
         evenly sized files instead of many small ones. ``sort_within`` sorts
         each output partition (no shuffle), so Parquet row-group statistics
         on those columns let filtered reads skip row groups.
         """
-        observation = Observation(f"written_{layer}_{table}_{uuid.uuid4().hex[:8]}")
-        out = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        out = out.hint("rebalance") if rebalance else out
+        out = df.hint("rebalance") if rebalance else df
         out = out.sortWithinPartitions(*sort_within) if sort_within else out
         writer = out.write.format(self.fmt).mode("overwrite").options(**self.options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, table))
-        return int(observation.get["rows"])
+        return self.read(layer, table).count()
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         df.write.format(self.fmt).mode("append").options(**self.options).save(self.path(layer, table))

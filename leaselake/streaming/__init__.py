@@ -1,11 +1,10 @@
 """Structured Streaming jobs: incremental bronze ingestion and live counts.
 
 Both jobs keep exact de-duplication state with no watermark (a repeat or a
-late entry may arrive at any time). For large state, call
-``use_rocksdb_state_store(spark)`` before a query's *first* start: the state
-then lives in RocksDB on each executor's local disk, with its changes saved
-to the checkpoint location, instead of in executor memory. A checkpoint
-keeps the provider it was created with.
+late entry may arrive at any time). The state grows with the data, so it
+lives in RocksDB on each executor's local disk, not in executor memory, and
+its changes are saved to the checkpoint location. A checkpoint keeps the
+provider it was created with.
 """
 
 from __future__ import annotations

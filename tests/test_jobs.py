@@ -7,8 +7,10 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 from rental_rows import frame, worked_example
 
+from leaselake import entrypoints
 from leaselake.context import RunContext
 from leaselake.contracts import ALL_TABLES, LOG, SOURCE_TABLES
 from leaselake.plans import jobs
@@ -250,3 +252,54 @@ def test_fact_files_are_sorted_by_term_date(spark, scratch):
         assert present == sorted(present)
     plan = lake.read(GOLD, "fact_lease").where(F.col("term_date") >= F.lit(CTX.as_of))._jdf.queryExecution()
     assert "GreaterThanOrEqual(term_date" in plan.executedPlan().toString()
+
+
+def test_bronze_counts_when_no_row_survives(spark, scratch):
+    lake = Lake(spark, scratch)
+    sources = dict(worked_example(spark))
+    sources["rent_category"] = sources["rent_category"].limit(0)
+    people = sources["rent_person"]
+    sources["rent_person"] = people.select(*[F.lit(None).cast(t).alias(c) for c, t in people.dtypes])
+    jobs.bronze_layer(lake, CTX, sources=sources)
+    ratio = {r.table_name: tuple(r)[1:] for r in jobs.quality_ratio(lake, CTX.batch_id).collect()}
+    assert ratio["rent_category"] == (0, 0, None)
+    assert ratio["rent_person"] == (people.count(), 0, 0.0)
+
+
+def test_whole_error_is_kept():
+    text = "line one\n" + "x" * 3000
+
+    def fail():
+        raise ValueError(text)
+
+    assert jobs._try_one("t", fail).error == f"ValueError: {text}"
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch):
+    state = next(t for t in SOURCE_TABLES if t.name == "rent_state")
+    rows = spark.createDataFrame([("SP", 1, "São Paulo", "more")], "state_code string, state_id long, state_name string, extra string")
+    write_csv(rows, f"{scratch}/state")
+    found = read_csv(spark, f"{scratch}/state", state.schema)
+    assert found.columns == [*state.schema.names, "extra"]
+    assert found.first().asDict() == rows.first().asDict()
+    write_csv(rows.drop("state_name"), f"{scratch}/short")
+    with pytest.raises(ValueError, match="state_name"):
+        read_csv(spark, f"{scratch}/short", state.schema)
+
+
+def test_jobs_run_without_the_log(spark, scratch):
+    for name, df in worked_example(spark).items():
+        if name != LOG.name:
+            df.write.parquet(f"{scratch}/{name}.parquet")
+    assert {r.table_name: r.status for r in entrypoints.silver_layer(spark, scratch).collect()}[LOG.name] == "skipped"
+    assert entrypoints.silver_city(spark, scratch).count() > 0
+    assert {r.status for r in entrypoints.gold_layer(spark, scratch).collect()} == {"ok"}
+
+
+def test_term_reports_take_a_date(spark, scratch):
+    for name, df in worked_example(spark).items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    every = entrypoints.expiring_leases(spark, scratch, dt.date(1900, 1, 1)).first()[0]
+    assert every > entrypoints.expiring_leases(spark, scratch, dt.date(1900, 1, 1), horizon_days=1).first()[0] == 0
+    months = [entrypoints.term_months_overall(spark, scratch, dt.date(y, 1, 1)).first()[0] for y in (2020, 2021)]
+    assert months[0] - months[1] == pytest.approx(12)

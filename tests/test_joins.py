@@ -3,9 +3,10 @@ one-partition window over rows."""
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leaselake.operators.joins import bounded_broadcast, enrich, lookup
+from leaselake.operators.joins import enrich, lookup
 from leaselake.operators.ranking import dense_rank_desc
 
 
@@ -30,12 +31,10 @@ def test_salted_hash_never_matches(spark):
     assert enrich(left, right, "k", "key", ["value"]).first().value is None
 
 
-def test_inner_lookup_and_bounded_broadcast(spark):
+def test_inner_lookup(spark):
     left = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "id long, k long")
     right = spark.createDataFrame([(10, "a"), (20, "b")], "key long, value string")
-    assert sorted(r.value for r in lookup(left, right, "k", "key", ["value"], broadcast_max_rows=5).collect()) == ["a", "b"]
-    big = spark.range(100)
-    assert "ResolvedHint" not in bounded_broadcast(big, 10)._jdf.queryExecution().analyzed().toString()
+    assert sorted(r.value for r in lookup(left, right, "k", "key", ["value"]).collect()) == ["a", "b"]
 
 
 def test_dense_rank_on_distinct_values(spark):
@@ -56,3 +55,18 @@ def test_dense_rank_matches_python_across_ranges(spark):
     for partitions in (1, 3, 16):
         got = {r.id: r.ranking for r in dense_rank_desc(df, "n", partitions=partitions).collect()}
         assert got == {i: (null_rank if v is None else expected[v]) for i, v in enumerate(values)}
+
+
+def test_rank_does_not_depend_on_exchange_reuse(spark):
+    df = spark.range(300_000).select((F.col("id") * 7919 % 300_007 + 1).alias("v"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            ranked = dense_rank_desc(df, "v", "r", partitions=16)
+            later = F.lead("v").over(Window.partitionBy(F.floor(F.col("r") / 1000)).orderBy("r"))
+            found = ranked.select("v", "r", later.alias("next")).agg(
+                F.countDistinct("r"), F.min("r"), F.max("r"), F.count_if(F.col("next") >= F.col("v"))
+            )
+            assert tuple(found.first()) == (300_000, 1, 300_000, 0)
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")

@@ -40,7 +40,7 @@ def test_filters_and_pruning_reach_the_scan(spark, sf_small):
 def test_ranking_has_no_window_over_rows(spark, sf_small):
     df = q.broker_ranking(spark, sf_small)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "RepartitionByExpression [lease_count" in plan
+    assert "row_number() windowspecdefinition(_range" in plan
     assert "Aggregate [_range" in plan
     assert "dense_rank" not in plan
 
