@@ -20,11 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from leaselake.llm.storage import create, open_random
+from leaselake.llm.storage import create, exists, open_random, publish
 from leaselake.llm.texts import annotate, byte_table, free_name, groups, hashed_words, map_arrow, owners, utf8
 
 #: Words are runs of digits, letters and bytes beyond ASCII.
@@ -121,14 +122,16 @@ def store_benchmark(benchmark: DataFrame, folder: str, id_col: str = "item_id",
     kinds = pa.schema({"id": pa.string(), "text": pa.string()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uri = f"{folder}/benchmark/{uuid.uuid4().hex}.arrow"
-        with create(uri) as sink, pa.ipc.new_file(sink, kinds) as file:
+        made = f"{folder}/made/{uuid.uuid4().hex}.arrow"
+        with create(made) as sink, pa.ipc.new_file(sink, kinds) as file:
             for batch in batches:
                 file.write_batch(pa.RecordBatch.from_arrays([c.cast(pa.string()) for c in batch.columns], schema=kinds))
-        yield pa.RecordBatch.from_pydict({"uri": [uri]})
+        publish(made, names[TaskContext.get().partitionId()])
+        yield pa.RecordBatch.from_pydict({"done": [True]})
 
-    written = map_arrow(items.repartition(1 + size // BLOCK_BYTES), run, "uri string")
-    return [row.uri for row in written.collect()]
+    names = [f"{folder}/made/block-{i}.arrow" for i in range(1 + size // BLOCK_BYTES)]
+    map_arrow(items.repartition(len(names)), run, "done boolean").write.format("noop").mode("overwrite").save()
+    return [name for name in names if exists(name)]  # a part without items may have no file
 
 
 def match_benchmark(

@@ -139,7 +139,8 @@ def score_texts(docs: DataFrame, training: str, folder: str, id_col: str = "doc_
     vocabulary = Vocabulary(keys[order], np.where(order < paired, order, -1))
 
     pairs = kept(count_pairs(texts, vocabulary), "pairs")
-    of_count = dict(map(tuple, pairs.where(F.col("n") <= TRUSTED + 1).groupBy("n").count().collect()))
+    small = range(1, TRUSTED + 2)
+    of_count = dict(zip(small, pairs.agg(*[F.count_if(F.col("n") == r) for r in small]).first()))
     factor = F.get(F.array(*map(F.lit, discounts(of_count))), (F.col("n") - 1).cast("int"))
     whole = total + 0.5 * (distinct + 1)
     numbered = spark.createDataFrame(pa.table({"number": np.arange(paired), "c": n[:paired]}))

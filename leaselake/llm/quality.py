@@ -8,7 +8,7 @@ agree. A document is kept if, given its votes, it is more likely good.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from leaselake.llm.texts import SPACED, SpanHasher, annotate, free_name, groups, mix, owners, utf8, windows, word_spans
+from leaselake.llm.texts import SPACED, SpanHasher, annotate, free_name, groups, map_arrow, mix, owners, utf8, windows, word_spans
 
 TRAITS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -175,12 +175,22 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200, false_al
 
 
 def fit_rules(measured: DataFrame, traits: str, rules: Sequence[Rule] = RULES) -> VoteModel:
-    """Learn from the votes on every row. Only distinct rows of votes, at
-    most three to the power of the rules, come to the driver."""
+    """Learn from the votes on every row. One task sees the distinct rows of
+    votes, at most three to the power of the rules; the model comes back."""
     names = [f"vote{i}" for i in range(len(rules))]
-    votes = measured.select(*[r.vote(traits).alias(n) for n, r in zip(names, rules)]).groupBy(*names).count().collect()
-    table = np.array([list(row) for row in votes], np.int64).reshape(-1, len(rules) + 1)
-    return fit_votes(table[:, :-1], table[:, -1])
+    votes = measured.select(*[r.vote(traits).alias(n) for n, r in zip(names, rules)]).groupBy(*names).count()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [np.stack([c.to_numpy() for c in batch.columns], 1) for batch in batches if batch.num_rows]
+        if rows:
+            table = np.concatenate(rows)
+            model = fit_votes(table[:, :-1], table[:, -1])
+            yield pa.RecordBatch.from_pydict({"prior": [model.prior], "weights": [list(map(list, model.weights))]})
+
+    model = map_arrow(votes.coalesce(1), run, "prior double, weights array<array<double>>").first()
+    if model is None:  # no documents
+        return fit_votes(np.zeros((0, len(rules)), np.int64), np.zeros(0, np.int64))
+    return VoteModel(model.prior, tuple(map(tuple, model.weights)))
 
 
 def base_failed(traits: str) -> Column:

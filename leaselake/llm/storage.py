@@ -24,6 +24,18 @@ def create(uri: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None)
 
 
+def publish(made: str, name: str) -> None:
+    """Give the finished file ``made`` its final name; of several attempts at
+    the same file, the last one stays."""
+    system, path = _resolve(made)
+    system.move(path, _resolve(name)[1])
+
+
+def exists(uri: str) -> bool:
+    system, path = _resolve(uri)
+    return system.get_file_info(path).type == fs.FileType.File
+
+
 def open_random(uri: str) -> pa.NativeFile:
     """A file for reads at any position; a local file is mapped into memory."""
     system, path = _resolve(uri)
