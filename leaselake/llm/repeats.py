@@ -7,8 +7,9 @@ looked at together.
 
 There, the stretches are cut into shards, each with its own Burrows-Wheeler
 transform. The transforms are merged by refining their interleave: each pass
-sorts the merged suffixes by one more leading byte, using only the bytes that
-the transforms hold. After ``LENGTH`` passes, suffixes that are still
+sorts the merged suffixes by their next leading bytes, using only those that
+the transforms hold. They hold two bytes for each suffix, so a pass sorts by
+two more bytes; after ``LENGTH / 2`` passes, suffixes that are still
 together start with the same string, and the smallest document among them is
 where that string was first.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from leaselake.llm.texts import SpanHasher, groups, map_arrow, utf8
 
-#: Bytes of a string that counts as repeated.
+#: Bytes of a string that counts as repeated, an even number.
 LENGTH = 50
 #: Bytes of an anchor, and the number of places it can have in such a string.
 ANCHOR, PLACES = 19, 32
@@ -59,8 +60,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 class Shard:
     """The Burrows-Wheeler transform of some texts, given in ascending order,
-    and where each of its suffixes lies. A text ends with a 0; its bytes are
-    raised by 1, which UTF-8 has room for."""
+    and where each of its suffixes lies. It has the two bytes before each
+    suffix; before its start, a text goes on from its end. A text ends with a
+    0; its bytes are raised by 1, which UTF-8 has room for."""
 
     def __init__(self, texts: list[bytes], first: int):
         sizes = np.array([len(t) + 1 for t in texts])
@@ -71,11 +73,13 @@ class Shard:
         self.text = np.repeat(np.arange(len(texts)), sizes)
         self.offset = np.arange(len(flat)) - (ends - sizes)[self.text]
         width = int(sizes.max())
-        padded = np.append(flat, np.zeros(width, np.uint8))
-        rows = np.lib.stride_tricks.sliding_window_view(padded, width)[: len(flat)]
-        left = (sizes[self.text] - self.offset)[:, None]
-        order = np.argsort(np.where(np.arange(width) < left, rows, 0).astype(np.uint8).view(f"S{width}").ravel(), kind="stable")
-        self.bytes = np.where(self.offset[order] == 0, 0, flat[order - 1]).astype(np.uint8)
+        place = np.arange(len(flat)) + self.text * width
+        spaced = np.zeros(len(flat) + len(texts) * width, np.uint8)
+        spaced[place] = flat
+        suffixes = np.lib.stride_tricks.sliding_window_view(spaced, width)[place]
+        order = np.argsort(suffixes.view(f"S{width}").ravel(), kind="stable")
+        last = np.where(self.offset == 0, ends[self.text], np.arange(len(flat))) - 1
+        self.bytes = (flat[last[last]].astype(np.uint16) << 8 | flat[last])[order]
         self.text, self.offset = self.text[order] + first, self.offset[order]
 
 
@@ -84,13 +88,14 @@ def merge(shards: list[Shard], length: int) -> np.ndarray:
     of the interval of suffixes with the same first ``length`` bytes."""
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.bytes) for s in shards])
     held = np.concatenate([s.bytes for s in shards])
-    interval = np.zeros(len(held), np.int64)
+    interval = np.zeros(len(held), np.int32)
     before = np.empty_like(held)
-    for _ in range(length):
+    for _ in range(length // 2):
         before[np.argsort(source, kind="stable")] = held
         order = np.argsort(before, kind="stable")
         source, sorted_, last = source[order], before[order], interval[order]
-        interval = np.append(0, np.cumsum((sorted_[1:] != sorted_[:-1]) | (last[1:] != last[:-1])))
+        interval[0] = 0
+        np.cumsum((sorted_[1:] != sorted_[:-1]) | (last[1:] != last[:-1]), out=interval[1:])
     return interval[np.argsort(source, kind="stable")]
 
 
