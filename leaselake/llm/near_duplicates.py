@@ -39,6 +39,9 @@ SIMILARITY = 75
 COMMON_IN = 2000
 #: How often a shingle that is not common is expected in another document.
 RARE_MATCHES = 0.02
+#: Shingles on either side of a block of pairs that are compared together, and
+#: what a set counts for besides its shingles.
+BLOCK, PER_SET = 1 << 17, 100
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -152,7 +155,43 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return found.withColumn("linked", enough(F.col("both"), F.col("na"), F.col("nb")))
 
 
-def enough(both: Column, na: Column, nb: Column) -> Column:
+def links_in_blocks(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a`` from the group ``x``, ``b``, and their sizes
+    ``na`` and ``nb``) that link. Many have an ``a`` or a ``b`` in common, so
+    the pairs of a group are cut into blocks of bounded size, and a set is sent
+    once to each block that needs it instead of once for each pair."""
+
+    def dealt(doc: str, n: str, into: str) -> DataFrame:
+        held = pairs.select("x", doc, n).distinct().groupBy("x")
+        return held.agg(F.ceil(F.sum(F.col(n) + PER_SET) / BLOCK).alias(into))
+
+    blocks = pairs.join(dealt("a", "na", "i"), "x").join(dealt("b", "nb", "j"), "x")
+    blocks = blocks.select("x", F.expr("pmod(xxhash64(a), i)").alias("i"), F.expr("pmod(xxhash64(b), j)").alias("j"), "a", "b")
+    left = blocks.groupBy("x", "i", "j", F.col("a").alias("doc")).agg(F.collect_set("b").alias("partners"))
+    right = blocks.select("x", "i", "j", F.col("b").alias("doc"), F.lit(None).cast("array<long>").alias("partners")).distinct()
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        docs, partners = block["doc"].to_numpy(), block["partners"].to_pylist()
+        shingles = [s.values.to_numpy() for s in block["shingles"]]
+        others = [k for k, p in enumerate(partners) if p is None]
+        sizes = np.array([len(shingles[k]) for k in others])
+        known, codes = np.unique(np.concatenate([shingles[k] for k in others]), return_inverse=True)
+        starts, linked = np.cumsum(sizes) - sizes, []
+        for k, wanted in enumerate(partners):
+            if wanted is not None:
+                at = np.minimum(np.searchsorted(known, shingles[k]), len(known) - 1)
+                held = np.zeros(len(known), bool)
+                held[at[known[at] == shingles[k]]] = True
+                both = np.add.reduceat(held[codes], starts, dtype=np.int64)
+                link = enough(both, len(shingles[k]), sizes) & np.isin(docs[others], wanted)
+                linked += [(docs[k], b) for b in docs[others][link]]
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*linked)] or [pa.array([], pa.int64())] * 2, names=["a", "b"])
+
+    return left.unionByName(right).join(sets, "doc").groupBy("x", "i", "j").applyInArrow(run, "a long, b long")
+
+
+def enough(both: Column | np.ndarray, na: Column | int, nb: Column | np.ndarray) -> Column | np.ndarray:
     """Whether sets of these sizes link with so many shingles in both."""
     return both * 100 >= (na + nb - both) * SIMILARITY
 
@@ -177,6 +216,19 @@ def able_to_link(shared: DataFrame, signed: DataFrame) -> DataFrame:
     return counted.join(least, "size").where("count >= least").select("doc").distinct()
 
 
+def with_reach(placed: DataFrame, signed: DataFrame) -> DataFrame:
+    """``placed`` (a row for each prefix shingle that a document shares with
+    other components) with the ``reach`` of the document: the size of the
+    largest set there that it can link with. Prefix shingles that nobody there
+    has cannot be in both sets. Documents that reach no set are left out."""
+    prefixes = signed.where("matches > 0").select("doc", (F.size("rare") + F.size("common")).alias("prefix"))
+    counted = placed.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("met")).join(prefixes, "doc")
+    in_both = F.col("n") - F.col("prefix") + F.col("met")
+    reach = F.floor(in_both * (100 + SIMILARITY) / SIMILARITY) - F.col("n")
+    reaching = counted.select("doc", "n", reach.alias("reach")).where(F.col("reach") * 100 >= F.col("n") * SIMILARITY)
+    return placed.join(reaching.select("doc", "reach"), "doc")
+
+
 def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -234,30 +286,32 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
     )
     several = placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     placed = kept(placed.join(several.select("shingle"), "shingle", "left_semi"), "placed")
-    by_home = placed.groupBy("shingle", "home", "component").agg(F.min("matches").alias("matches"))
-    x, y = by_home.toDF("shingle", "a", "ca", "ma"), by_home.toDF("shingle", "b", "cb", "mb")
-    meeting = x.join(y, "shingle").where("a < b AND ca != cb").groupBy("a", "b")
+    placed = kept(with_reach(placed, named), "reaching")
+    by_home = placed.groupBy("shingle", "home", "component")
+    by_home = by_home.agg(F.min("matches").alias("matches"), F.min("n").alias("smallest"), F.max("reach").alias("reach"))
+    x, y = by_home.toDF("shingle", "a", "ca", "ma", "na", "ra"), by_home.toDF("shingle", "b", "cb", "mb", "nb", "rb")
+    meeting = x.join(y, "shingle").where("a < b AND ca != cb AND na <= rb AND nb <= ra").groupBy("a", "b")
     meeting = meeting.agg(F.count(F.lit(1)).alias("met"), F.min(F.least("ma", "mb")).alias("least")).where("met >= least")
     leaders_met = kept(compare(kept(meeting, "meeting"), sets), "leaders_met")
 
     # Pairs of followers, or of one leader and a follower of the other, that could still link.
-    members = placed.select(F.col("home").alias("x"), "doc", "n", "in_home").distinct()
-    sizes = members.groupBy("x").agg(F.count(F.lit(1)).alias("members"))
+    members = placed.select(F.col("home").alias("x"), "doc", "n", "in_home", "reach").distinct()
+    sizes = members.groupBy("x").agg(F.count_if(F.col("doc") != F.col("x")).alias("led"))
     apart = leaders_met.where("NOT linked").select(F.col("a").alias("x"), F.col("b").alias("y"), F.col("na").alias("nx"), F.col("nb").alias("ny"), "both")
     either = apart.unionByName(apart.toDF("y", "x", "ny", "nx", "both"))
-    either = either.join(sizes, "x").join(sizes.toDF("y", "members_y"), "y").where("members > 1 AND (members_y = 1 OR x < y)")
-    a, b = members.toDF("x", "a", "na", "a_in_x"), members.toDF("y", "b", "nb", "b_in_y")
+    either = either.join(sizes, "x").join(sizes.toDF("y", "led_y"), "y").where("led > 0 AND (led_y = 0 OR x < y)")
+    a, b = members.toDF("x", "a", "na", "a_in_x", "ra"), members.toDF("y", "b", "nb", "b_in_y", "rb")
     to_y = most_in_both(F.col("na"), F.col("a_in_x"), F.col("ny"), F.col("ny"), F.col("ny"), F.col("both"))
-    near_y = either.join(a, (either["x"] == a["x"]) & ((F.col("members_y") > 1) | enough(to_y, F.col("na"), F.col("ny")))).drop(a["x"])
+    near_y = either.join(a, (either["x"] == a["x"]) & ((F.col("led_y") > 0) | enough(to_y, F.col("na"), F.col("ny")))).drop(a["x"])
     at_most = F.least(
         most_in_both(F.col("na"), F.col("a_in_x"), F.col("nb"), F.col("b_in_y"), F.col("ny"), F.col("both")),
         most_in_both(F.col("nb"), F.col("b_in_y"), F.col("na"), F.col("a_in_x"), F.col("nx"), F.col("both")),
     )
-    pairs = near_y.join(b, (near_y["y"] == b["y"]) & enough(at_most, F.col("na"), F.col("nb"))).select("a", "b").distinct()
-    last = compare(kept(pairs, "pairs"), sets)
+    within = (F.col("na") <= F.col("rb")) & (F.col("nb") <= F.col("ra"))
+    pairs = near_y.join(b, (near_y["y"] == b["y"]) & within & enough(at_most, F.col("na"), F.col("nb"))).select("x", "a", "na", "b", "nb")
 
-    links = [df.where("linked").select("a", "b") for df in (followers, leaders_met, last)]
-    grouped = components(links[0].unionByName(links[1]).unionByName(links[2]))
+    links = followers.select("a", "b").unionByName(leaders_met.where("linked").select("a", "b"))
+    grouped = components(links.unionByName(links_in_blocks(kept(pairs, "pairs"), sets)))
     found = rows.select("doc", F.col("n").alias("n_shingles")).join(grouped, "doc", "left")
     return found.select(F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
 

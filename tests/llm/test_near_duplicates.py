@@ -8,6 +8,7 @@ import re
 import pytest
 from corpus_rows import odd_documents, pairs, sentence
 
+from leaselake.llm import near_duplicates
 from leaselake.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
 
 
@@ -61,6 +62,19 @@ def test_groups_equal_all_pairs(spark, scratch, seed):
     assert sorted(map(tuple, found.collect()), key=order) == wanted
 
 
+def test_near_misses_of_a_large_group(spark, scratch, monkeypatch):
+    """Made-up edits of one text, from copies to texts too far from it to link,
+    some of which link with each other or with other followers only."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2000)
+    rng = random.Random(3)
+    base = sentence(rng, 110, 3000)
+    texts = [edited(rng, base, rng.uniform(0, 0.12)) for _ in range(160)]
+    texts += [edited(rng, t, 0.02) for t in rng.sample(texts, 40)] + [t + " " + sentence(rng, 12, 3000) for t in rng.sample(texts, 40)]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert pairs(near_duplicate_groups(docs, scratch)) == sorted(expected(list(enumerate(texts))))
+
+
 def test_one_of_each_group_stays(spark, scratch):
     text = "a b c d e f g h i j k l m n o p q r s t u v w x y z " * 3
     rows = [(3, text), (1, text), (1, text), (2, text + "end"), (7, None), (8, None), (None, text), (9, "apart")]
