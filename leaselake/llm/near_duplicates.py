@@ -11,10 +11,9 @@ Only groups are asked for, so groups of copies are never expanded to pairs:
 1. equal sets form a class, and only some documents of it go on;
 2. each document is compared with the leader it shares most of its prefix
    with; where they link, it belongs to that leader;
-3. leaders of groups that share enough prefix shingles are compared. How much
-   each has in common with the other, and with its followers, bounds what two
-   followers can have in common, which rules out most links between them; the
-   remaining pairs are compared one by one, so no link is lost.
+3. leaders of groups that share enough prefix shingles are compared. Where they
+   do not link, what they have in common bounds what their followers can; the
+   followers that could still link are compared in blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ SIMILARITY = 75
 COMMON_IN = 2000
 #: How often a shingle that is not common is expected in another document.
 RARE_MATCHES = 0.02
-#: Shingles on either side of a block of pairs that are compared together, and
+#: Shingles on either side of a block of sets that are compared together, and
 #: what a set counts for besides its shingles.
 BLOCK, PER_SET = 1 << 17, 100
 
@@ -155,40 +154,37 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return found.withColumn("linked", enough(F.col("both"), F.col("na"), F.col("nb")))
 
 
-def links_in_blocks(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a`` from the group ``x``, ``b``, and their sizes
-    ``na`` and ``nb``) that link. Many have an ``a`` or a ``b`` in common, so
-    the pairs of a group are cut into blocks of bounded size, and a set is sent
-    once to each block that needs it instead of once for each pair."""
-
-    def dealt(doc: str, n: str, into: str) -> DataFrame:
-        held = pairs.select("x", doc, n).distinct().groupBy("x")
-        return held.agg(F.ceil(F.sum(F.col(n) + PER_SET) / BLOCK).alias(into))
-
-    blocks = pairs.join(dealt("a", "na", "i"), "x").join(dealt("b", "nb", "j"), "x")
-    blocks = blocks.select("x", F.expr("pmod(xxhash64(a), i)").alias("i"), F.expr("pmod(xxhash64(b), j)").alias("j"), "a", "b")
-    left = blocks.groupBy("x", "i", "j", F.col("a").alias("doc")).agg(F.collect_set("b").alias("partners"))
-    right = blocks.select("x", "i", "j", F.col("b").alias("doc"), F.lit(None).cast("array<long>").alias("partners")).distinct()
+def links_in_blocks(near: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """For documents ``near`` a group ``x``, a link (``a``, ``b``) to one of its
+    ``members``, if there is any. Both sides are cut into parts of bounded
+    size, and each two parts are compared in a block of their own, so a set is
+    sent once for each part of the other side and pairs are never listed."""
+    parts = lambda into: F.ceil(F.sum(F.col("n") + PER_SET) / BLOCK).alias(into)
+    cuts = near.groupBy("x").agg(parts("columns")).join(members.groupBy("x").agg(parts("rows")), "x")
+    part = lambda of: F.pmod(F.xxhash64("doc"), of)
+    each = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+    ours = members.join(cuts, "x").select("x", part("rows").alias("i"), each("columns").alias("j"), "doc", F.lit(True).alias("ours"))
+    theirs = near.join(cuts, "x").select("x", each("rows").alias("i"), part("columns").alias("j"), "doc", F.lit(False).alias("ours"))
 
     def run(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        docs, partners = block["doc"].to_numpy(), block["partners"].to_pylist()
+        docs, ours = block["doc"].to_numpy(), block["ours"].to_numpy()
         shingles = [s.values.to_numpy() for s in block["shingles"]]
-        others = [k for k, p in enumerate(partners) if p is None]
-        sizes = np.array([len(shingles[k]) for k in others])
-        known, codes = np.unique(np.concatenate([shingles[k] for k in others]), return_inverse=True)
-        starts, linked = np.cumsum(sizes) - sizes, []
-        for k, wanted in enumerate(partners):
-            if wanted is not None:
+        left, right = np.flatnonzero(ours), np.flatnonzero(~ours)
+        partner, linked = np.zeros(len(right), np.int64), np.zeros(len(right), bool)
+        if len(left) and len(right):
+            sizes = np.array([len(shingles[k]) for k in right])
+            known, codes = np.unique(np.concatenate([shingles[k] for k in right]), return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
+            for k in left:
                 at = np.minimum(np.searchsorted(known, shingles[k]), len(known) - 1)
                 held = np.zeros(len(known), bool)
                 held[at[known[at] == shingles[k]]] = True
-                both = np.add.reduceat(held[codes], starts, dtype=np.int64)
-                link = enough(both, len(shingles[k]), sizes) & np.isin(docs[others], wanted)
-                linked += [(docs[k], b) for b in docs[others][link]]
-        return pa.table([pa.array(c, pa.int64()) for c in zip(*linked)] or [pa.array([], pa.int64())] * 2, names=["a", "b"])
+                link = enough(np.add.reduceat(held[codes], starts, dtype=np.int64), len(shingles[k]), sizes)
+                partner[link] = docs[k]
+                linked |= link
+        return pa.table({"a": partner[linked], "b": docs[right][linked]})
 
-    return left.unionByName(right).join(sets, "doc").groupBy("x", "i", "j").applyInArrow(run, "a long, b long")
+    return ours.unionByName(theirs).join(sets, "doc").groupBy("x", "i", "j").applyInArrow(run, "a long, b long")
 
 
 def enough(both: Column | np.ndarray, na: Column | int, nb: Column | np.ndarray) -> Column | np.ndarray:
@@ -196,15 +192,6 @@ def enough(both: Column | np.ndarray, na: Column | int, nb: Column | np.ndarray)
     return both * 100 >= (na + nb - both) * SIMILARITY
 
 
-def most_in_both(na: Column, a_in_x: Column, nb: Column, b_in_y: Column, ny: Column, x_in_y: Column) -> Column:
-    """The most that ``a`` and ``b`` can have in common, given what ``a`` has
-    in common with its leader ``x``, ``b`` with its leader ``y``, and these
-    with each other: what both have in ``x``, and what both have outside."""
-    most_in_x = F.least(nb, x_in_y + nb - b_in_y)
-    least_in_x = F.greatest(F.lit(0), b_in_y + x_in_y - ny)
-    return F.least(a_in_x, most_in_x) + F.least(na - a_in_x, nb - least_in_x)
-
-
 def able_to_link(shared: DataFrame, signed: DataFrame) -> DataFrame:
     """Ids of documents that share as many prefix shingles as a link to some
     document of a fitting size takes at least."""
@@ -294,24 +281,21 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
     meeting = meeting.agg(F.count(F.lit(1)).alias("met"), F.min(F.least("ma", "mb")).alias("least")).where("met >= least")
     leaders_met = kept(compare(kept(meeting, "meeting"), sets), "leaders_met")
 
-    # Pairs of followers, or of one leader and a follower of the other, that could still link.
+    # Members of y that could link with some member of x, though the leaders do not.
     members = placed.select(F.col("home").alias("x"), "doc", "n", "in_home", "reach").distinct()
-    sizes = members.groupBy("x").agg(F.count_if(F.col("doc") != F.col("x")).alias("led"))
-    apart = leaders_met.where("NOT linked").select(F.col("a").alias("x"), F.col("b").alias("y"), F.col("na").alias("nx"), F.col("nb").alias("ny"), "both")
-    either = apart.unionByName(apart.toDF("y", "x", "ny", "nx", "both"))
-    either = either.join(sizes, "x").join(sizes.toDF("y", "led_y"), "y").where("led > 0 AND (led_y = 0 OR x < y)")
-    a, b = members.toDF("x", "a", "na", "a_in_x", "ra"), members.toDF("y", "b", "nb", "b_in_y", "rb")
-    to_y = most_in_both(F.col("na"), F.col("a_in_x"), F.col("ny"), F.col("ny"), F.col("ny"), F.col("both"))
-    near_y = either.join(a, (either["x"] == a["x"]) & ((F.col("led_y") > 0) | enough(to_y, F.col("na"), F.col("ny")))).drop(a["x"])
-    at_most = F.least(
-        most_in_both(F.col("na"), F.col("a_in_x"), F.col("nb"), F.col("b_in_y"), F.col("ny"), F.col("both")),
-        most_in_both(F.col("nb"), F.col("b_in_y"), F.col("na"), F.col("a_in_x"), F.col("nx"), F.col("both")),
+    about = members.groupBy("x").agg(
+        F.count_if(F.col("doc") != F.col("x")).alias("led"), F.min("n").alias("smallest"),
+        F.max("reach").alias("farthest"), F.max(F.col("n") - F.col("in_home")).alias("outside"),
     )
-    within = (F.col("na") <= F.col("rb")) & (F.col("nb") <= F.col("ra"))
-    pairs = near_y.join(b, (near_y["y"] == b["y"]) & within & enough(at_most, F.col("na"), F.col("nb"))).select("x", "a", "na", "b", "nb")
+    apart = leaders_met.where("NOT linked").select(F.col("a").alias("x"), F.col("b").alias("y"), "both")
+    either = apart.unionByName(apart.toDF("y", "x", "both")).join(about, "x")
+    either = either.join(about.select(F.col("x").alias("y"), F.col("led").alias("led_y")), "y").where("led > 0 AND (led_y = 0 OR x < y)")
+    near = either.join(members.withColumnRenamed("x", "y"), "y").where("smallest <= reach AND n <= farthest")
+    most_in_x = F.least(F.col("n"), F.col("both") + F.col("n") - F.col("in_home"))
+    near = kept(near.where(enough(most_in_x + F.col("outside"), F.col("smallest"), F.col("n"))).select("x", "doc", "n"), "near")
 
     links = followers.select("a", "b").unionByName(leaders_met.where("linked").select("a", "b"))
-    grouped = components(links.unionByName(links_in_blocks(kept(pairs, "pairs"), sets)))
+    grouped = components(links.unionByName(kept(links_in_blocks(near, members, sets), "links")))
     found = rows.select("doc", F.col("n").alias("n_shingles")).join(grouped, "doc", "left")
     return found.select(F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
 
