@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaselake.llm.texts import SpanHasher, groups, map_arrow, utf8
+from leaselake.llm.texts import SpanHasher, groups, map_arrow, mix, utf8
 
 #: Bytes of a string that counts as repeated, an even number.
 LENGTH = 50
@@ -35,6 +36,11 @@ STRETCH = 32
 #: Bytes of stretches that are merged at once.
 MERGED_BYTES = 1 << 20
 SHARDS = 8
+#: Documents are cut into stretches in groups of about this many bytes, which
+#: stay in a processor's cache.
+GROUP_BYTES = 1 << 16
+#: Bytes of text whose anchors make a bucket, and of stretches sent at once.
+BUCKET_BYTES, SENT_BYTES = 1 << 22, 1 << 25
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,31 +125,76 @@ def first_documents(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return np.split(found, ends[:-1])
 
 
+def lists(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.ListArray]]:
+    """The distinct ``keys``, in ascending order, and the values of each column that go with each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    bounds = pa.array(np.append(starts, len(keys)).astype(np.int32))
+    return keys[starts], [pa.ListArray.from_arrays(bounds, pa.array(c[order])) for c in columns]
+
+
 def shared_anchors(docs: DataFrame) -> DataFrame:
-    """``doc`` and the ``anchors`` it shares with others. A batch of documents
-    sends each anchor once, however many of them have it."""
+    """``doc`` and the ``anchors`` it shares with others.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Anchors that several documents of a batch have are known to be shared.
+    To find the others, a batch sends each of its anchors once, with one
+    document, so a bucket of anchors has no more of one than there are batches.
+    """
+    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            anchors, owners = [], []
-            for first, _, data, offsets in groups(*utf8(batch.column(1))):
+            anchors, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for first, _, data, offsets in groups(*utf8(batch.column(1)), GROUP_BYTES):
                 found, starts, _ = stretches(data, offsets)
                 anchors.append(found.view(np.int64))
                 owners.append(ids[first + np.searchsorted(offsets, starts, "right") - 1])
-            anchors, owners = (np.concatenate(a or [np.zeros(0, np.int64)]) for a in (anchors, owners))
-            order = np.lexsort([owners, anchors])
+            anchors, owners = np.concatenate(anchors), np.concatenate(owners)
+            order = np.lexsort([anchors, owners])
             anchors, owners = anchors[order], owners[order]
-            new = np.append(True, (np.diff(anchors) != 0) | (np.diff(owners) != 0))[: len(anchors)]
+            new = np.append(True, (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1]))[: len(anchors)]
             anchors, owners = anchors[new], owners[new]
-            starts = np.flatnonzero(np.append(True, np.diff(anchors) != 0)[: len(anchors)])
-            lists = pa.ListArray.from_arrays(np.append(starts, len(anchors)).astype(np.int32), pa.array(owners, pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(anchors[starts]), lists], names=["anchor", "docs"])
+            _, one, which, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+            one, several = np.sort(one), counts[which] > 1
+            for known, a, d, spread in ((False, anchors[one], owners[one], anchors[one]), (True, anchors[several], owners[several], owners[several])):
+                keys, columns = lists(spread % buckets, a, d)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), known)), *columns], names=["bucket", "known", "anchors", "docs"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def by_document(anchors: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+            keys, columns = lists(owners, anchors)
+            return pa.RecordBatch.from_arrays([pa.array(keys), *columns], names=["doc", "anchors"])
+
+        def compared(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            anchors, owners = (np.concatenate(c) for c in zip(*held))
+            order = np.argsort(anchors)
+            anchors, owners = anchors[order], owners[order]
+            starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+            several = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
+            shared = np.repeat(several, np.diff(np.append(starts, len(anchors))))
+            return by_document(anchors[shared], owners[shared])
 
-    found = map_arrow(docs, run, "anchor long, docs array<long>")
-    each = Window.partitionBy("anchor")
-    found = found.select("*", F.min(F.get("docs", F.lit(0))).over(each).alias("lo"), F.max(F.element_at("docs", -1)).over(each).alias("hi"))
-    return found.where("lo < hi").select("anchor", F.explode("docs").alias("doc")).groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
+        held, bucket = [], None
+        for batch in batches:
+            for row, (at, known) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                pair = tuple(batch.column(c)[row].values.to_numpy() for c in (2, 3))
+                if known:
+                    yield by_document(*pair)
+                    continue
+                if at != bucket and held:
+                    yield compared(held)
+                    held = []
+                bucket = at
+                held.append(pair)
+        if held:
+            yield compared(held)
+
+    sent = map_arrow(docs, send, "bucket long, known boolean, anchors array<long>, docs array<long>")
+    found = map_arrow(sent.repartition("bucket").sortWithinPartitions("bucket"), find, "doc long, anchors array<long>")
+    return found.groupBy("doc").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
 
 
 def shared_stretches(docs: DataFrame) -> DataFrame:
@@ -151,68 +202,107 @@ def shared_stretches(docs: DataFrame) -> DataFrame:
     of the document's shared anchors: ``anchor``, ``stretch``, and the
     documents and places it has in one batch."""
 
+    def distinct(parts: list[tuple]) -> pa.RecordBatch:
+        anchors, owners, places = (np.concatenate(c) for c in list(zip(*parts))[:3])
+        codes = pa.concat_arrays([p[3] for p in parts]).dictionary_encode()
+        _, columns = lists(codes.indices.to_numpy(), owners, places)
+        anchor = np.empty(len(codes.dictionary), np.int64)
+        anchor[codes.indices.to_numpy()] = anchors
+        return pa.RecordBatch.from_arrays([pa.array(anchor), codes.dictionary, *columns], names=["anchor", "stretch", "docs", "places"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted, found = batch.column(0).to_numpy(), batch.column(2), {}
-            for first, last, data, offsets in groups(*utf8(batch.column(1))):
+            ids, parts, size = batch.column(0).to_numpy(), [], 0
+            for first, last, data, offsets in groups(*utf8(batch.column(1)), GROUP_BYTES):
                 anchors, starts, counts = stretches(data, offsets)
                 owner = np.searchsorted(offsets, starts, "right") - 1
-                bounds, plain = np.searchsorted(owner, np.arange(last - first + 1)), data.tobytes()
-                for k in range(last - first):
-                    part = slice(bounds[k], bounds[k + 1])
-                    shared = np.isin(anchors[part].view(np.int64), wanted[first + k].values.to_numpy())
-                    for a, s, n in zip(*(x[part][shared].tolist() for x in (anchors.view(np.int64), starts, counts))):
-                        places = found.setdefault((a, plain[s : s + n + LENGTH - 1]), ([], []))
-                        places[0].append(int(ids[first + k]))
-                        places[1].append(s - int(offsets[k]))
-            keys, places = list(found), list(found.values())
-            columns = [[k[0] for k in keys], [k[1] for k in keys], [p[0] for p in places], [p[1] for p in places]]
-            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "stretch", "docs", "places"])
+                wanted = batch.column(2).slice(first, last - first)
+                wanted_by = np.repeat(np.arange(last - first), wanted.value_lengths().to_numpy())
+                # Another document's anchor would do no harm here.
+                shared = np.isin(mix(anchors) + owner.view(np.uint64), mix(wanted.flatten().to_numpy().view(np.uint64)) + wanted_by.view(np.uint64))
+                starts, owner, sizes = starts[shared], owner[shared], counts[shared] + LENGTH - 1
+                ends = np.cumsum(sizes)
+                text = data[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)]
+                bounds = np.append(0, ends).astype(np.int32)
+                cut = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+                parts.append((anchors[shared].view(np.int64), ids[first + owner], starts - offsets[owner], cut))
+                size += len(text)
+                if size > SENT_BYTES:
+                    yield distinct(parts)
+                    parts, size = [], 0
+            if parts:
+                yield distinct(parts)
 
     return map_arrow(docs, run, "anchor long, stretch binary, docs array<long>, places array<long>")
 
 
+def spans_of(found: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Document, start and stop of repeated text in the stretches ``found``,
+    which are all that have their anchors."""
+    found = found.combine_chunks()
+    codes = found["stretch"].chunk(0).dictionary_encode()
+    texts, code = codes.dictionary, codes.indices.to_numpy()
+    held = found["docs"].chunk(0)
+    docs, places = held.flatten().to_numpy(), found["places"].chunk(0).flatten().to_numpy()
+    text = np.repeat(code, held.value_lengths().to_numpy())
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, text, docs)
+    strings = pc.binary_length(texts).to_numpy().astype(np.int64) - LENGTH + 1
+    anchor = np.empty(len(texts), np.int64)
+    anchor[code] = found["anchor"].to_numpy()
+    _, which, counts = np.unique(anchor, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(counts[which] > 1)
+
+    # The first document of each string, text by text; alone with its anchor, a text has one for all.
+    firsts = np.repeat(least, strings)
+    bounds = np.cumsum(strings) - strings
+    if len(several):
+        known = first_documents(texts.take(pa.array(several)).to_pylist(), least[several])
+        sizes = strings[several]
+        firsts[np.arange(sizes.sum()) + np.repeat(bounds[several] - np.cumsum(sizes) + sizes, sizes)] = np.concatenate(known)
+    later = np.flatnonzero(np.minimum.reduceat(firsts, bounds)[text] < docs)
+    whole = np.maximum.reduceat(firsts, bounds)[text[later]] < docs[later]
+    all_of = later[whole]
+    yield docs[all_of], places[all_of], places[all_of] + strings[text[all_of]] + LENGTH - 1
+    partly = later[~whole]
+    for k in range(0, len(partly), 1 << 16):
+        some = partly[k : k + (1 << 16)]
+        sizes = strings[text[some]] + 1  # and one that ends each
+        ends = np.cumsum(sizes)
+        row, offset = np.repeat(np.arange(len(some)), sizes), np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
+        again = firsts[np.minimum(bounds[text[some]][row] + offset, len(firsts) - 1)] < docs[some][row]
+        again[ends - 1] = False
+        edges = np.flatnonzero(np.diff(again, prepend=False))
+        starts, stops = edges[::2], edges[1::2]
+        at = some[row[starts]]
+        yield docs[at], places[at] + offset[starts], places[at] + offset[stops] + LENGTH - 1
+
+
 def repeated_spans(found: DataFrame) -> DataFrame:
     """``doc``, ``start`` and ``stop`` of text that a smaller document has."""
 
-    def resolve(held: list[dict[bytes, list]]) -> pa.RecordBatch:
-        first = {}
-        several = [(text, min(min(d) for d, _ in rows)) for group in held if len(group) > 1 for text, rows in group.items()]
-        if several:
-            texts = [t for t, _ in several]
-            first = dict(zip(texts, first_documents(texts, np.array([d for _, d in several]))))
-        spans = []
-        for group in held:
-            for text, rows in group.items():
-                known = first.get(text)
-                least = min(min(d) for d, _ in rows) if known is None else None
-                for doc, place in ((d, p) for row in rows for d, p in zip(*row)):
-                    if known is None:
-                        if doc > least:
-                            spans.append((doc, place, place + len(text)))
-                        continue
-                    again = np.flatnonzero(known < doc)
-                    if len(again):
-                        cuts = np.flatnonzero(np.diff(again) > 1)
-                        starts, stops = again[np.append(0, cuts + 1)], again[np.append(cuts, len(again) - 1)]
-                        spans += [(doc, place + a, place + b + LENGTH) for a, b in zip(starts.tolist(), stops.tolist())]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*spans)] or [pa.array([], pa.int64())] * 3, names=["doc", "start", "stop"])
+    def resolve(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in spans_of(pa.Table.from_batches(held)):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "start", "stop"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, anchor = [], 0, None
+        held, size = [], 0
         for batch in batches:
-            for a, text, docs, places in zip(*(c.to_pylist() for c in batch.columns)):
-                if a != anchor:
-                    if size >= MERGED_BYTES:
-                        yield resolve(held)
-                        held, size = [], 0
-                    anchor = a
-                    held.append({})
-                size += len(text) * (text not in held[-1])
-                held[-1].setdefault(text, []).append((docs, places))
+            if not batch.num_rows:
+                continue
+            anchors = batch.column(0).to_numpy()
+            if held and held[-1].column(0)[-1].as_py() != anchors[0] and size >= MERGED_BYTES:
+                yield from resolve(held)
+                held, size = [], 0
+            # The last anchor of a batch can go on in the next one.
+            last = int(np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))[-1])
+            if last and size + batch.nbytes >= MERGED_BYTES:
+                yield from resolve([*held, batch.slice(0, last)])
+                held, size, batch = [], 0, batch.slice(last)
+            held.append(batch)
+            size += batch.nbytes
         if held:
-            yield resolve(held)
+            yield from resolve(held)
 
     together = found.repartition("anchor").sortWithinPartitions("anchor")
     return map_arrow(together, run, "doc long, start long, stop long")
