@@ -95,10 +95,12 @@ def choose_prefix(frequencies: np.ndarray, least: int) -> tuple[int, int]:
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc``, its number of shingles ``n``, two hashes of the whole set,
     and the prefix with its least number of ``matches``, split into ``rare``
-    and ``common`` shingles. Within a task only the first of several equal
-    sets has a prefix."""
+    and ``common`` shingles; ``last`` is where it ends in the order of all
+    shingles. Within a task only the first of several equal sets has a prefix."""
     common, counts = common_shingles(docs, text_col)
-    fields = [StructField(f, LongType()) for f in ("doc", "n", "key", "key2", "matches")]
+    rank = np.empty(len(common), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(common))
+    fields = [StructField(f, LongType()) for f in ("doc", "n", "key", "key2", "matches", "last")]
     schema = StructType(fields + [StructField(f, ArrayType(LongType())) for f in ("rare", "common")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +111,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 n = len(shingles)
                 key = (int(shingles.sum().view(np.int64)), int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64))) if n else (0, 0)
                 if not n or key in seen:
-                    rows.append((n, *key, 0))
+                    rows.append((n, *key, 0, None))
                     rare.append(None)
                     often.append(None)
                     continue
@@ -124,10 +126,13 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 size, matches = choose_prefix(frequencies[order], -(-n * SIMILARITY // 100))
                 chosen = order[:size]
                 is_common = frequencies[chosen] > RARE_MATCHES
-                rows.append((n, *key, matches))
+                end = shingles[chosen[-1]]
+                # Rare shingles come before all common ones.
+                last = rank[np.searchsorted(common, end)] if is_common[-1] else int(end >> np.uint64(1)) - (1 << 63)
+                rows.append((n, *key, matches, int(last)))
                 rare.append(shingles[chosen[~is_common]].view(np.int64))
                 often.append(shingles[chosen[is_common]].view(np.int64))
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 4
+            columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5
             lists = [pa.array(c, pa.list_(pa.int64())) for c in (rare, often)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *lists], names=schema.names)
 
@@ -192,6 +197,12 @@ def enough(both: Column | np.ndarray, na: Column | int, nb: Column | np.ndarray)
     return both * 100 >= (na + nb - both) * SIMILARITY
 
 
+def fits_some(smallest: str, largest: str, other_smallest: str, other_largest: str) -> Column:
+    """Whether sets of these ranges of sizes can be near enough in size to link."""
+    near = lambda most, least: F.col(most) * 100 >= F.col(least) * SIMILARITY
+    return near(largest, other_smallest) & near(other_largest, smallest)
+
+
 def able_to_link(shared: DataFrame, signed: DataFrame) -> DataFrame:
     """Ids of documents that share as many prefix shingles as a link to some
     document of a fitting size takes at least."""
@@ -205,15 +216,24 @@ def able_to_link(shared: DataFrame, signed: DataFrame) -> DataFrame:
 
 def with_reach(placed: DataFrame, signed: DataFrame) -> DataFrame:
     """``placed`` (a row for each prefix shingle that a document shares with
-    other components) with the ``reach`` of the document: the size of the
-    largest set there that it can link with. Prefix shingles that nobody there
-    has cannot be in both sets. Documents that reach no set are left out."""
-    prefixes = signed.where("matches > 0").select("doc", (F.size("rare") + F.size("common")).alias("prefix"))
-    counted = placed.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("met")).join(prefixes, "doc")
-    in_both = F.col("n") - F.col("prefix") + F.col("met")
-    reach = F.floor(in_both * (100 + SIMILARITY) / SIMILARITY) - F.col("n")
-    reaching = counted.select("doc", "n", reach.alias("reach")).where(F.col("reach") * 100 >= F.col("n") * SIMILARITY)
-    return placed.join(reaching.select("doc", "reach"), "doc")
+    other components) with the number of shingles ``beyond`` the document's
+    prefix, where that ends (``last``), and the document's ``reach``.
+
+    Of two documents, one has the prefix that ends first in the order of all
+    shingles. What it has there in common with the other lies in both prefixes,
+    so ``reach`` bounds the size of the sets that it can link with; it is 0
+    where no set is so small. The other document's own reach can fall short,
+    so a document stays where it reaches some set or some document whose prefix
+    ends no later reaches it.
+    """
+    prefixes = signed.where("matches > 0").select("doc", "n", (F.col("n") - F.size("rare") - F.size("common")).alias("beyond"), "last")
+    counted = placed.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("met")).join(prefixes, ["doc", "n"])
+    counted = counted.groupBy("doc", "n", "beyond", "last").agg(F.max("met").alias("met"))
+    reach = F.floor((F.col("beyond") + F.col("met")) * (100 + SIMILARITY) / SIMILARITY) - F.col("n")
+    reach = F.when(reach * 100 >= F.col("n") * SIMILARITY, reach).otherwise(0)
+    found = placed.join(counted.select("doc", "n", "beyond", "last", reach.alias("reach")), ["doc", "n"])
+    reaching = found.where("reach > 0").groupBy("shingle").agg(F.max("reach").alias("farthest"), F.min("last").alias("earliest"))
+    return found.join(reaching, "shingle").where("reach > 0 OR n <= farthest AND earliest <= last").drop("farthest", "earliest")
 
 
 def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -274,23 +294,32 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
     several = placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     placed = kept(placed.join(several.select("shingle"), "shingle", "left_semi"), "placed")
     placed = kept(with_reach(placed, named), "reaching")
-    by_home = placed.groupBy("shingle", "home", "component")
-    by_home = by_home.agg(F.min("matches").alias("matches"), F.min("n").alias("smallest"), F.max("reach").alias("reach"))
-    x, y = by_home.toDF("shingle", "a", "ca", "ma", "na", "ra"), by_home.toDF("shingle", "b", "cb", "mb", "nb", "rb")
-    meeting = x.join(y, "shingle").where("a < b AND ca != cb AND na <= rb AND nb <= ra").groupBy("a", "b")
-    meeting = meeting.agg(F.count(F.lit(1)).alias("met"), F.min(F.least("ma", "mb")).alias("least")).where("met >= least")
+    by_home = placed.groupBy("shingle", "home", "component").agg(
+        F.min("matches").alias("matches"), F.min("n").alias("smallest"), F.max("n").alias("largest"),
+        F.max("reach").alias("reach"), F.max("beyond").alias("beyond"), F.min(F.expr("IF(reach > 0, last, NULL)")).alias("earliest"), F.max("last").alias("latest"),
+    )
+    x, y = (by_home.toDF("shingle", *[f"{c}{side}" for c in ("", "c", "m", "n", "l", "r", "o", "e", "t")]) for side in "ab")
+    # One group reaches the other; where both do, the pair is listed once.
+    meeting = x.where("ra > 0").join(y, "shingle").where("ca != cb AND nb <= ra AND ea <= tb AND (a < b OR na > rb OR eb > ta)").where(fits_some("na", "la", "nb", "lb"))
+    meeting = meeting.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+        F.count(F.lit(1)).alias("met"), F.min(F.least("ma", "mb")).alias("least"),
+        F.max(F.greatest("oa", "ob")).alias("beyond"), F.min(F.col("na") + F.col("nb")).alias("sizes"),
+    )
+    meeting = meeting.where("met >= least").where(enough(F.col("met") + F.col("beyond"), F.col("sizes"), 0))
     leaders_met = kept(compare(kept(meeting, "meeting"), sets), "leaders_met")
 
     # Members of y that could link with some member of x, though the leaders do not.
-    members = placed.select(F.col("home").alias("x"), "doc", "n", "in_home", "reach").distinct()
+    members = placed.select(F.col("home").alias("x"), "doc", "n", "in_home", "reach", "last").distinct()
     about = members.groupBy("x").agg(
-        F.count_if(F.col("doc") != F.col("x")).alias("led"), F.min("n").alias("smallest"),
-        F.max("reach").alias("farthest"), F.max(F.col("n") - F.col("in_home")).alias("outside"),
+        F.count_if(F.col("doc") != F.col("x")).alias("led"), F.min("n").alias("smallest"), F.max("n").alias("largest"),
+        F.max("reach").alias("farthest"), F.min(F.expr("IF(reach > 0, last, NULL)")).alias("earliest"), F.max("last").alias("latest"),
+        F.max(F.col("n") - F.col("in_home")).alias("outside"),
     )
     apart = leaders_met.where("NOT linked").select(F.col("a").alias("x"), F.col("b").alias("y"), "both")
     either = apart.unionByName(apart.toDF("y", "x", "both")).join(about, "x")
     either = either.join(about.select(F.col("x").alias("y"), F.col("led").alias("led_y")), "y").where("led > 0 AND (led_y = 0 OR x < y)")
-    near = either.join(members.withColumnRenamed("x", "y"), "y").where("smallest <= reach AND n <= farthest")
+    near = either.join(members.withColumnRenamed("x", "y"), "y").where("smallest <= reach AND last <= latest OR n <= farthest AND earliest <= last")
+    near = near.where(fits_some("smallest", "largest", "n", "n"))
     most_in_x = F.least(F.col("n"), F.col("both") + F.col("n") - F.col("in_home"))
     near = kept(near.where(enough(most_in_x + F.col("outside"), F.col("smallest"), F.col("n"))).select("x", "doc", "n"), "near")
 

@@ -75,6 +75,15 @@ def test_near_misses_of_a_large_group(spark, scratch, monkeypatch):
     assert pairs(near_duplicate_groups(docs, scratch)) == sorted(expected(list(enumerate(texts))))
 
 
+def test_a_shared_shingle_can_lie_beyond_one_prefix(spark, scratch):
+    """Made-up texts with one beginning; only the two with short ends link, and
+    the shorter one's prefix holds shingles that lie beyond the other's."""
+    start = [f"w{i}" for i in range(94)]
+    rows = [(k, " ".join(start + [f"own{k}x{i}" for i in range(n)])) for k, n in ((1, 22), (2, 20), (3, 10))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert pairs(near_duplicate_groups(docs, scratch)) == [(1, 112, 1), (2, 110, 2), (3, 100, 2)]
+
+
 def test_one_of_each_group_stays(spark, scratch):
     text = "a b c d e f g h i j k l m n o p q r s t u v w x y z " * 3
     rows = [(3, text), (1, text), (1, text), (2, text + "end"), (7, None), (8, None), (None, text), (9, "apart")]
