@@ -4,19 +4,17 @@ A word that was seen after the word before it gets its discounted share of
 that word's successors; any other word gets the share that the discounts
 left over, spread by single-word frequency. The left-over weight of each
 word is computed from its stored successors, so its probabilities add up to
-exactly 1. Pairs are stored for words that make up a fair share of the text;
-after or before a rarer word the model backs off.
+exactly 1. Every pair of the training text is stored.
 
 Counts and weights are tables. The log10 probability of a text splits into a
 term for each word and one for each stored pair in it, so a text is scored by
-summing what the tables hold for its words and pairs. Frequent words, whose
-number is bounded, are looked up where the text is; all else by joins.
+summing what the tables hold for its words and pairs. Frequent words and pairs,
+whose number is bounded, are looked up where the text is; all else by joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +24,12 @@ from pyspark.sql import functions as F
 
 from leaselake.llm.texts import SPACED, groups, hashed_words, map_arrow, utf8
 
-#: A word that makes up one in so many tokens is looked up locally; there are at most as many.
+#: A word or pair that makes up one in so many tokens is looked up locally; there are at most as many of each.
 KNOWN_IN = 1_000_000
-#: One in so many tokens, and the word's pairs are stored.
-PAIRED_IN = 100_000
 #: Counts above this are trusted and not discounted.
 TRUSTED = 5
 
+#: Set in the keys of words, not in those of pairs.
 _SIGN = np.uint64(1 << 63)
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
@@ -44,29 +41,19 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(words | _SIGN, before[1:], END), before + np.arange(len(before))
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Frequent words in ascending order of hash; ``pair`` numbers those with
-    stored pairs from 0, and is -1 for others."""
+def previous(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The token before each one. A text's first word follows its end."""
+    found = np.roll(tokens, 1)
+    found[before[:-1]] = tokens[before[1:] - 1]
+    return found
 
-    words: np.ndarray
-    pair: np.ndarray
 
-    def find(self, tokens: np.ndarray) -> np.ndarray:
-        """The place of each token, or -1."""
-        if not len(self.words):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of pairs of words; ``PAIR_KEY`` is the same in SQL."""
+    return ((first << np.uint64(1)) ^ second) & ~_SIGN
 
-    def pairs(self, found: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of tokens that make a storable pair with the one before
-        them, and the pairs. A text's first word follows its end."""
-        number = np.append(np.where(found < 0, -1, self.pair[found]) if len(self.words) else found, -1)
-        previous = np.arange(-1, len(found) - 1)
-        previous[before[:-1]] = before[1:] - 1
-        places = np.flatnonzero((number[:-1] >= 0) & (number[previous] >= 0))
-        return places, number[previous[places]] * np.int64(self.pair.max(initial=0) + 1) + number[places]
+
+PAIR_KEY = "(shiftleft(v, 1) ^ w) & 9223372036854775807"
 
 
 def _read(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -74,29 +61,29 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         yield first, *tokens(data, offsets)
 
 
-def _totals(keys: list[np.ndarray]) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate(keys or [np.zeros(0, np.int64)]), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """``key`` (a word) and ``n`` over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _totals([t for _, t, _ in _read(batch)])
+            words = np.concatenate([t for _, t, _ in _read(batch)] or [np.zeros(0, np.uint64)])
+            found, n = np.unique(words, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     return map_arrow(texts, run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``key`` (a storable pair) and ``n`` over all texts."""
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``v``, the word ``w`` after it, and ``n`` over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _totals([vocabulary.pairs(vocabulary.find(t), before)[1] for _, t, before in _read(batch)])
+            both = [(previous(t, before), t) for _, t, before in _read(batch)]
+            v, w = (np.concatenate(c) for c in zip(*both)) if both else (np.zeros(0, np.uint64),) * 2
+            _, one, n = np.unique(pair_keys(v, w), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(v[one].view(np.int64)), pa.array(w[one].view(np.int64)), pa.array(n)], names=["v", "w", "n"])
 
-    return map_arrow(texts, run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return map_arrow(texts, run, "v long, w long, n long").groupBy("v", "w").agg(F.sum("n").alias("n"))
 
 
 def discounts(of_count: dict[int, int], trusted: int = TRUSTED) -> list[float]:
@@ -132,52 +119,47 @@ def score_texts(docs: DataFrame, training: str, folder: str, id_col: str = "doc_
     texts = docs.where(training).select(text_col)
     words = kept(count_words(texts), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
-    frequent = words.where(F.col("n") * KNOWN_IN >= total).toArrow().to_pandas().sort_values("n", ascending=False)
-    keys, n = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
-    paired = int((n * PAIRED_IN >= total).sum())
-    order = np.argsort(keys)
-    vocabulary = Vocabulary(keys[order], np.where(order < paired, order, -1))
-
-    pairs = kept(count_pairs(texts, vocabulary), "pairs")
+    pairs = kept(count_pairs(texts), "pairs")
     small = range(1, TRUSTED + 2)
     of_count = dict(zip(small, pairs.agg(*[F.count_if(F.col("n") == r) for r in small]).first()))
     factor = F.get(F.array(*map(F.lit, discounts(of_count))), (F.col("n") - 1).cast("int"))
+    discounted = F.coalesce(factor, F.lit(1.0)) * F.col("n")
     whole = total + 0.5 * (distinct + 1)
-    numbered = spark.createDataFrame(pa.table({"number": np.arange(paired), "c": n[:paired]}))
-    first, second = (numbered.toDF(f"{w}", f"c{w}") for w in ("v", "w"))
-    size = max(paired, 1)
-    seen = pairs.select("key", "n", F.floor(F.col("key") / size).alias("v"), (F.col("key") % size).alias("w"))
-    seen = seen.join(F.broadcast(first), "v").join(F.broadcast(second), "w")  # at most PAIRED_IN rows each
-    seen = seen.select("key", "v", (F.coalesce(factor, F.lit(1.0)) * F.col("n") / F.col("cv")).alias("p"), ((F.col("cw") + 0.5) / whole).alias("p1"))
-    left = seen.groupBy("v").agg(((1 - F.sum("p")) / (1 - F.sum("p1"))).alias("rest"))
-    # Where every successor is trusted, nothing is left over: such a word keeps a trace for the unseen.
-    rest = kept(left.select("v", F.greatest("rest", F.lit(1e-9)).alias("rest")), "rest")
-    weights = np.ones(max(paired, 1))
-    left_over = rest.toArrow()
-    weights[left_over.column("v").to_numpy()] = left_over.column("rest").to_numpy()
-
     unknown = float(np.log10(0.5 / whole))
-    gain = F.log10((F.col("n") + 0.5) / whole) - unknown
-    rare = words.where(F.col("n") * KNOWN_IN < total).select("key", gain.alias("base"), gain.alias("score"), F.lit(1).alias("known"))
-    pair_gain = F.log10("p") - F.log10("rest") - F.log10("p1")
-    stored = seen.join(F.broadcast(rest), "v").select("key", F.lit(0.0).alias("base"), pair_gain.alias("score"), F.lit(0).alias("known"))
-    table = kept(rare.unionByName(stored), "table")
+    single = lambda n: (F.col(n) + 0.5) / whole
 
-    base = np.append(np.log10((n[order] + 0.5) / whole), unknown)
-    score = base + np.append(np.log10(weights[np.minimum(order, size - 1)]) * (order < paired), 0.0)
+    left = pairs.join(words.toDF("w", "cw"), "w").groupBy("v").agg(F.sum(discounted).alias("taken"), F.sum(single("cw")).alias("p1"))
+    # Where every successor is trusted, nothing is left over: such a word keeps a trace for the unseen.
+    rest = F.greatest((1 - F.col("taken") / F.col("n")) / (1 - F.col("p1")), F.lit(1e-9))
+    weighed = kept(words.join(left.withColumnRenamed("v", "key"), "key").select("key", "n", F.log10(rest).alias("rest")), "weighed")
+
+    base = F.log10(single("n")) - unknown
+    of_words = weighed.select("key", "n", base.alias("base"), (base + F.col("rest")).alias("score"), F.lit(1).alias("known"))
+    seen = pairs.join(weighed.toDF("v", "cv", "rest"), "v").join(words.toDF("w", "cw"), "w")
+    pair_gain = F.log10(discounted / F.col("cv")) - F.col("rest") - F.log10(single("cw"))
+    of_pairs = seen.select(F.expr(PAIR_KEY).alias("key"), "n", F.lit(0.0).alias("base"), pair_gain.alias("score"), F.lit(0).alias("known"))
+    table = kept(of_words.unionByName(of_pairs), "table")
+    frequent = table.where(F.col("n") * KNOWN_IN >= total).toArrow()
+    keys = frequent["key"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    keys = np.append(keys[order], ~np.uint64(0))  # the last stands for all that is not there
+    gains = [np.append(frequent[c].to_numpy()[order], 0) for c in ("known", "base", "score")]
+    table = table.where(F.col("n") * KNOWN_IN < total).drop("n")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             sums, lists, counts = [], [], []
             for _, found, before in _read(batch):
-                at = vocabulary.find(found)
                 sizes = np.diff(before)
-                sums.append([sizes, np.add.reduceat(at >= 0, before[:-1], dtype=np.int64), *(np.add.reduceat(v[at], before[:-1]) for v in (base, score))])
-                places, pair = vocabulary.pairs(at, before)
-                others = np.flatnonzero(at < 0)
-                owner = np.searchsorted(before, np.concatenate([others, places]), "right") - 1
-                asked = np.concatenate([found[others].view(np.int64), pair])
+                asked = np.concatenate([found, pair_keys(previous(found, before), found)])
+                owner = np.tile(np.repeat(np.arange(len(sizes)), sizes), 2)
+                at = np.searchsorted(keys[:-1], asked)
+                there = keys[at] == asked
+                at[~there] = len(keys) - 1
+                known, base, score = (np.bincount(owner, g[at], len(sizes)) for g in gains)
+                sums.append([sizes, known.astype(np.int64), base + sizes * unknown, score + sizes * unknown])
+                owner, asked = owner[~there], asked[~there].view(np.int64)
                 by_doc = np.lexsort([asked, owner])
                 owner, asked = owner[by_doc], asked[by_doc]
                 new = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(asked) != 0))[: len(owner)])
@@ -199,8 +181,8 @@ def score_texts(docs: DataFrame, training: str, folder: str, id_col: str = "doc_
     kind = picked.schema["id"].dataType.simpleString()
     read = map_arrow(picked, run, f"id {kind}, row long, n_tokens long, n_known long, base double, score double, keys array<long>, times array<int>")
     asked = read.select("row", F.explode(F.arrays_zip("keys", "times")).alias("asked")).select("row", F.col("asked.keys").alias("key"), F.col("asked.times").alias("times"))
-    gains = asked.join(table, "key").groupBy("row").agg(*[F.sum(F.col(c) * F.col("times")).alias(f"{c}_gain") for c in ("base", "score", "known")])
-    found = read.drop("keys", "times").join(gains, "row", "left")
+    added = asked.join(table, "key").groupBy("row").agg(*[F.sum(F.col(c) * F.col("times")).alias(f"{c}_gain") for c in ("base", "score", "known")])
+    found = read.drop("keys", "times").join(added, "row", "left")
     added = {c: F.coalesce(f"{c}_gain", F.lit(0)) for c in ("base", "score", "known")}
     return found.select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + added["known"]).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

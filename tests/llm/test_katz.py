@@ -20,13 +20,11 @@ def tokens(text):
 
 
 class Model:
-    def __init__(self, texts, paired_in):
+    def __init__(self, texts):
         lists = [tokens(t) for t in texts]
         self.words = Counter(w for ws in lists for w in ws)
         self.total = sum(self.words.values())
-        stored = {w for w, n in self.words.items() if n * paired_in >= self.total}
-        pairs = Counter(p for ws in lists for p in zip([None, *ws], ws))
-        self.pairs = {p: n for p, n in pairs.items() if set(p) <= stored}
+        self.pairs = Counter(p for ws in lists for p in zip([None, *ws], ws))
         self.factors = katz.discounts(Counter(self.pairs.values()))
         self.whole = self.total + 0.5 * (len(self.words) + 1)
 
@@ -45,14 +43,13 @@ class Model:
         return max(rest, 1e-9) * self.single(w)
 
 
-@pytest.mark.parametrize("known_in, paired_in", [(10**6, 10**5), (60, 30)])
-def test_scores_equal_a_walk_over_the_words(spark, scratch, monkeypatch, known_in, paired_in):
+@pytest.mark.parametrize("known_in", [10**6, 60])
+def test_scores_equal_a_walk_over_the_words(spark, scratch, monkeypatch, known_in):
     monkeypatch.setattr(katz, "KNOWN_IN", known_in)
-    monkeypatch.setattr(katz, "PAIRED_IN", paired_in)
     docs = odd_documents(spark)
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     held = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 5 == 1
-    model = Model([t for i, t in rows if not held(i)], paired_in)
+    model = Model([t for i, t in rows if not held(i)])
     expected = []
     for i, text in rows:
         ws = tokens(text)
@@ -68,7 +65,7 @@ def test_scores_equal_a_walk_over_the_words(spark, scratch, monkeypatch, known_i
 
 
 def test_probabilities_add_up():
-    model = Model(["a b a c a b d", "b a b", "c c a b", "a", "d a b c"] * 3, 20)
+    model = Model(["a b a c a b d", "b a b", "c c a b", "a", "d a b c"] * 3)
     for v in [None, *"abcd"]:
         assert sum(model.probability(v, w) for w in [*model.words, "never seen"]) == pytest.approx(1)
 
@@ -79,5 +76,13 @@ def test_pairs_help_on_held_out_text(spark, sf_medium, scratch):
     assert sums[0] > sums[1]
 
 
+def test_pairs_of_rare_words_count(spark, scratch):
+    """Made-up text where two rare words always meet, among 300,000 others."""
+    rows = [(0, "rare pair"), (1, "rare pair"), (2, "rare pair"), *((i, "the same words again " * 250) for i in range(3, 303))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = katz.score_texts(docs, "true", scratch).where("doc_id = 0").first()
+    assert found.score > found.base_score + 3
+
+
 def test_no_documents(spark, scratch):
     assert katz.score_documents(odd_documents(spark).limit(0), scratch).collect() == []
