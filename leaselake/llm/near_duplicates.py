@@ -96,7 +96,8 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc``, its number of shingles ``n``, two hashes of the whole set,
     and the prefix with its least number of ``matches``, split into ``rare``
     and ``common`` shingles; ``last`` is where it ends in the order of all
-    shingles. Within a task only the first of several equal sets has a prefix."""
+    shingles. Within a task only the first of several equal sets has a prefix,
+    and rows without an id have none."""
     common, counts = common_shingles(docs, text_col)
     rank = np.empty(len(common), np.int64)
     rank[np.argsort(counts, kind="stable")] = np.arange(len(common))
@@ -107,10 +108,11 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         seen = set()
         for batch in batches:
             rows, rare, often = [], [], []
-            for shingles in (s for _, _, data, offsets in groups(*utf8(batch.column(1))) for s in shingle_sets(data, offsets)):
+            sets = (s for _, _, data, offsets in groups(*utf8(batch.column(1))) for s in shingle_sets(data, offsets))
+            for named, shingles in zip(batch.column(0).is_valid().to_pylist(), sets):
                 n = len(shingles)
                 key = (int(shingles.sum().view(np.int64)), int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64))) if n else (0, 0)
-                if not n or key in seen:
+                if not n or not named or key in seen:
                     rows.append((n, *key, 0, None))
                     rare.append(None)
                     often.append(None)

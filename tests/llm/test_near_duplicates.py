@@ -84,6 +84,13 @@ def test_a_shared_shingle_can_lie_beyond_one_prefix(spark, scratch):
     assert pairs(near_duplicate_groups(docs, scratch)) == [(1, 112, 1), (2, 110, 2), (3, 100, 2)]
 
 
+def test_a_copy_without_an_id_hides_no_links(spark, scratch):
+    """Made-up texts: the first has no id, the second equals it, the third is near."""
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text + " end")], "doc_id long, text string").coalesce(1)
+    assert pairs(near_duplicate_groups(docs, scratch)) == [(None, 96, None), (1, 96, 1), (2, 97, 1)]
+
+
 def test_one_of_each_group_stays(spark, scratch):
     text = "a b c d e f g h i j k l m n o p q r s t u v w x y z " * 3
     rows = [(3, text), (1, text), (1, text), (2, text + "end"), (7, None), (8, None), (None, text), (9, "apart")]
