@@ -9,10 +9,24 @@ Tokenizer files are found in the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
-
-from leaselake.llm import decontaminate, katz, mixing, near_duplicates, quality, repeats, token_counts, token_files, url_rules, warc
+from pyspark.sql import functions as F
+
+from leaselake.llm import (
+    decontaminate,
+    katz,
+    manifest,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    token_counts,
+    token_files,
+    url_rules,
+    warc,
+)
 from leaselake.session import work_folder
 from leaselake.sources.tables import read_table
 
@@ -79,3 +93,20 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when text of earlier documents is cut from it."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"), work_folder(spark, "repeats")).drop("kept")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree by language, and whether the
+    root still follows from its text. The texts of every third document, by
+    checksum of the id, are lower-cased first, to show that the tree tells."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    upper, lower = string.ascii_uppercase, string.ascii_lowercase
+    changed = manifest.record_hash([*columns[:-1], F.translate("text", upper, lower)])
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, changed)
+    docs = read_table(spark, folder, "documents")
+    proofs = manifest.prove_rows(docs, work_folder(spark, "manifest"), manifest.record_hash(columns), carry={"altered": altered})
+    folded = proofs.withColumn("folded_root", manifest.fold(F.coalesce("altered", "leaf")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", manifest.siblings_hash().alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
