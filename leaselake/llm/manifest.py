@@ -59,10 +59,11 @@ def _in_order(rows: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     return placed.withColumn("part", part).join(starts, "part").withColumn("at", F.col("start") + within).drop("part", "start", "place")
 
 
-def _levels(nodes: DataFrame, folder: str, fanout: int) -> list[DataFrame]:
+def _levels(nodes: DataFrame, largest: int, folder: str, fanout: int) -> list[DataFrame]:
     """The levels of all trees above ``nodes`` (``tree``, place ``at`` in it,
-    ``size`` of the level in that tree, ``node``, ``more``), lowest first."""
-    levels, largest = [nodes], nodes.agg(F.max("size")).first()[0] or 0
+    ``size`` of the level in that tree, ``node``, ``more``), lowest first.
+    The ``largest`` tree has so many nodes."""
+    levels = [nodes]
     while largest > 1:
         child = F.struct("node", "more") if len(levels) == 1 else F.struct("node")
         slots = {f"slot{k}": F.max(F.when(F.col("at") % fanout == k, child)) for k in range(fanout)}
@@ -146,17 +147,19 @@ def prove_rows(
     groups.write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     nodes = leaves.join(groups.withColumnRenamed("name", "group"), F.col("name").eqNullSafe(F.col("group")))
-    levels = _levels(nodes.select("tree", (F.col("at") - F.col("tree")).alias("at"), "size", "node", "more"), folder, fanout)
+    nodes = nodes.select("tree", (F.col("at") - F.col("tree")).alias("at"), "size", "node", "more")
+    number, largest = groups.agg(F.count("tree"), F.max("size")).first()
+    levels = _levels(nodes, largest or 0, folder, fanout)
     subroots = _tops(levels)
 
-    number = groups.count()
     ordered = _in_order(groups.select("tree"), ["tree"], f"{folder}/roots/level0").join(subroots, "tree")
     upper = ordered.select(F.lit(0).cast("long").alias("tree"), "at", F.lit(number).alias("size"), "node", F.struct("tree", "height").alias("more"))
-    upper_levels = _levels(upper, f"{folder}/roots", fanout)
+    upper_levels = _levels(upper, number, f"{folder}/roots", fanout)
     root = _tops(upper_levels).select("tree", "height", F.col("node").alias("root"), _no_siblings().alias("siblings"))
     above = _proofs(upper_levels, root, fanout).select("more.*", F.col("node").alias("subroot"), "root", "siblings")
+    above.write.parquet(f"{folder}/subroots")
 
-    found = _proofs(levels, above, fanout)
+    found = _proofs(levels, spark.read.parquet(f"{folder}/subroots"), fanout)
     carried = [F.col(f"more.carry_{name}").alias(name) for name in carry or {}]
     return found.select(F.col("more.id").alias(id_col), F.col("node").alias("leaf"), "subroot", "root", "siblings", *carried)
 

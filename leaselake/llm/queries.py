@@ -26,6 +26,7 @@ from leaselake.llm import (
     token_files,
     url_rules,
     warc,
+    whitening,
 )
 from leaselake.session import work_folder
 from leaselake.sources.tables import read_table
@@ -110,3 +111,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", manifest.siblings_hash().alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 strongest components, each of unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), work_folder(spark, "whitening"))
