@@ -22,6 +22,7 @@ from leaselake.llm import (
     near_duplicates,
     quality,
     repeats,
+    sketches,
     token_counts,
     token_files,
     url_rules,
@@ -116,3 +117,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding along the 32 strongest components, each of unit variance."""
     return whitening.whiten(read_table(spark, folder, "embeddings"), work_folder(spark, "whitening"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of close copies that every document belongs to, and whether it is the one to keep."""
+    return sketches.find_near_copies(read_table(spark, folder, "documents"), work_folder(spark, "near-copies"))

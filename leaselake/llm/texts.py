@@ -164,7 +164,19 @@ def word_spans(is_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word and the number of words before each document."""
+    """A hash for each word and the number of words before each document. One
+    very long document is read in pieces that end between words."""
+    if len(offsets) == 2 and len(data) > 2 * GROUP_BYTES:
+        pieces, at = [], 0
+        while at < len(data):
+            end = at + GROUP_BYTES
+            while end < len(data) and table[data[end]]:
+                end += 1
+            piece = data[at:end]
+            pieces.append(hashed_words(piece, np.array([0, 0, len(piece)]), table)[0])
+            at = end
+        words = np.concatenate(pieces)
+        return words, np.array([0, len(words)])
     plain = table[data]
     starts, ends, before = word_spans(plain != 0, offsets)
     return SpanHasher(plain)(starts, ends), before
