@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--format", default="parquet", help="table format of the lake")
     parser.add_argument("--csv-dir", help="folder with one CSV file or folder per source table")
     parser.add_argument("--csv-null", default=None, help="text that stands for NULL in the CSV files")
+    parser.add_argument("--csv-single-line", action="store_true", help="no CSV value spans lines, so large files are split")
     parser.add_argument("--jdbc-url")
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-password")
@@ -72,7 +73,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             csv_dir = _need(args.csv_dir, "--csv-dir").rstrip("/")
             paths = {t.name: f"{csv_dir}/{t.name}" for t in SOURCE_TABLES}
         if args.stage == "load-csv":
-            status = jobs.load_csv_to_database(spark, paths, _target(args), null_value=args.csv_null)
+            status = jobs.load_csv_to_database(spark, paths, _target(args), null_value=args.csv_null, multi_line=not args.csv_single_line)
         else:
             lake = Lake(spark, _need(args.lake, "--lake"), args.format)
             if args.stage == "bronze":
@@ -91,7 +92,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             elif args.stage == "extract":
                 status = jobs.extract_to_landing(spark, _target(args), lake, raise_on_failure=raise_on_failure)
             else:
-                status = jobs.end_to_end_refresh(spark, paths, _target(args), lake, ctx, args.csv_null)
+                status = jobs.end_to_end_refresh(spark, paths, _target(args), lake, ctx, args.csv_null, not args.csv_single_line)
     except jobs.LayerJobError as err:
         for o in err.outcomes:
             print(f"{o.table_name}\t{o.status}\t{o.rows_out}\t{o.error or ''}")

@@ -29,7 +29,7 @@ from leaselake.operators import cleaning, quality
 from leaselake.operators.estimate import estimate_rent
 from leaselake.operators.identity import identity_clusters
 from leaselake.operators.joins import enrich
-from leaselake.plans import jobs, lease_quality, reports
+from leaselake.plans import dashboard, jobs, lease_quality, market, people, quarantine, reports
 from leaselake.plans import silver as silver_plans
 from leaselake.plans.layers import Layers
 from leaselake.session import work_folder
@@ -508,6 +508,57 @@ def orphan_leases_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# -- corrections at the source ---------------------------------------------------------------
+
+
+def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source record that the cleaning rules keep out of silver and the
+    rules it breaks; the rows themselves are set aside in a lake."""
+    sources = read_tables(spark, tables_dir, [t.name for t in SOURCE_TABLES])
+    return quarantine.quarantine_rejected(_lake(spark, "quarantine"), sources)
+
+
+def merge_reregistered_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lease fact with tenants and brokers named by their one surviving record."""
+    L = _layers(spark, tables_dir)
+    renamed = people.surviving_ids(read_table(spark, tables_dir, "rent_person"), L.silver_person)
+    return people.merge_people(L.fact_lease, renamed, ["tenant_id", "broker_id"])
+
+
+# -- market and dashboard ------------------------------------------------------------------
+
+
+def comparable_rents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each property's listed rent against similar-sized properties in its city."""
+    return market.comparable_rents(_layers(spark, tables_dir).silver_property, read_table(spark, tables_dir, "rent_city"))
+
+
+def market_trends_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-term monthly change of demand and price per city."""
+    L = _layers(spark, tables_dir)
+    return market.market_trends_by_city(L.fact_lease, L.dim_location)
+
+
+def dashboard_lease_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lease totals for every place and period of the dashboard's filters."""
+    L = _layers(spark, tables_dir)
+    return dashboard.lease_cube(L.fact_lease, L.dim_location)
+
+
+#: The day that the dashboard of the source tables shows: the end of their last closed half-year.
+DASHBOARD_DAY = dt.date(2025, 6, 30)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = DASHBOARD_DAY) -> DataFrame:
+    """All figures of the dashboard, written as one table from one state of the gold data."""
+    L = _layers(spark, tables_dir)
+    lake = _lake(spark, "dashboard")
+    lake.overwrite(L.fact_lease, GOLD, "fact_lease")
+    lake.overwrite(L.dim_location, GOLD, "dim_location")
+    lake.overwrite(L.silver_property_rows, SILVER, "rent_property")
+    return dashboard.refresh_dashboard(lake, as_of)
+
+
 # -- entity resolution and estimation ------------------------------------------------------
 
 

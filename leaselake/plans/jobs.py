@@ -6,8 +6,8 @@ for each and, after the last one, raises ``LayerJobError`` if any failed
 unnoticed. One ``RunContext`` serves the whole run: every table gets the
 same timestamp and batch id.
 
-Row counts come from ``observe`` on the plan being written, so a table is
-computed once per write, not once for the write and again for each count.
+Rows written are counted in the new files, from their footers, so a table is
+computed once per write.
 """
 
 from __future__ import annotations
@@ -448,11 +448,12 @@ def extract_to_landing(
     target: JdbcTarget,
     lake: Lake,
     tables: Sequence[TableSpec] = SOURCE_TABLES,
-    num_partitions: int = 8,
+    num_partitions: int | None = None,
     raise_on_failure: bool = True,
 ) -> DataFrame:
     """Copy each database table whole to ``landing/<table>``, replacing data
-    and schema. Numeric keys are read as parallel key ranges."""
+    and schema. Tables are read in parallel parts of their key, numeric or
+    text; by default their number follows from the table's size."""
 
     def step(spec: TableSpec) -> int:
         df = read_jdbc_table(spark, target, spec.name, spec.key, num_partitions)
@@ -468,12 +469,15 @@ def end_to_end_refresh(
     lake: Lake,
     ctx: RunContext | None = None,
     null_value: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """CSV -> database -> landing -> bronze -> silver -> gold, in order; a
     stage starts only after the previous one succeeded (each raises on
-    failure). Returns ``(table_name, row_count)`` per gold table."""
+    failure). Returns ``(table_name, row_count)`` per gold table. Without
+    values across lines (``multi_line=False``), large CSV files are read by
+    several tasks."""
     ctx = ctx or RunContext()
-    load_csv_to_database(spark, csv_paths, target, null_value=null_value)
+    load_csv_to_database(spark, csv_paths, target, null_value=null_value, multi_line=multi_line)
     extract_to_landing(spark, target, lake)
     bronze_layer(lake, ctx)
     silver_layer(lake, ctx)

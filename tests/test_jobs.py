@@ -107,6 +107,20 @@ def test_jdbc_ranges_do_not_change_rows(spark):
     assert reads[0] == reads[1] == reads[2] == sorted(rows)
 
 
+@pytest.mark.parametrize("parts", [2, 5, None])
+def test_jdbc_text_keys_are_read_in_parts(spark, monkeypatch, parts):
+    from leaselake.sources import jdbc
+
+    monkeypatch.setattr(jdbc, "ROWS_PER_PART", 60)
+    target, odd = derby(), [None, None, "", "7", "it's", "no number", "é"]
+    rows = [(k, i) for i, k in enumerate([*map(str, range(200)), *odd, "7"])]
+    write_jdbc(spark.createDataFrame(rows, "k string, v int"), target, "keyed")
+    found = read_jdbc(spark, target, "keyed", "k", parts)
+    sizes = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+    assert len(sizes) == (parts or 4) and max(r["count"] for r in sizes) < 2 * len(rows) / len(sizes)
+
+
 def test_jdbc_read_error_raises(spark):
     with pytest.raises(Exception):
         read_jdbc(spark, derby(), "no_such_table", "id", 4).collect()
@@ -185,6 +199,26 @@ def test_rerun_gives_identical_tables(spark, scratch):
         assert rows_differ(snapshots[0][table], snapshots[1][table]) is None, table
 
 
+def test_gold_run_stopped_midway_and_retried_has_the_same_rows(spark, scratch, monkeypatch):
+    from compare import rows_differ
+
+    lakes = [Lake(spark, f"{scratch}/{k}") for k in range(2)]
+    for lake in lakes:
+        jobs.bronze_layer(lake, CTX, sources=worked_example(spark))
+        jobs.silver_layer(lake, CTX)
+    jobs.gold_layer(lakes[0], CTX)
+    with monkeypatch.context() as stopped:
+        report_frame = jobs.report_frame
+        fails = lambda lake, name, ctx: report_frame(lake, name, ctx).select(F.raise_error(F.lit("lost")).alias("x"))
+        stopped.setattr(jobs, "report_frame", fails)
+        with pytest.raises(jobs.LayerJobError):
+            jobs.gold_layer(lakes[1], CTX)
+    jobs.gold_layer(lakes[1], CTX)
+    for table in jobs.GOLD_TABLES:
+        a, b = (lake.read(GOLD, table).collect() for lake in lakes)
+        assert rows_differ(a, b) is None, table
+
+
 def test_command_line_refresh_from_csv(spark, scratch, capsys):
     from leaselake.__main__ import main
 

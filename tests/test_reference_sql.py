@@ -13,9 +13,12 @@ from leaselake import entrypoints as q
 from leaselake.functions.lineage import BRONZE_LINEAGE, SILVER_LINEAGE
 from leaselake.operators import cleaning_sql as C
 from leaselake.operators import quality_sql as Q
+from leaselake.plans import dashboard_sql as D
 from leaselake.plans import jobs_sql as J
 from leaselake.plans import layers_sql as L
 from leaselake.plans import lease_quality_sql as LQ
+from leaselake.plans import market_sql as M
+from leaselake.plans import people_sql as P
 from leaselake.plans import reports_sql as R
 from leaselake.streaming.log_daily import STREAMING_LOG_DAILY_SQL
 
@@ -84,6 +87,12 @@ CASES = {
     "vacancy_by_city": (q.vacancy_by_city, R.VACANCY_BY_CITY_SQL),
     "tenant_history": (q.tenant_history, R.TENANT_HISTORY_SQL),
     "lease_corrections": (q.lease_corrections, LQ.LEASE_CORRECTIONS_SQL),
+    "quarantine_rejected_rows": (q.quarantine_rejected_rows, P.QUARANTINE_REJECTED_ROWS_SQL),
+    "merge_reregistered_people": (q.merge_reregistered_people, P.MERGE_REREGISTERED_PEOPLE_SQL),
+    "comparable_rents": (q.comparable_rents, M.COMPARABLE_RENTS_SQL),
+    "market_trends_by_city": (q.market_trends_by_city, M.MARKET_TRENDS_BY_CITY_SQL),
+    "dashboard_lease_cube": (q.dashboard_lease_cube, D.DASHBOARD_LEASE_CUBE_SQL),
+    "dashboard_refresh": (q.dashboard_refresh, D.dashboard_sql(q.DASHBOARD_DAY.isoformat())),
     "orphan_leases_by_reason": (q.orphan_leases_by_reason, LQ.ORPHAN_LEASES_BY_REASON_SQL),
 }
 
@@ -105,6 +114,12 @@ def test_matches_reference_sql(spark, sf_small, name):
 
 
 ODD_CASES = [
+    "quarantine_rejected_rows",
+    "merge_reregistered_people",
+    "comparable_rents",
+    "market_trends_by_city",
+    "dashboard_lease_cube",
+    "dashboard_refresh",
     "bronze_person",
     "bronze_lease",
     "silver_person",
