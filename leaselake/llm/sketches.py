@@ -46,6 +46,8 @@ LIKELY = 0.75
 SMALL = 10
 #: Size of one side of a block, in shingles, and what a set counts for besides its shingles.
 BLOCK, PER_SET = 1 << 19, 100
+#: Bits of the filter that spares the texts of other documents the shuffle.
+FILTER_BITS = 1 << 26
 #: Shingles hashed at once.
 PIECE = 1 << 15
 
@@ -161,9 +163,22 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_arrow(picked, run, "doc long, n long, key long, registers binary")
 
 
+def marked(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``node`` is not in ``nodes``: a
+    filter of one bit for each of ``FILTER_BITS`` hashes goes to every task, so
+    that texts nobody asks for are not shuffled. It has 8 MB at most."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    block, bit = F.shiftright(slot, 15).alias("block"), slot.bitwiseAND((1 << 15) - 1)
+    bits = nodes.groupBy(block).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    found = rows.withColumn("block", block).join(F.broadcast(bits), "block")
+    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
+    return found.withColumn("bit", bit).where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def read_sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``node`` and its ``shingles`` for the documents in ``nodes``."""
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text")).join(nodes, "node", "left_semi")
+    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
+    texts = marked(texts, nodes).join(nodes, "node", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -313,7 +328,8 @@ def find_near_copies(docs: DataFrame, folder: str, id_col: str = "doc_id", text_
     every = small.toDF("bucket", "a", "na").join(small.toDF("bucket", "b", "nb"), "bucket").where("a < b")
     every = every.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * SIMILARITY).select("a", "b")
     tried = written(seemingly_similar(every.unionByName(led).distinct(), nodes), "tried")
-    sets = written(read_sets(docs, tried.select(F.explode(F.array("a", "b")).alias("node")).distinct(), id_col, text_col), "sets")
+    in_pairs = written(tried.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "in_pairs")
+    sets = written(read_sets(docs, in_pairs, id_col, text_col), "sets")
     links = written(linked(tried, sets).distinct(), "links")
 
     # Large buckets with several groups left.
@@ -323,7 +339,7 @@ def find_near_copies(docs: DataFrame, folder: str, id_col: str = "doc_id", text_
     placed = placed.join(several.select("bucket"), "bucket", "left_semi").select("bucket", "band", "node", "n", "home")
     dealt = in_blocks(written(placed, "open")).join(nodes.select("node", "n", "registers"), ["node", "n"])
     near = written(members_to_compare(dealt), "near")
-    more_sets = read_sets(docs, near.select("node").distinct(), id_col, text_col)
+    more_sets = read_sets(docs, written(near.select("node").distinct(), "in_blocks"), id_col, text_col)
     more = written(links_in_blocks(near.join(more_sets, "node")), "more_links")
 
     # An id that several different texts have joins their groups.
