@@ -39,8 +39,11 @@ SHARDS = 8
 #: Documents are cut into stretches in groups of about this many bytes, which
 #: stay in a processor's cache.
 GROUP_BYTES = 1 << 16
-#: Bytes of text whose anchors make a bucket, and of stretches sent at once.
-BUCKET_BYTES, SENT_BYTES = 1 << 22, 1 << 25
+#: Bytes of text whose anchors make a bucket, of text whose documents' anchors
+#: are gathered at once, and of stretches sent at once.
+BUCKET_BYTES, PART_BYTES, SENT_BYTES = 1 << 22, 1 << 24, 1 << 25
+#: Anchors that a task packs at once.
+SENT_ANCHORS = 1 << 20
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,64 +140,94 @@ def lists(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.L
 def shared_anchors(docs: DataFrame) -> DataFrame:
     """``doc`` and the ``anchors`` it shares with others.
 
-    Anchors that several documents of a batch have are known to be shared.
-    To find the others, a batch sends each of its anchors once, with one
-    document, so a bucket of anchors has no more of one than there are batches.
+    Anchors that several documents of a task have are known to be shared. To
+    find the others, a task sends each of its anchors once, with one document,
+    so a bucket of anchors has no more of one than there are senders. All that
+    goes from one task to another is packed into a few rows.
     """
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
+    buckets, parts = 1 + size // BUCKET_BYTES, 1 + size // PART_BYTES
+
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """One row for each part of the documents, with the anchors and their documents."""
+        anchors, owners = (np.concatenate(c) for c in zip(*held))
+        keys, columns = lists(owners % parts, anchors, owners)
+        return pa.RecordBatch.from_arrays([pa.array(keys), *columns], names=["part", "anchors", "docs"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            anchors, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for first, _, data, offsets in groups(*utf8(batch.column(1)), GROUP_BYTES):
-                found, starts, _ = stretches(data, offsets)
-                anchors.append(found.view(np.int64))
-                owners.append(ids[first + np.searchsorted(offsets, starts, "right") - 1])
-            anchors, owners = np.concatenate(anchors), np.concatenate(owners)
+        def spread(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            anchors, owners = (np.concatenate(c) for c in zip(*held))
             order = np.lexsort([anchors, owners])
             anchors, owners = anchors[order], owners[order]
             new = np.append(True, (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1]))[: len(anchors)]
             anchors, owners = anchors[new], owners[new]
             _, one, which, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
             one, several = np.sort(one), counts[which] > 1
-            for known, a, d, spread in ((False, anchors[one], owners[one], anchors[one]), (True, anchors[several], owners[several], owners[several])):
-                keys, columns = lists(spread % buckets, a, d)
+            for known, a, d, to in ((False, anchors[one], owners[one], anchors[one]), (True, anchors[several], owners[several], owners[several])):
+                keys, columns = lists(to % buckets, a, d)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), known)), *columns], names=["bucket", "known", "anchors", "docs"])
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def by_document(anchors: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-            keys, columns = lists(owners, anchors)
-            return pa.RecordBatch.from_arrays([pa.array(keys), *columns], names=["doc", "anchors"])
+        held, waiting = [], 0
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for first, _, data, offsets in groups(*utf8(batch.column(1)), GROUP_BYTES):
+                found, starts, _ = stretches(data, offsets)
+                held.append((found.view(np.int64), ids[first + np.searchsorted(offsets, starts, "right") - 1]))
+                waiting += len(found)
+                if waiting > SENT_ANCHORS:
+                    yield from spread(held)
+                    held, waiting = [], 0
+        if held:
+            yield from spread(held)
 
-        def compared(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def shared(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
             anchors, owners = (np.concatenate(c) for c in zip(*held))
             order = np.argsort(anchors)
             anchors, owners = anchors[order], owners[order]
-            starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+            starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)])
+            if not len(starts):
+                return anchors, owners
             several = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
-            shared = np.repeat(several, np.diff(np.append(starts, len(anchors))))
-            return by_document(anchors[shared], owners[shared])
+            wanted = np.repeat(several, np.diff(np.append(starts, len(anchors))))
+            return anchors[wanted], owners[wanted]
 
-        held, bucket = [], None
+        held, bucket, ready = [], None, []
         for batch in batches:
             for row, (at, known) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                pair = tuple(batch.column(c)[row].values.to_numpy() for c in (2, 3))
-                if known:
-                    yield by_document(*pair)
-                    continue
                 if at != bucket and held:
-                    yield compared(held)
+                    ready.append(shared(held))
                     held = []
                 bucket = at
-                held.append(pair)
+                (ready if known else held).append(tuple(batch.column(c)[row].values.to_numpy() for c in (2, 3)))
+                if sum(len(a) for a, _ in ready) > SENT_ANCHORS:
+                    yield packed(ready)
+                    ready = []
+        if held:
+            ready.append(shared(held))
+        if ready:
+            yield packed(ready)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def by_document(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            anchors, owners = (np.concatenate(c) for c in zip(*held))
+            keys, columns = lists(owners, anchors)
+            return pa.RecordBatch.from_arrays([pa.array(keys), *columns], names=["doc", "anchors"])
+
+        held, part = [], None
+        for batch in batches:
+            for row, at in enumerate(batch.column(0).to_pylist()):
+                if at != part and held:
+                    yield by_document(held)
+                    held = []
+                part = at
+                held.append(tuple(batch.column(c)[row].values.to_numpy() for c in (1, 2)))
         if held:
-            yield compared(held)
+            yield by_document(held)
 
     sent = map_arrow(docs, send, "bucket long, known boolean, anchors array<long>, docs array<long>")
-    found = map_arrow(sent.repartition("bucket").sortWithinPartitions("bucket"), find, "doc long, anchors array<long>")
-    return found.groupBy("doc").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    found = map_arrow(sent.repartition("bucket").sortWithinPartitions("bucket"), find, "part long, anchors array<long>, docs array<long>")
+    return map_arrow(found.repartition("part").sortWithinPartitions("part"), gather, "doc long, anchors array<long>")
 
 
 def shared_stretches(docs: DataFrame) -> DataFrame:
