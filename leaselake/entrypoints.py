@@ -29,7 +29,7 @@ from leaselake.operators import cleaning, quality
 from leaselake.operators.estimate import estimate_rent
 from leaselake.operators.identity import identity_clusters
 from leaselake.operators.joins import enrich
-from leaselake.plans import dashboard, jobs, lease_quality, market, people, quarantine, reports
+from leaselake.plans import dashboard, jobs, lease_quality, leasing, market, people, quarantine, reports
 from leaselake.plans import silver as silver_plans
 from leaselake.plans.layers import Layers
 from leaselake.session import work_folder
@@ -545,11 +545,28 @@ def dashboard_lease_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.lease_cube(L.fact_lease, L.dim_location)
 
 
-#: The day that the dashboard of the source tables shows: the end of their last closed half-year.
-DASHBOARD_DAY = dt.date(2025, 6, 30)
+#: The day that the source tables are looked at: the end of their last closed half-year.
+CLOSING_DAY = dt.date(2025, 6, 30)
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = DASHBOARD_DAY) -> DataFrame:
+def upcoming_vacancies(spark: SparkSession, tables_dir: str, as_of: dt.date = CLOSING_DAY) -> DataFrame:
+    """Properties whose last contract ends on ``as_of`` or later, and whom to call."""
+    L = _layers(spark, tables_dir)
+    return leasing.upcoming_vacancies(L.fact_lease, L.silver_property_rows, read_table(spark, tables_dir, "rent_person"), as_of)
+
+
+def suspect_lease_amounts(spark: SparkSession, tables_dir: str, factor: float = 10) -> DataFrame:
+    """Lease amounts far from their city's median, and the city's mean without them."""
+    L = _layers(spark, tables_dir)
+    return leasing.suspect_lease_amounts(L.fact_lease, L.dim_location, factor)
+
+
+def same_property_rent_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly rent level, each property compared only with itself."""
+    return leasing.same_property_rent_index(_layers(spark, tables_dir).fact_lease)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = CLOSING_DAY) -> DataFrame:
     """All figures of the dashboard, written as one table from one state of the gold data."""
     L = _layers(spark, tables_dir)
     lake = _lake(spark, "dashboard")

@@ -17,6 +17,7 @@ from leaselake.plans import dashboard_sql as D
 from leaselake.plans import jobs_sql as J
 from leaselake.plans import layers_sql as L
 from leaselake.plans import lease_quality_sql as LQ
+from leaselake.plans import leasing_sql as LS
 from leaselake.plans import market_sql as M
 from leaselake.plans import people_sql as P
 from leaselake.plans import reports_sql as R
@@ -89,10 +90,12 @@ CASES = {
     "lease_corrections": (q.lease_corrections, LQ.LEASE_CORRECTIONS_SQL),
     "quarantine_rejected_rows": (q.quarantine_rejected_rows, P.QUARANTINE_REJECTED_ROWS_SQL),
     "merge_reregistered_people": (q.merge_reregistered_people, P.MERGE_REREGISTERED_PEOPLE_SQL),
+    "upcoming_vacancies": (q.upcoming_vacancies, LS.upcoming_vacancies_sql(q.CLOSING_DAY.isoformat())),
+    "suspect_lease_amounts": (q.suspect_lease_amounts, LS.SUSPECT_LEASE_AMOUNTS_SQL),
     "comparable_rents": (q.comparable_rents, M.COMPARABLE_RENTS_SQL),
     "market_trends_by_city": (q.market_trends_by_city, M.MARKET_TRENDS_BY_CITY_SQL),
     "dashboard_lease_cube": (q.dashboard_lease_cube, D.DASHBOARD_LEASE_CUBE_SQL),
-    "dashboard_refresh": (q.dashboard_refresh, D.dashboard_sql(q.DASHBOARD_DAY.isoformat())),
+    "dashboard_refresh": (q.dashboard_refresh, D.dashboard_sql(q.CLOSING_DAY.isoformat())),
     "orphan_leases_by_reason": (q.orphan_leases_by_reason, LQ.ORPHAN_LEASES_BY_REASON_SQL),
 }
 
@@ -117,6 +120,8 @@ ODD_CASES = [
     "quarantine_rejected_rows",
     "merge_reregistered_people",
     "comparable_rents",
+    "upcoming_vacancies",
+    "suspect_lease_amounts",
     "market_trends_by_city",
     "dashboard_lease_cube",
     "dashboard_refresh",
