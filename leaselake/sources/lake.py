@@ -42,6 +42,8 @@ class Lake:
     root: str
     fmt: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    #: Version folders that this object has written.
+    written: list[str] = field(default_factory=list, compare=False)
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -88,6 +90,19 @@ class Lake:
         whole = [v for v in versions if not any(p.startswith(f"{v}/") for p in parts)]
         return sorted(set(parts + whole) - used)
 
+    def discard_superseded(self, layer: str, table: str) -> list[str]:
+        """Delete those superseded folders that this object has written itself,
+        and return the others, which earlier runs wrote and whoever runs the
+        lake has to delete. No reader may be at work on them."""
+        left = []
+        for folder in self.superseded(layer, table):
+            if any(folder == w or folder.startswith(f"{w}/") for w in self.written):
+                files, path = self._files(folder)
+                files.delete(path, True)
+            else:
+                left.append(folder)
+        return left
+
     def _write_version(
         self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str], kept: Sequence[str] = (), in_parts: bool = False
     ) -> int:
@@ -108,6 +123,7 @@ class Lake:
                 folders = [f"{version}/empty"]
                 df.drop(PART).limit(0).write.format(self.fmt).options(**self.options).save(f"{base}/{folders[0]}")
             self._publish(base, version, json.dumps(folders))
+            self.written.append(f"{base}/{version}")
         except BaseException:
             files, path = self._files(f"{base}/{version}")
             files.delete(path, True)
