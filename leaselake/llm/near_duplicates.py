@@ -332,12 +332,13 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
 
 
 def keep_one_of_each(docs: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of each group, with all its columns:
-    one row, if several have that id. Rows without an id all stay."""
+    """The document with the smallest id of each group, with all its columns.
+    Of repeated rows with that id and text one stays; different texts that
+    share an id all stay, as do rows without an id."""
     found = near_duplicate_groups(docs, folder, id_col)
     others = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     number = free_name(docs.columns, "number")
     row = F.xxhash64(*docs.columns)
-    same = Window.partitionBy(id_col, F.when(F.col(id_col).isNull(), row)).orderBy(row)
+    same = Window.partitionBy(id_col, F.when(F.col(id_col).isNull(), row).otherwise(F.xxhash64("text"))).orderBy(row)
     left = docs.join(others, id_col, "left_anti").withColumn(number, F.row_number().over(same))
     return left.where((F.col(number) == 1) | F.col(id_col).isNull()).select(*docs.columns)

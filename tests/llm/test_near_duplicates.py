@@ -93,11 +93,11 @@ def test_a_copy_without_an_id_hides_no_links(spark, scratch):
 
 def test_one_of_each_group_stays(spark, scratch):
     text = "a b c d e f g h i j k l m n o p q r s t u v w x y z " * 3
-    rows = [(3, text), (1, text), (1, text), (2, text + "end"), (7, None), (8, None), (None, text), (9, "apart")]
+    rows = [(3, text), (1, text), (1, text), (2, text + "end"), (7, None), (8, None), (None, text), (9, "apart"), (9, "other text")]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, number int")
     left = keep_one_of_each(docs, scratch)
     assert left.columns == docs.columns
-    assert pairs(left.select("doc_id")) == [(None,), (1,), (7,), (8,), (9,)]
+    assert pairs(left.select("doc_id")) == [(None,), (1,), (7,), (8,), (9,), (9,)]
 
 
 def test_no_documents(spark, scratch):
