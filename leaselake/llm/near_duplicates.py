@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from leaselake.llm.sketches import marked
+from leaselake.llm.storage import delete_table
 from leaselake.llm.texts import SPACED, free_name, groups, hashed_words, map_arrow, mix, utf8, windows
 from leaselake.operators.identity import connected_components
 
@@ -41,6 +43,8 @@ RARE_MATCHES = 0.02
 #: Shingles on either side of a block of sets that are compared together, and
 #: what a set counts for besides its shingles.
 BLOCK, PER_SET = 1 << 17, 100
+#: Rare prefix shingles that are matched at once, and that a task packs at once.
+MATCHED, PACKED = 1 << 20, 1 << 21
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -141,9 +145,75 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_arrow(docs.select(F.col(id_col).cast("long").alias("doc"), text_col), run, schema)
 
 
+def pack(prefixes: DataFrame, parts: int) -> DataFrame:
+    """The ``rare`` shingles of all prefixes, dealt to ``parts`` by hash.
+    What a task sends to a part goes in few rows: the ``shingles``, and the
+    documents that hold them, each for so many ``times``."""
+    lists = {"shingles": pa.int64(), "doc": pa.int64(), "n": pa.int32(), "matches": pa.int32(), "times": pa.int32()}
+
+    def packed(tables: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        docs, n, matches, sizes, shingles = (np.concatenate(c) for c in zip(*tables))
+        shingles, owner = shingles.view(np.uint64), np.repeat(np.arange(len(docs)), sizes)
+        part = ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        part, owner, shingles = part[order], owner[order], shingles[order].view(np.int64)
+        starts = np.flatnonzero(np.append(True, np.diff(part) != 0)) if len(part) else np.zeros(0, np.int64)
+        runs = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (np.diff(owner) != 0))) if len(part) else starts
+        ends = np.append(starts, len(part))
+        of_run = np.searchsorted(runs, ends).astype(np.int32)
+        held, times = owner[runs], np.diff(np.append(runs, len(part)))
+        values = {"shingles": shingles, "doc": docs[held], "n": n[held], "matches": matches[held], "times": times}
+        columns = [
+            pa.ListArray.from_arrays(ends.astype(np.int32) if name == "shingles" else of_run, pa.array(values[name]).cast(kind))
+            for name, kind in lists.items()
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(part[starts]), *columns], names=["part", *lists])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
+        for batch in batches:
+            rare = batch.column(3)
+            sizes = np.diff(rare.offsets.to_numpy())
+            held.append((*(batch.column(k).to_numpy() for k in range(3)), sizes, rare.flatten().to_numpy()))
+            waiting += int(sizes.sum())
+            if waiting > PACKED:
+                yield packed(held)
+                held, waiting = [], 0
+        if held:
+            yield packed(held)
+
+    picked = prefixes.where("size(rare) > 0").select("doc", "n", "matches", "rare")
+    return map_arrow(picked, run, "part int, shingles array<long>, doc array<long>, n array<int>, matches array<int>, times array<int>")
+
+
+def shared_rare(prefixes: DataFrame, parts: int) -> DataFrame:
+    """A row for each document and ``rare`` shingle of its prefix that some other
+    document's prefix has too, with its first holder, the leader. A rare shingle has
+    few holders, so no part is large."""
+
+    def run(part: pa.Table) -> pa.Table:
+        shingle = part["shingles"].combine_chunks().flatten().to_numpy()
+        times = part["times"].combine_chunks().flatten().to_numpy()
+        doc, n, matches = (np.repeat(part[c].combine_chunks().flatten().to_numpy(), times) for c in ("doc", "n", "matches"))
+        order = np.lexsort([matches, n, doc, shingle])
+        shingle, doc, n, matches = shingle[order], doc[order], n[order], matches[order]
+        first = np.flatnonzero(np.append(True, np.diff(shingle) != 0)) if len(shingle) else np.zeros(0, np.int64)
+        sizes = np.diff(np.append(first, len(shingle)))
+        several = doc[first] < doc[first + sizes - 1]
+        keep, leader = np.repeat(several, sizes), np.repeat(first[several], sizes[several])
+        columns = [*(c[keep] for c in (shingle, doc, n, matches)), *(c[leader] for c in (doc, n, matches))]
+        return pa.table([pa.array(c).cast(pa.int64()) for c in columns], names=names)
+
+    names = ["shingle", "doc", "n", "matches", "leader_doc", "leader_n", "leader_matches"]
+    found = pack(prefixes, parts).groupBy("part").applyInArrow(run, ", ".join(f"{c} long" for c in names))
+    leader = F.struct(*[F.col(f"leader_{c}").alias(c) for c in ("doc", "n", "matches")])
+    return found.select("shingle", "doc", "n", "matches", leader.alias("leader"))
+
+
 def read_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc`` and its ``shingles`` for the documents in ``ids``."""
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).join(ids, "doc", "left_semi")
+    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
+    texts = marked(texts, ids.toDF("node")).withColumnRenamed("node", "doc").join(ids, "doc", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,7 +298,7 @@ def with_reach(placed: DataFrame, signed: DataFrame) -> DataFrame:
     so a document stays where it reaches some set or some document whose prefix
     ends no later reaches it.
     """
-    prefixes = signed.where("matches > 0").select("doc", "n", (F.col("n") - F.size("rare") - F.size("common")).alias("beyond"), "last")
+    prefixes = signed.where("matches > 0").select("doc", "n", (F.col("n") - F.col("size")).alias("beyond"), "last")
     counted = placed.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("met")).join(prefixes, ["doc", "n"])
     counted = counted.groupBy("doc", "n", "beyond", "last").agg(F.max("met").alias("met"))
     reach = F.floor((F.col("beyond") + F.col("met")) * (100 + SIMILARITY) / SIMILARITY) - F.col("n")
@@ -246,7 +316,7 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
     link with nothing. Rows with the same whole-number id count as one
     document, which has the links of all; a row without an id has no group,
     so its ``component_id`` is null. Other columns are ignored. Intermediate
-    tables are kept in ``folder``.
+    tables are kept in ``folder``; the large ones are deleted once they are used.
     """
     spark = docs.sparkSession
 
@@ -254,28 +324,35 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = kept(signatures(docs, id_col, text_col), "signatures")
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        """``compare`` for pairs whose texts are read for it."""
+        ids = kept(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), f"{name}_ids")
+        sets = kept(read_sets(docs, ids, id_col, text_col), f"{name}_sets")
+        found = kept(compare(pairs, sets), name)
+        delete_table(spark, f"{folder}/{name}_sets")
+        return found
+
+    prefixes = kept(signatures(docs, id_col, text_col), "prefixes")
+    size = F.coalesce(F.size("rare") + F.size("common"), F.lit(0))
+    rows = kept(prefixes.select("doc", "n", "key", "key2", "matches", "last", size.alias("size")), "signatures")
     named = rows.where("doc IS NOT NULL")
 
     # Prefix shingles that two documents or more hold, each with its first holder, the leader.
+    with_id = prefixes.where("doc IS NOT NULL")
     me = F.struct("doc", "n", "matches")
-    rare = named.select(F.explode("rare").alias("shingle"), me.alias("me"))
-    each = Window.partitionBy("shingle")
-    rare = rare.select("*", F.min("me").over(each).alias("leader"), F.max("me.doc").over(each).alias("last")).where("leader.doc < last")
-    common = named.select(F.explode("common").alias("shingle"), me.alias("me"))
+    common = with_id.select(F.explode("common").alias("shingle"), me.alias("me"))
     leaders = common.groupBy("shingle").agg(F.min("me").alias("leader"), F.max("me.doc").alias("last")).where("leader.doc < last")
-    columns = ["shingle", "me.*", "leader"]
-    shared = kept(rare.select(*columns).unionByName(common.join(leaders, "shingle").select(*columns)), "shared")
-
-    able = kept(able_to_link(shared, named), "able")
-    sets = kept(read_sets(docs, able, id_col, text_col), "sets")
-    shared = shared.join(able, "doc", "left_semi")
+    common = common.join(leaders, "shingle").select("shingle", "me.*", "leader")
+    parts = 1 + (named.agg(F.sum("size")).first()[0] or 0) // MATCHED
+    shared = kept(shared_rare(with_id, parts).unionByName(common), "shared")
+    delete_table(spark, f"{folder}/prefixes")
+    shared = shared.join(kept(able_to_link(shared, named), "able"), "doc", "left_semi")
 
     fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
     led = shared.where((F.col("doc") > F.col("leader.doc")) & fits(F.col("n"), F.col("leader.n")))
     led = led.groupBy("doc", "leader", "matches").count().where(F.col("count") >= F.least("matches", "leader.matches"))
     best = led.groupBy("doc").agg(F.max_by("leader.doc", "count").alias("a")).select("a", F.col("doc").alias("b"))
-    followers = kept(compare(best, sets).where("linked"), "followers")
+    followers = compared(kept(best, "best"), "led").where("linked")
 
     classes = named.where("n > 0").select(F.col("doc").alias("person_id"), F.concat_ws(":", "key", "key2", "n").alias("identifier"))
 
@@ -308,7 +385,7 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
         F.max(F.greatest("oa", "ob")).alias("beyond"), F.min(F.col("na") + F.col("nb")).alias("sizes"),
     )
     meeting = meeting.where("met >= least").where(enough(F.col("met") + F.col("beyond"), F.col("sizes"), 0))
-    leaders_met = kept(compare(kept(meeting, "meeting"), sets), "leaders_met")
+    leaders_met = compared(kept(meeting, "meeting").select("a", "b"), "leaders_met")
 
     # Members of y that could link with some member of x, though the leaders do not.
     members = placed.select(F.col("home").alias("x"), "doc", "n", "in_home", "reach", "last").distinct()
@@ -325,6 +402,9 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
     most_in_x = F.least(F.col("n"), F.col("both") + F.col("n") - F.col("in_home"))
     near = kept(near.where(enough(most_in_x + F.col("outside"), F.col("smallest"), F.col("n"))).select("x", "doc", "n"), "near")
 
+    members = members.join(near.select("x").distinct(), "x", "left_semi")
+    sets = kept(read_sets(docs, near.select("doc").unionByName(members.select("doc")).distinct(), id_col, text_col), "sets")
+
     links = followers.select("a", "b").unionByName(leaders_met.where("linked").select("a", "b"))
     grouped = components(links.unionByName(kept(links_in_blocks(near, members, sets), "links")))
     found = rows.select("doc", F.col("n").alias("n_shingles")).join(grouped, "doc", "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -40,3 +41,10 @@ def open_random(uri: str) -> pa.NativeFile:
     """A file for reads at any position; a local file is mapped into memory."""
     system, path = _resolve(uri)
     return pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
+
+
+def delete_table(spark: SparkSession, path: str) -> None:
+    """Delete a table's folder; only for intermediate tables that the caller wrote in this run."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
