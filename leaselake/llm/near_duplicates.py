@@ -211,9 +211,10 @@ def shared_rare(prefixes: DataFrame, parts: int) -> DataFrame:
 
 
 def read_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc`` and its ``shingles`` for the documents in ``ids``."""
+    """``doc`` and its ``shingles`` for the documents in ``ids``, which are distinct."""
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
-    texts = marked(texts, ids.toDF("node")).withColumnRenamed("node", "doc").join(ids, "doc", "left_semi")
+    # A semi-join would be moved ahead of the filter, and all texts be shuffled.
+    texts = marked(texts, ids.toDF("node")).withColumnRenamed("node", "doc").join(ids, "doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
