@@ -77,11 +77,10 @@ def audit_foreign_key(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec
     one row per distinct ``(relation, child_key, fk_value)``, where relation
     is ``'child_table.column'``. A NULL foreign key is not a violation.
 
-    Orphan key *values* are found first, among the distinct foreign-key
-    values (far fewer than child rows, and reduced map-side), and only then
-    are the child rows carrying them picked out with a semi-join; when the
-    orphan values are few, adaptive execution broadcasts them and the child
-    table is never shuffled for the check."""
+    Each relation is one anti-join that keeps only the parent's keys in
+    memory: child rows stream past them without being sorted, so a task's
+    memory follows the number of parent keys it holds, however many child
+    rows there are and however often one of them names the same parent."""
     frames = []
     for spec in specs:
         child = tables[spec.name]
@@ -91,9 +90,8 @@ def audit_foreign_key(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec
                 F.col(spec.key).cast("bigint").alias("child_key"),
                 F.col(fk.column).cast("bigint").alias("fk_value"),
             )
-            values = pairs.select("fk_value").distinct()
-            orphan_values = values.join(parent, values["fk_value"] == parent["__pk"], "left_anti")
-            orphans = pairs.join(orphan_values, "fk_value", "left_semi").distinct()
+            known = parent.hint("shuffle_hash")
+            orphans = pairs.join(known, pairs["fk_value"] == known["__pk"], "left_anti").distinct()
             frames.append(
                 orphans.select(F.lit(f"{spec.name}.{fk.column}").alias("relation"), "child_key", "fk_value")
             )

@@ -54,3 +54,13 @@ def test_geo_reports_aggregate_before_the_location_join(spark, sf_small, name):
     join_at = next(i for i, line in enumerate(lines) if "Join Inner" in line and "location_id" in line)
     below = "\n".join(lines[join_at:])
     assert "Aggregate [location_id" in below
+
+
+def test_foreign_keys_are_checked_without_sorting_child_rows(spark, sf_small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(q.audit_foreign_key(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and plan.count("ShuffledHashJoin") == 7
