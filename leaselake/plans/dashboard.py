@@ -25,9 +25,10 @@ def lease_cube(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
 
     The fact is read once. Each lease counts for its tenant and for its
     property; leases are summed up per person or property, city and month, and
-    those sums are dealt by person or property. From there every level is a
-    local aggregate, so nine levels cost one shuffle of the leases, and a hot
-    tenant is reduced to a row per city and month before it.
+    those sums are dealt by person or property, so a hot tenant is reduced to a
+    row per city and month before. There each row is marked at the levels where
+    it is the first of its person or property. The marks add up to the distinct
+    numbers, so all nine levels follow from one table of sums per city and month.
     """
     ids = F.array(
         F.struct(F.lit("tenant").alias("kind"), F.col("tenant_id").alias("id"), F.lit(1).alias("leases"), F.col("amount").alias("amount")),
@@ -36,22 +37,44 @@ def lease_cube(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     leases = fact.select("location_id", F.year("term_date").alias("year"), F.month("term_date").alias("month"), "tenant_id", "property_id", "amount")
     geo = leases.join(dim_location.select("location_id", "state_name", "city_name"), "location_id")
     each = geo.select(*KEYS, F.inline(ids)).groupBy("kind", "id", *KEYS).agg(F.sum("leases").alias("leases"), F.sum("amount").alias("amount"))
-    each = each.repartition("kind", "id")
-    levels = []
-    for place, place_keys in PLACES.items():
-        for period, period_keys in PERIODS.items():
-            keys = [*place_keys, *period_keys]
-            once = each.groupBy("kind", "id", *keys).agg(F.sum("leases").alias("leases"), F.sum("amount").alias("amount"))
-            distinct = lambda kind: F.count_if((F.col("kind") == kind) & F.col("id").isNotNull())
-            totals = once.groupBy(*keys).agg(
-                F.sum("leases").alias("lease_count"), F.sum("amount").alias("revenue"),
-                distinct("tenant").alias("tenants"), distinct("property").alias("properties"),
-            ).where("lease_count > 0")  # without keys, an empty fact has a row too
-            named = [F.col(k) if k in keys else F.lit(None).cast(kind).alias(k) for k, kind in KEYS.items()]
-            levels.append(totals.select(
-                F.lit(place).alias("place_level"), F.lit(period).alias("period_level"), *named, "lease_count", "revenue", "tenants", "properties"
-            ))
-    return reduce(DataFrame.unionByName, levels)
+    marked = _mark_first(each.repartition("kind", "id"))
+    levels = [(place, period) for place in PLACES for period in PERIODS]
+    counts = [
+        F.count_if(F.col(f"{place}_{period}") & (F.col("kind") == kind) & F.col("id").isNotNull()).alias(f"{kind}_{place}_{period}")
+        for place, period in levels for kind in ("tenant", "property")
+    ]
+    cells = marked.groupBy(*KEYS).agg(F.sum("leases").alias("leases"), F.sum("amount").alias("amount"), *counts)
+
+    def at_level(place: str, period: str) -> Column:
+        keys = [*PLACES[place], *PERIODS[period]]
+        named = [(F.col(k) if k in keys else F.lit(None).cast(kind)).alias(k) for k, kind in KEYS.items()]
+        return F.struct(
+            F.lit(place).alias("place_level"), F.lit(period).alias("period_level"), *named, F.col("leases"), F.col("amount"),
+            F.col(f"tenant_{place}_{period}").alias("tenants"), F.col(f"property_{place}_{period}").alias("properties"),
+        )
+
+    return cells.select(F.inline(F.array(*[at_level(*level) for level in levels]))).groupBy("place_level", "period_level", *KEYS).agg(
+        F.sum("leases").alias("lease_count"), F.sum("amount").alias("revenue"),
+        F.sum("tenants").alias("tenants"), F.sum("properties").alias("properties"),
+    )
+
+
+def _mark_first(each: DataFrame) -> DataFrame:
+    """``each`` with a column per pair of levels: whether the row is the first
+    of its person or property there. Rows of one group lie together in one of
+    three orders, where a row is compared with the one before it."""
+    orders = (
+        (["state_name", "city_name", "year", "month"], [("all", "all"), ("state", "all"), ("city", "all"), ("city", "year"), ("city", "month")]),
+        (["state_name", "year", "month", "city_name"], [("state", "year"), ("state", "month")]),
+        (["year", "month", "state_name", "city_name"], [("all", "year"), ("all", "month")]),
+    )
+    for order, levels in orders:
+        before = F.lag(F.struct(*KEYS)).over(Window.partitionBy("kind", "id").orderBy(*order))
+        each = each.withColumn("before", before)
+        same = lambda keys: reduce(Column.__and__, [F.col(f"before.{k}").eqNullSafe(F.col(k)) for k in keys], F.lit(True))
+        marks = {f"{a}_{b}": F.col("before").isNull() | ~same([*PLACES[a], *PERIODS[b]]) for a, b in levels}
+        each = each.withColumns(marks).drop("before")
+    return each
 
 
 #: Sums that every figure of the dashboard follows from.
