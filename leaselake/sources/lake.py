@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 LANDING, BRONZE, SILVER, GOLD, AUDIT = "landing", "bronze", "silver", "gold", "audit"
@@ -36,7 +36,8 @@ VERSIONS, PART = "_versions", "_part"
 class Lake:
     """A lake rooted at ``root`` storing tables in ``fmt`` (Parquet by
     default; any format Spark can read and write as files works, with
-    ``options`` passed to every writer)."""
+    ``options`` passed to every writer). Parquet and ORC files are compressed
+    with Zstandard, which takes about a fourth less room than their default."""
 
     spark: SparkSession
     root: str
@@ -50,6 +51,10 @@ class Lake:
 
     # -- versions ---------------------------------------------------------------
 
+    def _writer(self, df: DataFrame) -> DataFrameWriter:
+        small = {"compression": "zstd"} if self.fmt in ("parquet", "orc") else {}
+        return df.write.format(self.fmt).options(**{**small, **self.options})
+
     def _files(self, path: str):
         """The Hadoop file system of ``path`` and the path as it takes it."""
         context = self.spark.sparkContext
@@ -112,7 +117,7 @@ class Lake:
         number = int(newest.split("-")[0]) + 1 if newest else 1
         version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         try:
-            writer = df.write.format(self.fmt).options(**self.options)
+            writer = self._writer(df)
             (writer.partitionBy(*partition_by) if partition_by else writer).save(f"{base}/{version}")
             made = [version]
             if in_parts:
@@ -121,7 +126,7 @@ class Lake:
             folders = [*(k.removeprefix(f"{base}/") for k in kept), *made]
             if not folders:  # a file without rows keeps the columns of a table that has no parts left
                 folders = [f"{version}/empty"]
-                df.drop(PART).limit(0).write.format(self.fmt).options(**self.options).save(f"{base}/{folders[0]}")
+                self._writer(df.drop(PART).limit(0)).save(f"{base}/{folders[0]}")
             self._publish(base, version, json.dumps(folders))
             self.written.append(f"{base}/{version}")
         except BaseException:
@@ -198,4 +203,4 @@ class Lake:
         return all(f.rpartition("/")[2].startswith(f"{PART}=") for f in self.folders(layer, table))
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.format(self.fmt).mode("append").options(**self.options).save(self.path(layer, table))
+        self._writer(df).mode("append").save(self.path(layer, table))

@@ -41,6 +41,13 @@ def test_a_table_can_be_made_from_itself_with_other_columns(spark, scratch):
     assert sorted(map(tuple, lake.read(GOLD, "t").collect())) == [(0, 0), (1, 2), (2, 4)]
 
 
+def test_files_are_compressed_with_zstandard(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.overwrite(spark.range(3), GOLD, "t")
+    names = [f.rpartition("/")[2] for f in lake.read(GOLD, "t").inputFiles()]
+    assert names and all(".zstd." in n for n in names)
+
+
 def test_parts_are_replaced_alone(spark, scratch):
     lake, rows = Lake(spark, scratch), spark.range(30).withColumn("part", (F.col("id") / 10).cast("int"))
     assert lake.overwrite_parts(rows, GOLD, "t", "part") == 30
