@@ -15,6 +15,8 @@ from leaselake.operators.changes import changed_rows
 from leaselake.sources.lake import GOLD, Lake
 
 FACT, CHANGES = "fact_lease", "fact_lease_changes"
+#: Today's fact as planned, from which the changes and the changed parts are read.
+TODAY = "fact_lease_today"
 #: Lease ids in a part of the stored fact.
 PART_IDS = 5_000_000
 
@@ -28,18 +30,23 @@ def refresh_fact(lake: Lake, fact: DataFrame, part_ids: int = PART_IDS) -> DataF
     """Bring the stored fact up to ``fact``, the plan of today's, and return
     the changes, read back from the lake.
 
-    Changed parts are written from today's plan, not by applying the changes,
-    so the result is today's fact even where an earlier run stopped between
-    two writes. Without changes the stored fact stays untouched. A fact that is
-    not stored yet, or not in parts, is written whole.
+    Today's plan is run once and its rows are kept in a table of their own.
+    Changed parts are written from them, not by applying the changes, so the
+    result is today's fact even where an earlier run stopped between two
+    writes. Without changes the stored fact stays untouched. A fact that is not
+    stored yet, or not in parts, is written whole.
     """
-    stored = lake.read(GOLD, FACT) if lake.exists(GOLD, FACT) else fact.limit(0)
-    lake.overwrite(changed_rows(stored, fact), GOLD, CHANGES)
+    is_stored = lake.exists(GOLD, FACT)
+    lake.overwrite(fact, GOLD, TODAY)
+    lake.discard_superseded(GOLD, TODAY)
+    today = lake.read(GOLD, TODAY)
+    changed = changed_rows(lake.read(GOLD, FACT), today) if is_stored else today.select(F.lit("added").alias("change"), "*")
+    lake.overwrite(changed, GOLD, CHANGES)
     changes = lake.read(GOLD, CHANGES)
-    if not lake.exists(GOLD, FACT) or not lake.in_parts(GOLD, FACT):
-        lake.overwrite_parts(with_part(fact, part_ids), GOLD, FACT, "part")
+    if not is_stored or not lake.in_parts(GOLD, FACT):
+        lake.overwrite_parts(with_part(today, part_ids), GOLD, FACT, "part")
         return changes
     touched = with_part(changes, part_ids).agg(F.sort_array(F.collect_set("part"))).first()[0]
     if touched:
-        lake.overwrite_parts(with_part(fact, part_ids).where(F.col("part").isin(touched)), GOLD, FACT, "part", touched)
+        lake.overwrite_parts(with_part(today, part_ids).where(F.col("part").isin(touched)), GOLD, FACT, "part", touched)
     return changes

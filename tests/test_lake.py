@@ -93,3 +93,17 @@ def test_fact_refresh_repairs_a_stopped_run(spark, scratch):
     lake.overwrite(changed_rows(lake.read(GOLD, "fact_lease"), frame([(1, 1, 1)])), GOLD, "fact_lease_changes")
     assert [tuple(r) for r in incremental.refresh_fact(lake, frame([(1, 1, 1)]), 10).collect()] == [("removed", 2, 1, 1)]
     assert [tuple(r) for r in lake.read(GOLD, "fact_lease").collect()] == [(1, 1, 1)]
+
+
+def test_todays_fact_is_planned_once(spark, scratch):
+    rows_made = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def amount(lease_id):
+        rows_made.add(1)
+        return lease_id + 100
+
+    fact = spark.range(20).select(F.col("id").alias("lease_id"), F.lit(1).alias("property_id"), amount("id").alias("amount"))
+    lake = Lake(spark, scratch)
+    assert incremental.refresh_fact(lake, fact, 10).count() == 20 and rows_made.value == 20
+    assert incremental.refresh_fact(lake, fact.where("lease_id > 0"), 10).count() == 1 and rows_made.value == 39
