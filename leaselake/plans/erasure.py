@@ -13,6 +13,9 @@ from leaselake.sources.lake import AUDIT, BRONZE, GOLD, LANDING, SILVER, Lake
 
 #: Ids of everyone erased so far; ids alone are not personal data here.
 ERASED = "erased_people"
+#: Up to so many ids are sent to every task (some 250 MB), so that the tables are
+#: rewritten where they lie; more are joined by a shuffle of the tables.
+SENT_IDS = 4_000_000
 PERSONAL = ("person_name", "tax_id", "birth_date", "address", "phone", "sex")
 #: Where personal data lies: layer, table, its name in reports, the person's id,
 #: and the name, tax id and birth date with all other columns to erase.
@@ -43,8 +46,9 @@ def erase_people(lake: Lake, requests: DataFrame) -> list[str]:
     found = asked.unionByName(people.join(shared, "digits", "left_semi").select("person_id"))
     if lake.exists(AUDIT, ERASED):
         found = found.unionByName(lake.read(AUDIT, ERASED))
-    lake.overwrite(found.where("person_id IS NOT NULL").distinct(), AUDIT, ERASED)
+    number = lake.overwrite(found.where("person_id IS NOT NULL").distinct(), AUDIT, ERASED)
     erased = lake.read(AUDIT, ERASED).withColumn("gone", F.lit(True))
+    erased = F.broadcast(erased) if number <= SENT_IDS else erased
     left = []
     for layer, table, _, key, columns in HOLDERS:
         rows, gone = lake.read(layer, table), "__gone"

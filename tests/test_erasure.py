@@ -40,3 +40,21 @@ def test_versions_of_earlier_runs_are_named_not_deleted(spark, scratch):
     lake.overwrite(spark.range(3), GOLD, "t")
     lake.overwrite(spark.range(4), GOLD, "t")
     assert lake.discard_superseded(GOLD, "t") == old and lake.superseded(GOLD, "t") == old
+
+
+def test_tables_are_not_shuffled_to_erase_few_people(spark, scratch, monkeypatch):
+    lake, sources = Lake(spark, scratch), worked_example(spark)
+    lake.overwrite(sources["rent_person"], LANDING, "rent_person")
+    jobs.bronze_layer(lake, RunContext(), sources=sources)
+    jobs.silver_layer(lake, RunContext())
+    jobs.gold_layer(lake, RunContext())
+    plans, join = [], erasure.enrich
+    monkeypatch.setattr(erasure, "enrich", lambda *a: plans.append(join(*a)) or plans[-1])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erasure.erase_people(lake, spark.createDataFrame([(1,)], "person_id long"))
+        assert len(plans) == 5
+        assert all("Exchange hashpartitioning" not in p._jdf.queryExecution().executedPlan().toString() for p in plans)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
