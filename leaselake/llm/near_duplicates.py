@@ -43,8 +43,9 @@ RARE_MATCHES = 0.02
 #: Shingles on either side of a block of sets that are compared together, and
 #: what a set counts for besides its shingles.
 BLOCK, PER_SET = 1 << 17, 100
-#: Rare prefix shingles that are matched at once, and that a task packs at once.
-MATCHED, PACKED = 1 << 20, 1 << 21
+#: Rare prefix shingles that are matched at once, and that a task packs at once,
+#: which bounds memory.
+MATCHED, PACKED = 1 << 18, 1 << 19
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -60,6 +61,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return sets
 
 
+def found_often(values: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values found more than so many ``times`` (at least one), in ascending
+    order, and how often. ``values`` is sorted in place: it can be large, and
+    most of it is found once."""
+    values.sort()
+    later = values[times:]
+    found = np.unique(later[later == values[: len(later)]])
+    return found, np.searchsorted(values, found, "right") - np.searchsorted(values, found)
+
+
 def common_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many documents hold, in ascending order, and how many at
     least. Every document is counted, batch by batch; a shingle that is
@@ -69,10 +80,11 @@ def common_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for _, _, data, offsets in groups(*utf8(batch.column(0))) for s in shingle_sets(data, offsets)]
-            found, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts > max(1, len(sets) / COMMON_IN)
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
+            sets = [np.concatenate(shingle_sets(data, offsets)) for _, _, data, offsets in groups(*utf8(batch.column(0)))]
+            shingles = np.concatenate(sets or [np.zeros(0, np.uint64)])
+            del sets
+            found, counts = found_often(shingles, max(1, batch.num_rows // COMMON_IN))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
 
     counted = map_arrow(docs.select(text_col), run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counted.where(F.col("n") > max(2, total / COMMON_IN)).toArrow()

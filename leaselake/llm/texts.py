@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 #: Documents are worked on in groups of about this many bytes, which bounds
 #: memory; a longer document is a group of its own.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from corpus_rows import odd_documents, pairs, sentence
 
 from leaselake.llm import near_duplicates
-from leaselake.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
+from leaselake.llm.near_duplicates import found_often, keep_one_of_each, near_duplicate_groups
 
 
 def shingles(text):
@@ -102,3 +104,23 @@ def test_one_of_each_group_stays(spark, scratch):
 
 def test_no_documents(spark, scratch):
     assert near_duplicate_groups(odd_documents(spark).limit(0), scratch).collect() == []
+
+
+@pytest.mark.parametrize("times", [1, 2, 5, 1000])
+def test_values_found_often(times):
+    values = np.random.default_rng(0).zipf(1.5, 900).astype(np.uint64)
+    unique, counts = np.unique(values, return_counts=True)
+    found, often = found_often(values, times)
+    assert (found.tolist(), often.tolist()) == (unique[counts > times].tolist(), counts[counts > times].tolist())
+
+
+def test_values_found_often_take_little_memory():
+    """Nearly all shingles of a batch are found once; no copy of them is made."""
+    values = np.random.default_rng(0).integers(0, 1 << 63, 1 << 20, np.uint64)
+    values[:3] = 7
+    tracemalloc.start()
+    found, often = found_often(values, 2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found.tolist(), often.tolist()) == ([7], [3])
+    assert most < values.nbytes / 4
