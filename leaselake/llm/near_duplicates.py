@@ -199,34 +199,43 @@ def pack(prefixes: DataFrame, parts: int) -> DataFrame:
 
 
 def shared_rare(prefixes: DataFrame, parts: int) -> DataFrame:
-    """A row for each document and ``rare`` shingle of its prefix that some other
-    document's prefix has too, with its first holder, the leader. A rare shingle has
-    few holders, so no part is large."""
+    """A row for each document and passage that some other document's prefix has
+    too, with the passage's first holder, the leader. A ``passage`` stands for all
+    ``rare`` prefix shingles that the same documents hold, so many ``times``: most
+    belong to longer runs of shared text. A rare shingle has few holders, so no
+    part is large."""
+    holder = ["doc", "n", "matches"]
 
     def run(part: pa.Table) -> pa.Table:
         shingle = part["shingles"].combine_chunks().flatten().to_numpy()
         times = part["times"].combine_chunks().flatten().to_numpy()
-        doc, n, matches = (np.repeat(part[c].combine_chunks().flatten().to_numpy(), times) for c in ("doc", "n", "matches"))
-        order = np.lexsort([matches, n, doc, shingle])
-        shingle, doc, n, matches = shingle[order], doc[order], n[order], matches[order]
+        held = [np.repeat(part[c].combine_chunks().flatten().to_numpy(), times) for c in holder]
+        order = np.lexsort([*held[::-1], shingle])
+        shingle, (doc, n, matches) = shingle[order], (c[order] for c in held)
         first = np.flatnonzero(np.append(True, np.diff(shingle) != 0)) if len(shingle) else np.zeros(0, np.int64)
-        sizes = np.diff(np.append(first, len(shingle)))
-        several = doc[first] < doc[first + sizes - 1]
-        keep, leader = np.repeat(several, sizes), np.repeat(first[several], sizes[several])
-        columns = [*(c[keep] for c in (shingle, doc, n, matches)), *(c[leader] for c in (doc, n, matches))]
-        return pa.table([pa.array(c).cast(pa.int64()) for c in columns], names=names)
-
-    names = ["shingle", "doc", "n", "matches", "leader_doc", "leader_n", "leader_matches"]
-    found = pack(prefixes, parts).groupBy("part").applyInArrow(run, ", ".join(f"{c} long" for c in names))
-    leader = F.struct(*[F.col(f"leader_{c}").alias(c) for c in ("doc", "n", "matches")])
-    return found.select("shingle", "doc", "n", "matches", leader.alias("leader"))
+        ends = np.append(first, len(shingle))[1:]
+        each = mix(mix(doc.view(np.uint64)) + (n.astype(np.uint64) << np.uint64(32)) + matches.astype(np.uint64))
+        passage = mix(np.add.reduceat(each, first)) if len(first) else each
+        several = np.flatnonzero(doc[first] < doc[ends - 1])
+        passage, one, times = np.unique(passage[several], return_index=True, return_counts=True)
+        first, sizes = first[several[one]], (ends - first)[several[one]]
+        starts = np.append(0, np.cumsum(sizes))
+        rows = np.arange(starts[-1]) + np.repeat(first - starts[:-1], sizes)
+        lists = [pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(c[rows])) for c in (doc, n, matches)]
+        return pa.table([pa.array(passage.view(np.int64)), pa.array(times), *lists], names=["passage", "times", *holder])
+
+    found = pack(prefixes, parts).groupBy("part").applyInArrow(run, "passage long, times long, doc array<long>, n array<int>, matches array<int>")
+    found = found.groupBy("passage").agg(F.sum("times").alias("times"), *[F.first(c).alias(c) for c in holder])
+    leader = F.struct(*[F.col(c)[0].cast("long").alias(c) for c in holder]).alias("leader")
+    found = found.select("passage", "times", leader, F.inline(F.arrays_zip(*holder)))
+    return found.select("passage", "times", *[F.col(c).cast("long") for c in holder], "leader")
 
 
 def read_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc`` and its ``shingles`` for the documents in ``ids``, which are distinct."""
+    """``doc`` and its ``shingles`` for the documents in ``ids`` and for the few
+    others that the filter lets through, so that no text is shuffled."""
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
-    # A semi-join would be moved ahead of the filter, and all texts be shuffled.
-    texts = marked(texts, ids.toDF("node")).withColumnRenamed("node", "doc").join(ids, "doc")
+    texts = marked(texts, ids.toDF("node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,12 +304,12 @@ def able_to_link(shared: DataFrame, signed: DataFrame) -> DataFrame:
     least = signed.where("matches > 0").groupBy(size.alias("size")).agg(F.min("matches").alias("least"))
     near = F.explode(F.transform(F.sequence(F.lit(-2), F.lit(2)), lambda k: F.col("size") + k))
     least = least.select(near.alias("size"), "least").groupBy("size").agg(F.min("least").alias("least"))
-    counted = shared.groupBy("doc", "n").count().withColumn("size", size)
+    counted = shared.groupBy("doc", "n").agg(F.sum("times").alias("count")).withColumn("size", size)
     return counted.join(least, "size").where("count >= least").select("doc").distinct()
 
 
 def with_reach(placed: DataFrame, signed: DataFrame) -> DataFrame:
-    """``placed`` (a row for each prefix shingle that a document shares with
+    """``placed`` (a row for each passage that a document's prefix shares with
     other components) with the number of shingles ``beyond`` the document's
     prefix, where that ends (``last``), and the document's ``reach``.
 
@@ -312,13 +321,13 @@ def with_reach(placed: DataFrame, signed: DataFrame) -> DataFrame:
     ends no later reaches it.
     """
     prefixes = signed.where("matches > 0").select("doc", "n", (F.col("n") - F.col("size")).alias("beyond"), "last")
-    counted = placed.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("met")).join(prefixes, ["doc", "n"])
+    counted = placed.groupBy("doc", "n").agg(F.sum("times").alias("met")).join(prefixes, ["doc", "n"])
     counted = counted.groupBy("doc", "n", "beyond", "last").agg(F.max("met").alias("met"))
     reach = F.floor((F.col("beyond") + F.col("met")) * (100 + SIMILARITY) / SIMILARITY) - F.col("n")
     reach = F.when(reach * 100 >= F.col("n") * SIMILARITY, reach).otherwise(0)
     found = placed.join(counted.select("doc", "n", "beyond", "last", reach.alias("reach")), ["doc", "n"])
-    reaching = found.where("reach > 0").groupBy("shingle").agg(F.max("reach").alias("farthest"), F.min("last").alias("earliest"))
-    return found.join(reaching, "shingle").where("reach > 0 OR n <= farthest AND earliest <= last").drop("farthest", "earliest")
+    reaching = found.where("reach > 0").groupBy("passage").agg(F.max("reach").alias("farthest"), F.min("last").alias("earliest"))
+    return found.join(reaching, "passage").where("reach > 0 OR n <= farthest AND earliest <= last").drop("farthest", "earliest")
 
 
 def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -350,12 +359,12 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
     rows = kept(prefixes.select("doc", "n", "key", "key2", "matches", "last", size.alias("size")), "signatures")
     named = rows.where("doc IS NOT NULL")
 
-    # Prefix shingles that two documents or more hold, each with its first holder, the leader.
+    # What the prefixes of two documents or more hold, each passage with its first holder, the leader.
     with_id = prefixes.where("doc IS NOT NULL")
     me = F.struct("doc", "n", "matches")
     common = with_id.select(F.explode("common").alias("shingle"), me.alias("me"))
     leaders = common.groupBy("shingle").agg(F.min("me").alias("leader"), F.max("me.doc").alias("last")).where("leader.doc < last")
-    common = common.join(leaders, "shingle").select("shingle", "me.*", "leader")
+    common = common.join(leaders, "shingle").select(F.col("shingle").alias("passage"), F.lit(1).cast("long").alias("times"), "me.*", "leader")
     parts = 1 + (named.agg(F.sum("size")).first()[0] or 0) // MATCHED
     shared = kept(shared_rare(with_id, parts).unionByName(common), "shared")
     delete_table(spark, f"{folder}/prefixes")
@@ -363,7 +372,7 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
 
     fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
     led = shared.where((F.col("doc") > F.col("leader.doc")) & fits(F.col("n"), F.col("leader.n")))
-    led = led.groupBy("doc", "leader", "matches").count().where(F.col("count") >= F.least("matches", "leader.matches"))
+    led = led.groupBy("doc", "leader", "matches").agg(F.sum("times").alias("count")).where(F.col("count") >= F.least("matches", "leader.matches"))
     best = led.groupBy("doc").agg(F.max_by("leader.doc", "count").alias("a")).select("a", F.col("doc").alias("b"))
     followers = compared(kept(best, "best"), "led").where("linked")
 
@@ -378,23 +387,23 @@ def near_duplicate_groups(docs: DataFrame, folder: str, id_col: str = "doc_id",
 
     # Leaders of different components are compared where their groups share enough.
     homes = followers.groupBy(F.col("b").alias("doc")).agg(F.max(F.struct("both", "a")).alias("home"))
-    placed = shared.select("shingle", "doc", "n", "matches").join(homes, "doc", "left").join(components(followers), "doc", "left")
+    placed = shared.select("passage", "times", "doc", "n", "matches").join(homes, "doc", "left").join(components(followers), "doc", "left")
     placed = placed.select(
-        "shingle", "doc", "n", "matches", F.coalesce("home.a", "doc").alias("home"),
+        "passage", "times", "doc", "n", "matches", F.coalesce("home.a", "doc").alias("home"),
         F.coalesce("home.both", "n").alias("in_home"), F.coalesce("component", "doc").alias("component"),
     )
-    several = placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = kept(placed.join(several.select("shingle"), "shingle", "left_semi"), "placed")
+    several = placed.groupBy("passage").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    placed = kept(placed.join(several.select("passage"), "passage", "left_semi"), "placed")
     placed = kept(with_reach(placed, named), "reaching")
-    by_home = placed.groupBy("shingle", "home", "component").agg(
+    by_home = placed.groupBy("passage", "times", "home", "component").agg(
         F.min("matches").alias("matches"), F.min("n").alias("smallest"), F.max("n").alias("largest"),
         F.max("reach").alias("reach"), F.max("beyond").alias("beyond"), F.min(F.expr("IF(reach > 0, last, NULL)")).alias("earliest"), F.max("last").alias("latest"),
     )
-    x, y = (by_home.toDF("shingle", *[f"{c}{side}" for c in ("", "c", "m", "n", "l", "r", "o", "e", "t")]) for side in "ab")
+    x, y = (by_home.toDF("passage", f"times{side}", *[f"{c}{side}" for c in ("", "c", "m", "n", "l", "r", "o", "e", "t")]) for side in "ab")
     # One group reaches the other; where both do, the pair is listed once.
-    meeting = x.where("ra > 0").join(y, "shingle").where("ca != cb AND nb <= ra AND ea <= tb AND (a < b OR na > rb OR eb > ta)").where(fits_some("na", "la", "nb", "lb"))
+    meeting = x.where("ra > 0").join(y.drop("timesb"), "passage").where("ca != cb AND nb <= ra AND ea <= tb AND (a < b OR na > rb OR eb > ta)").where(fits_some("na", "la", "nb", "lb"))
     meeting = meeting.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.count(F.lit(1)).alias("met"), F.min(F.least("ma", "mb")).alias("least"),
+        F.sum("timesa").alias("met"), F.min(F.least("ma", "mb")).alias("least"),
         F.max(F.greatest("oa", "ob")).alias("beyond"), F.min(F.col("na") + F.col("nb")).alias("sizes"),
     )
     meeting = meeting.where("met >= least").where(enough(F.col("met") + F.col("beyond"), F.col("sizes"), 0))

@@ -9,9 +9,10 @@ import tracemalloc
 import numpy as np
 import pytest
 from corpus_rows import odd_documents, pairs, sentence
+from pyspark.sql import functions as F
 
 from leaselake.llm import near_duplicates
-from leaselake.llm.near_duplicates import found_often, keep_one_of_each, near_duplicate_groups
+from leaselake.llm.near_duplicates import found_often, keep_one_of_each, near_duplicate_groups, read_sets, shared_rare
 
 
 def shingles(text):
@@ -86,6 +87,26 @@ def test_a_shared_shingle_can_lie_beyond_one_prefix(spark, scratch):
     assert pairs(near_duplicate_groups(docs, scratch)) == [(1, 112, 1), (2, 110, 2), (3, 100, 2)]
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_a_shared_passage_is_one_row_for_each_holder(spark, parts):
+    """Made-up prefixes: 1, 2 and 3 share a long run of shingles, 2 and 3 another one."""
+    first, second = list(range(1, 10**4)), [10**12 + k * 10**15 for k in range(1, 3000)]
+    rows = [(1, 20000, 3, first + [-1]), (2, 20001, 4, first + second), (3, 20002, 5, first + second + [-2]), (4, 20003, 6, [-3])]
+    found = shared_rare(spark.createDataFrame(rows, "doc long, n long, matches long, rare array<long>"), parts)
+    assert pairs(found.select("times", "doc", "n", "matches", "leader.doc")) == [
+        (2999, 2, 20001, 4, 2), (2999, 3, 20002, 5, 2), (9999, 1, 20000, 3, 1), (9999, 2, 20001, 4, 1), (9999, 3, 20002, 5, 1),
+    ]
+
+
+def test_texts_are_not_shuffled_to_read_some(spark):
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    ids = docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("doc"))
+    found = read_sets(docs, ids, "doc_id", "text")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "strategy=broadcast" in plan
+    assert {r.doc for r in found.collect()} >= set(range(0, 1000, 100))
+
+
 def test_a_copy_without_an_id_hides_no_links(spark, scratch):
     """Made-up texts: the first has no id, the second equals it, the third is near."""
     text = " ".join(f"w{i}" for i in range(100))
